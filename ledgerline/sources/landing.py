@@ -185,12 +185,12 @@ def new_fields(lines: DataFrame, known_columns, line_col: str = "line") -> DataF
 def widen_schema(schema: T.StructType, added: list[tuple[str, str]]) -> T.StructType:
     """``schema`` followed by the added (name, type) fields; existing types never change."""
     present = set(schema.fieldNames())
-    out = T.StructType(list(schema.fields))
+    fields = list(schema.fields)
     for name, type_name in added:
         if name not in present and name != CORRUPT_RECORD:
-            out = out.add(name, T._parse_datatype_string(type_name), True)
+            fields.append(T.StructField(name, T._parse_datatype_string(type_name), True))
             present.add(name)
-    return out
+    return T.StructType(fields)
 
 
 def added_fields(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> list[tuple[str, str]]:
