@@ -260,6 +260,19 @@ def run_invalid_forecast_requests(spark, root):
     return invalid_forecast_requests(read_table(spark, root, "forecast_requests"))
 
 
+def _fit_concurrently(tasks, max_workers: int = 8):
+    """Run independent fits as concurrent Spark jobs; results keep the task order.
+
+    Each fit is a chain of small distributed jobs, so submitting several at
+    once keeps the cluster busy instead of waiting on one job at a time.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def run_category_volume_forecasts(spark, root):
     """One forecaster per clean category, each fitted on that category's train rows only.
 
@@ -270,16 +283,20 @@ def run_category_volume_forecasts(spark, root):
     split = feat.chronological_split(feats, keys=["category_clean"]).cache()
     categories = [r[0] for r in split.filter(F.col("split") == "train")
                   .select("category_clean").distinct().orderBy("category_clean").collect()]
-    out = None
-    for cat in categories:
+
+    def forecast(cat):
         part = split.filter(F.col("category_clean") == cat)
         model = forecaster.fit_forecaster(_train(part), FEATURES)
-        pred = forecaster.predict_volume(model, _test(part)).select(
+        return forecaster.predict_volume(model, _test(part)).select(
             "category_clean", "hour_start", "total_orders", "expected_volume")
-        out = pred if out is None else out.unionByName(pred)
-    if out is None:
+
+    preds = _fit_concurrently([lambda c=c: forecast(c) for c in categories])
+    if not preds:
         return spark.createDataFrame([], "category_clean string, hour_start timestamp, "
                                          "total_orders bigint, expected_volume double")
+    out = preds[0]
+    for p in preds[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -287,18 +304,22 @@ def run_volume_backtest(spark, root, days: int = 7):
     """Rolling-origin backtest over the latest days holding feature rows."""
     rows = feature_rows(spark, root).withColumn("day", utc_day("hour_start")).cache()
     last_days = [r[0] for r in rows.select("day").distinct().orderBy(F.col("day").desc()).limit(days).collect()]
-    out = None
-    for day in sorted(last_days):
+
+    def evaluate(day):
         train = rows.filter(F.col("day") < F.lit(day))
         test = rows.filter(F.col("day") == F.lit(day))
         model = forecaster.fit_forecaster(train, FEATURES)
         err = F.col("expected_volume") - F.col("total_orders")
         base = F.col("lag_1h") - F.col("total_orders")
-        metrics = (forecaster.predict_volume(model, test)
-                   .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"),
-                        F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
-                   .select(F.lit(day).cast("date").alias("day"), "rows", "rmse", "mae", "baseline_rmse"))
-        out = metrics if out is None else out.unionByName(metrics)
+        return (forecaster.predict_volume(model, test)
+                .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                     F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
+                .select(F.lit(day).cast("date").alias("day"), "rows", "rmse", "mae", "baseline_rmse"))
+
+    parts = _fit_concurrently([lambda d=d: evaluate(d) for d in sorted(last_days)])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -307,16 +328,20 @@ def run_category_anomaly_scores(spark, root):
     feats = run_category_hourly_features(spark, root)
     split = feat.chronological_split(feats, keys=["category_clean"]).cache()
     categories = [r[0] for r in split.select("category_clean").distinct().orderBy("category_clean").collect()]
-    out = None
-    for cat in categories:
+
+    def detect(cat):
         part = split.filter(F.col("category_clean") == cat)
         train = _train(part)
         if train.limit(2).count() < 2:
-            continue
+            return None
         detector = fit_detector(train, FEATURES)
         scored = score_forest(detector, part.select("category_clean", "hour_start", "total_orders", "split",
                                                     *FEATURES))
-        scored = scored.select("category_clean", "hour_start", "total_orders", "split", "anomaly_score",
-                               F.lit(detector.threshold).alias("threshold"), "is_anomaly")
-        out = scored if out is None else out.unionByName(scored)
+        return scored.select("category_clean", "hour_start", "total_orders", "split", "anomaly_score",
+                             F.lit(detector.threshold).alias("threshold"), "is_anomaly")
+
+    parts = [p for p in _fit_concurrently([lambda c=c: detect(c) for c in categories]) if p is not None]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
