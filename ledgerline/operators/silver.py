@@ -1,14 +1,16 @@
 """Silver layer: deduplicate bronze orders, validate them and add clean columns.
 
-The deduplication is the one full-width shuffle of the refresh: rows are
-grouped on the key pair and the survivor is picked with ``min_by`` inside a
-hash/sort aggregate, so partial aggregation collapses duplicates map-side
-before anything crosses the network.
+The deduplication is the one full-width shuffle of the refresh.  It is a
+``row_number() = 1`` filter over the key pair, which Spark plans as a
+partial ``WindowGroupLimit`` in every map task (duplicates collapse before
+the exchange) and a final one after it.  Because the survivor is chosen by
+ordering rather than carried in an aggregate buffer, Catalyst still prunes
+every column the caller does not use, down to the Parquet scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleansing import mask_customer_id, normalize_category, quality_score
@@ -27,9 +29,9 @@ MEASURED_RULES = {
 }
 
 
-def survivor_order(df: DataFrame) -> Column:
+def survivor_order() -> list[Column]:
     """Preference among duplicates: earliest ingested, then smallest id (nulls last)."""
-    return F.struct(F.col("ingestion_timestamp"), F.col("id").isNull(), F.col("id"))
+    return [F.col("ingestion_timestamp").asc(), F.col("id").asc_nulls_last()]
 
 
 def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
@@ -37,12 +39,10 @@ def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
 
     All bronze columns, new ones included, are taken from the survivor.
     """
-    keys = list(keys)
-    others = [c for c in bronze.columns if c not in keys]
-    picked = bronze.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), survivor_order(bronze)).alias("_survivor"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_survivor.{c}").alias(c)
-                           for c in bronze.columns])
+    w = Window.partitionBy(*keys).orderBy(*survivor_order())
+    return (bronze.withColumn("_survivor_rank", F.row_number().over(w))
+            .filter(F.col("_survivor_rank") == 1)
+            .drop("_survivor_rank"))
 
 
 def rule_holds(rule_sql: str) -> Column:
