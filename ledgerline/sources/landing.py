@@ -64,9 +64,12 @@ def _as(v: Column, type_name: str) -> Column:
     return F.call_function("variant_get", v, F.lit("$"), F.lit(type_name))
 
 
-def typed_value(v: Column, data_type: T.DataType) -> Column:
-    """The value of variant ``v`` as ``data_type``, or null when it does not fit."""
-    kind = _kind(v)
+def typed_value(v: Column, data_type: T.DataType, kind: Column | None = None) -> Column:
+    """The value of variant ``v`` as ``data_type``, or null when it does not fit.
+
+    ``kind`` is the value's JSON shape if already computed.
+    """
+    kind = _kind(v) if kind is None else kind
     number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     if isinstance(data_type, T.LongType):
         return F.when(kind == "BIGINT", _as(v, "bigint"))
@@ -90,21 +93,31 @@ def parse_order_lines(lines: DataFrame, schema: T.StructType, line_col: str = "l
     ``schema`` lists the fields to extract (bronze order fields and any added
     ones).  Fields of a line that are not in ``schema`` are not rescued.
     ``keep`` names input columns to carry along.
+
+    The work is staged in projections that each compute a value once: the
+    parsed object, then each field's raw value and JSON shape, then typed
+    values and misfit flags, then the rescue object.
     """
     fields = [f for f in schema.fields if f.name not in (RESCUE_COLUMN, INGESTED_AT)]
+    raw = {f.name: f"_raw{i}" for i, f in enumerate(fields)}
+    kind = {f.name: f"_kind{i}" for i, f in enumerate(fields)}
+    bad = {f.name: f"_bad{i}" for i, f in enumerate(fields)}
     parsed = lines.select(*keep, F.col(line_col).alias("_line"), _fields(line_col).alias("_m"))
-    values, rescued = [], []
-    for f in fields:
-        raw = F.try_element_at(F.col("_m"), F.lit(f.name))
-        val = typed_value(raw, f.dataType)
-        values.append(val.alias(f.name))
-        misfit = raw.isNotNull() & (_kind(raw) != "VOID") & val.isNull()
-        rescued.append(F.when(misfit, F.struct(F.lit(f.name).alias("k"), raw.alias("v"))))
+    with_raw = parsed.select(*keep, "_line", "_m", *[
+        F.try_element_at(F.col("_m"), F.lit(f.name)).alias(raw[f.name]) for f in fields])
+    with_kind = with_raw.select("*", *[_kind(F.col(raw[f.name])).alias(kind[f.name]) for f in fields])
+    typed = with_kind.select("*", *[
+        typed_value(F.col(raw[f.name]), f.dataType, F.col(kind[f.name])).alias(f.name) for f in fields])
+    flagged = typed.select("*", *[
+        (F.col(raw[f.name]).isNotNull() & (F.col(kind[f.name]) != "VOID") & F.col(f.name).isNull())
+        .alias(bad[f.name]) for f in fields])
+    rescued = [F.when(F.col(bad[f.name]), F.struct(F.lit(f.name).alias("k"), F.col(raw[f.name]).alias("v")))
+               for f in fields]
     field_rescue = F.map_from_entries(F.array_compact(F.array(*rescued)))
     rescue = (F.when(F.col("_m").isNull(), F.to_json(F.create_map(F.lit(RAW_LINE_KEY), F.col("_line"))))
               .when(F.size(field_rescue) > 0, F.to_json(field_rescue)))
     flags = [F.col("_m").isNull().alias("_whole_line")] if flag_whole_line else []
-    return parsed.select(*keep, *values, rescue.alias(RESCUE_COLUMN), *flags)
+    return flagged.select(*keep, *[F.col(f.name) for f in fields], rescue.alias(RESCUE_COLUMN), *flags)
 
 
 def field_observations(lines: DataFrame, line_col: str = "line",
@@ -242,9 +255,13 @@ def ingest_landed_lines(lines: DataFrame, bronze_schema: T.StructType,
 
 def rescued_lines(lines: DataFrame, bronze_schema: T.StructType) -> DataFrame:
     """Landed lines that are not JSON objects or hold a value that does not fit bronze."""
-    parsed = parse_order_lines(non_blank(lines), order_fields_schema(bronze_schema),
-                               keep=("file_path", "line_no", "arrived_at"), flag_whole_line=True)
-    return (parsed.filter(F.col(RESCUE_COLUMN).isNotNull())
-            .select("file_path", "line_no", "arrived_at",
-                    F.col("_whole_line").alias("whole_line"),
-                    F.col(RESCUE_COLUMN).alias("rescued")))
+    keep = ("file_path", "line_no", "arrived_at")
+    parsed = parse_order_lines(non_blank(lines), order_fields_schema(bronze_schema), keep=keep,
+                               flag_whole_line=True)
+    # Selecting rows by exploding a one-element array (null when nothing was
+    # rescued) keeps the optimiser from copying the whole rescue expression
+    # into a pushed-down filter, which would evaluate it twice per line.
+    row = F.struct(*[F.col(c) for c in keep], F.col("_whole_line").alias("whole_line"),
+                   F.col(RESCUE_COLUMN).alias("rescued"))
+    picked = F.when(F.col(RESCUE_COLUMN).isNotNull(), F.array(row))
+    return parsed.select(F.explode(picked).alias("r")).select("r.*")
