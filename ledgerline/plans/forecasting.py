@@ -70,30 +70,27 @@ def fit_models(split: DataFrame) -> bundle.VolumeModels:
 
 
 def _model_key(spark: SparkSession, root: str) -> str:
-    """Identity of the bronze table the models derive from: path, size and modification time."""
+    """Identity of the bronze files the models derive from: path, size and modification time."""
     path = table_path(root, "order_events")
-    files = read_table(spark, root, "order_events").inputFiles()
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [MODEL_FORMAT, path]
-    for f in sorted(files):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", "length", "modificationTime").orderBy("path").collect())
+    parts = [MODEL_FORMAT, path] + [f"{r.path}:{r.length}:{r.modificationTime}" for r in files]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _saved(spark: SparkSession, location: str) -> bool:
+    """Whether a complete model unit is stored at ``location`` (its metadata is written last)."""
+    try:
+        return spark.read.text(f"{location}/meta").limit(1).count() == 1
+    except Exception:
+        return False
 
 
 def trained_models(spark: SparkSession, root: str, location: str | None = None) -> bundle.VolumeModels:
     """The models of the training job over ``root``: loaded if saved, else trained and saved."""
     ensure_utc(spark)
     location = location or f"{checkpoint_root(spark)}/models/{_model_key(spark, root)}"
-    if _exists(spark, f"{location}/meta/_SUCCESS"):
+    if _saved(spark, location):
         return bundle.load_models(spark, location)
     models = fit_models(split_rows(spark, root))
     bundle.save_models(models, location)

@@ -126,19 +126,24 @@ def run_recent_hourly_metrics(spark, root, as_of: str = DEFAULT_AS_OF, n_hours:
 
 
 def run_layer_row_counts(spark, root):
-    """Row counts of bronze, silver and both gold tables."""
+    """Row counts of bronze, silver and both gold tables from two passes.
+
+    Gold has one hourly row per UTC hour holding a timed silver row and one
+    category row per clean category, so both counts are distinct counts in
+    the same aggregate that counts silver.
+    """
     from pyspark.sql import functions as F
+    from ledgerline.functions.time import hour_start
     bronze = bronze_orders(spark, root)
     clean = silver.clean_orders(bronze)
-    parts = [
-        ("bronze", "raw_orders", bronze),
-        ("silver", "clean_orders", clean),
-        ("gold", "hourly_order_metrics", gold.hourly_order_metrics(clean)),
-        ("gold", "category_summary", gold.category_summary(clean)),
-    ]
-    out = None
-    for layer, name, df in parts:
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
-        out = one if out is None else out.unionByName(one)
-    return out
+    silver_counts = clean.agg(
+        F.count(F.lit(1)).alias("clean_orders"),
+        F.countDistinct(hour_start("event_timestamp")).alias("hourly_order_metrics"),
+        F.countDistinct("category_clean").alias("category_summary"))
+    layers = F.array(*[F.struct(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+                                F.col(name).cast("bigint").alias("row_count"))
+                       for layer, name in (("silver", "clean_orders"), ("gold", "hourly_order_metrics"),
+                                           ("gold", "category_summary"))])
+    raw = bronze.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("bronze").alias("layer"), F.lit("raw_orders").alias("table_name"), "row_count")
+    return raw.unionByName(silver_counts.select(F.explode(layers).alias("r")).select("r.*"))
