@@ -29,9 +29,11 @@ MEASURED_RULES = {
 }
 
 
-def survivor_order() -> list[Column]:
-    """Preference among duplicates: earliest ingested, then smallest id (nulls last)."""
-    return [F.col("ingestion_timestamp").asc(), F.col("id").asc_nulls_last()]
+def survivor_order(columns) -> list[Column]:
+    """Preference among duplicates: earliest ingested, then smallest id (nulls last),
+    then, among copies still tied, the one with the fewest null fields."""
+    nulls = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
+    return [F.col("ingestion_timestamp").asc(), F.col("id").asc_nulls_last(), nulls.asc()]
 
 
 def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
@@ -39,7 +41,7 @@ def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
 
     All bronze columns, new ones included, are taken from the survivor.
     """
-    w = Window.partitionBy(*keys).orderBy(*survivor_order())
+    w = Window.partitionBy(*keys).orderBy(*survivor_order(bronze.columns))
     return (bronze.withColumn("_survivor_rank", F.row_number().over(w))
             .filter(F.col("_survivor_rank") == 1)
             .drop("_survivor_rank"))
