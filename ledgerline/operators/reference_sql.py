@@ -117,3 +117,140 @@ REFERENCE_SQL = {
     "flow_health": FLOW_HEALTH_SQL,
     "run_state_counts": RUN_STATE_COUNTS_SQL,
 }
+
+# Unicode white space at either end (RE2 syntax): ASCII space characters, the
+# information separators, next line, no-break space and the Unicode spaces.
+_EDGE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _clean_category(col: str) -> str:
+    stripped = f"upper(regexp_replace({col}, '^{_EDGE}+|{_EDGE}+$', '', 'g'))"
+    return (f"CASE WHEN {col} IS NULL OR {col} = '' THEN 'UNKNOWN' ELSE CASE {stripped} "
+            "WHEN 'ELECT.' THEN 'ELECTRONICS' WHEN 'ELECTRONICS' THEN 'ELECTRONICS' "
+            "WHEN 'APPAREL' THEN 'APPAREL' WHEN 'HOME' THEN 'HOME' WHEN 'TOYS' THEN 'TOYS' "
+            "ELSE 'OTHER' END END")
+
+
+def _quality(o="order_id", c="customer_id", p="unit_price", q="quantity") -> str:
+    return (f"CAST(greatest(10 - CASE WHEN {o} IS NULL OR {o} = '' THEN 4 ELSE 0 END"
+            f" - CASE WHEN {c} IS NULL OR {c} = '' THEN 3 ELSE 0 END"
+            f" - CASE WHEN {p} IS NULL OR {p} < 0 THEN 2 ELSE 0 END"
+            f" - CASE WHEN {q} IS NULL OR {q} < 1 THEN 1 ELSE 0 END, 0) / 10.0 AS FLOAT)")
+
+
+_CLEAN = f"""{_SILVER},
+clean AS (
+  SELECT *, {_clean_category('category')} AS category_clean,
+         sha256(nullif(customer_id, '')) AS customer_id_masked,
+         {_quality()} AS dq_score
+  FROM silver)"""
+
+NORMALIZE_CATEGORIES_SQL = f"""
+SELECT category, {_clean_category('category')} AS category_clean, count(*) AS rows
+FROM order_events GROUP BY category
+"""
+
+MASK_CUSTOMER_IDS_SQL = """
+SELECT customer_id, sha256(nullif(customer_id, '')) AS customer_id_masked, count(*) AS rows
+FROM order_events GROUP BY customer_id
+"""
+
+ORDER_QUALITY_SCORES_SQL = f"""
+SELECT id, order_id, ingestion_timestamp, {_quality()} AS dq_score FROM order_events
+"""
+
+CATEGORY_SUMMARY_SQL = f"""
+WITH {_CLEAN}
+SELECT category_clean, count(order_id) AS lifetime_orders, sum(unit_price) AS lifetime_revenue,
+       avg(CAST(dq_score AS DOUBLE)) AS avg_data_quality
+FROM clean GROUP BY category_clean
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH {_CLEAN}
+SELECT customer_id_masked, count(*) AS orders, sum(unit_price) AS revenue,
+       min(event_timestamp) AS first_order, max(event_timestamp) AS last_order,
+       count(DISTINCT category_clean) AS categories
+FROM clean WHERE customer_id_masked IS NOT NULL GROUP BY customer_id_masked
+"""
+
+HOURLY_METRICS_BY_CATEGORY_SQL = f"""
+WITH {_CLEAN}
+SELECT category_clean, date_trunc('hour', event_timestamp) AS hour_start,
+       date_trunc('hour', event_timestamp) + INTERVAL 1 HOUR AS hour_end,
+       count(order_id) AS total_orders, sum(unit_price) AS total_revenue, avg(discount) AS avg_discount
+FROM clean WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+HOURLY_METRICS_BY_DEVICE_SQL = f"""
+WITH {_SILVER}
+SELECT device_type, payment_method, date_trunc('hour', event_timestamp) AS hour_start,
+       count(order_id) AS total_orders, sum(unit_price) AS total_revenue, avg(discount) AS avg_discount
+FROM silver WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH {_CLEAN},
+per_product AS (
+  SELECT category_clean, product_id, sum(unit_price) AS revenue, count(*) AS orders
+  FROM clean WHERE product_id IS NOT NULL GROUP BY 1, 2 HAVING sum(unit_price) IS NOT NULL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category_clean ORDER BY revenue DESC, product_id) AS INTEGER)
+         AS rank
+  FROM per_product)
+SELECT category_clean, rank, product_id, revenue, orders FROM ranked WHERE rank <= 10
+"""
+
+LAST_SUCCESSFUL_RUN_SQL = """
+WITH ok AS (
+  SELECT * FROM (
+    SELECT pipeline_id, update_id, creation_time,
+           row_number() OVER (PARTITION BY pipeline_id ORDER BY creation_time DESC, update_id DESC) AS rn
+    FROM flow_runs WHERE state = 'COMPLETED') r WHERE rn = 1),
+since AS (
+  SELECT r.pipeline_id,
+         count(*) FILTER (WHERE ok.update_id IS NULL OR r.creation_time > ok.creation_time
+                          OR (r.creation_time = ok.creation_time AND r.update_id > ok.update_id)) AS runs_since
+  FROM flow_runs r LEFT JOIN ok ON ok.pipeline_id = r.pipeline_id GROUP BY r.pipeline_id)
+SELECT f.pipeline_id, f.pipeline_name, ok.update_id AS last_success_update_id,
+       ok.creation_time AS last_success_time, coalesce(s.runs_since, 0) AS runs_since
+FROM flows f LEFT JOIN ok ON ok.pipeline_id = f.pipeline_id LEFT JOIN since s ON s.pipeline_id = f.pipeline_id
+"""
+
+TABLE_LINEAGE_SQL = """
+WITH e AS (SELECT DISTINCT lower(trim(source_table)) AS src, lower(trim(target_table)) AS dst FROM table_edges)
+SELECT DISTINCT 'main_orders.silver.clean_orders' AS "table", direction, related_table FROM (
+  SELECT 'upstream' AS direction, src AS related_table FROM e WHERE dst = 'main_orders.silver.clean_orders'
+  UNION ALL
+  SELECT 'downstream', dst FROM e WHERE src = 'main_orders.silver.clean_orders')
+"""
+
+INVALID_FORECAST_REQUESTS_SQL = """
+SELECT request_id, min(requested_at) AS requested_at,
+       first(list_filter([
+         CASE WHEN hour_sin IS NULL THEN 'hour_sin' END, CASE WHEN hour_cos IS NULL THEN 'hour_cos' END,
+         CASE WHEN is_weekend IS NULL THEN 'is_weekend' END, CASE WHEN lag_1h IS NULL THEN 'lag_1h' END,
+         CASE WHEN lag_2h IS NULL THEN 'lag_2h' END, CASE WHEN lag_3h IS NULL THEN 'lag_3h' END,
+         CASE WHEN rolling_mean_3h IS NULL THEN 'rolling_mean_3h' END,
+         CASE WHEN rolling_mean_6h IS NULL THEN 'rolling_mean_6h' END,
+         CASE WHEN rolling_std_6h IS NULL THEN 'rolling_std_6h' END], lambda x: x IS NOT NULL)) AS missing,
+       count(*) AS copies
+FROM forecast_requests
+GROUP BY request_id
+HAVING bool_or(hour_sin IS NULL OR hour_cos IS NULL OR is_weekend IS NULL OR lag_1h IS NULL OR lag_2h IS NULL
+               OR lag_3h IS NULL OR rolling_mean_3h IS NULL OR rolling_mean_6h IS NULL OR rolling_std_6h IS NULL)
+"""
+
+REFERENCE_SQL.update({
+    "normalize_categories": NORMALIZE_CATEGORIES_SQL,
+    "mask_customer_ids": MASK_CUSTOMER_IDS_SQL,
+    "order_quality_scores": ORDER_QUALITY_SCORES_SQL,
+    "category_summary": CATEGORY_SUMMARY_SQL,
+    "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
+    "hourly_metrics_by_category": HOURLY_METRICS_BY_CATEGORY_SQL,
+    "hourly_metrics_by_device": HOURLY_METRICS_BY_DEVICE_SQL,
+    "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE_SQL,
+    "last_successful_run": LAST_SUCCESSFUL_RUN_SQL,
+    "table_lineage": TABLE_LINEAGE_SQL,
+    "invalid_forecast_requests": INVALID_FORECAST_REQUESTS_SQL,
+})

@@ -54,20 +54,25 @@ def test_empty_hours_have_no_row_and_revenue_is_unit_price(spark):
     assert g[T + dt.timedelta(hours=2)].total_revenue is None
 
 
+def _job(name):
+    from ledgerline.plans import forecasting, operations
+    for module in (orders, operations, forecasting):
+        fn = getattr(module, f"run_{name}", None)
+        if fn is not None:
+            return fn
+    raise KeyError(name)
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, small, name):
-    jobs = {
-        "hourly_order_metrics": orders.run_hourly_order_metrics,
-        "daily_order_metrics": orders.run_daily_order_metrics,
-        "weekly_order_seasonality": orders.run_weekly_order_seasonality,
-        "ingestion_lateness_by_day": orders.run_ingestion_lateness_by_day,
-        "duplicate_order_report": orders.run_duplicate_order_report,
-        "gold_silver_reconciliation": orders.run_gold_silver_reconciliation,
-    }
-    from ledgerline.plans import operations
-    jobs["flow_health"] = operations.run_flow_health
-    jobs["run_state_counts"] = operations.run_run_state_counts
-    assert_same_rows(jobs[name](spark, small), small, REFERENCE_SQL[name])
+    assert_same_rows(_job(name)(spark, small), small, REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["daily_order_metrics", "category_summary", "top_products_by_revenue",
+                                  "last_successful_run"])
+def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same_rows(_job(name)(spark, odd), odd, REFERENCE_SQL[name])
 
 
 def test_laws_on_odd_tables(spark, data_root):
