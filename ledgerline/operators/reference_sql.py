@@ -7,17 +7,13 @@ session in UTC.  Tests run them next to the Spark jobs and compare results.
 
 # Silver rows as far as the measures below need them: one row per
 # (order_id, event_timestamp) pair, earliest ingested surviving (then smallest
-# id, then the copy with the fewest null fields), order id present.
-_NULL_FIELDS = " + ".join(
-    f"CAST({c} IS NULL AS INTEGER)" for c in (
-        "id", "order_id", "customer_id", "product_id", "category", "quantity", "unit_price", "discount",
-        "payment_method", "event_timestamp", "device_type", "coupon", "ingestion_timestamp", "_rescue_data"))
-_SILVER = f"""
+# id), order id present.
+_SILVER = """
 silver AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY order_id, event_timestamp
-      ORDER BY ingestion_timestamp, id IS NULL, id, {_NULL_FIELDS}) AS rn
+      ORDER BY ingestion_timestamp, id IS NULL, id) AS rn
     FROM order_events) d
   WHERE rn = 1 AND order_id IS NOT NULL
 )"""

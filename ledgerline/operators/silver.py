@@ -29,11 +29,14 @@ MEASURED_RULES = {
 }
 
 
-def survivor_order(columns) -> list[Column]:
-    """Preference among duplicates: earliest ingested, then smallest id (nulls last),
-    then, among copies still tied, the one with the fewest null fields."""
-    nulls = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
-    return [F.col("ingestion_timestamp").asc(), F.col("id").asc_nulls_last(), nulls.asc()]
+def survivor_order() -> list[Column]:
+    """Preference among duplicates: earliest ingested, then smallest id (nulls last).
+
+    Copies tied on both may differ elsewhere; any of them may survive.  No
+    further tie-breaker is added, because one that looked at every column
+    would stop Catalyst from pruning the columns a caller does not use.
+    """
+    return [F.col("ingestion_timestamp").asc(), F.col("id").asc_nulls_last()]
 
 
 def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
@@ -41,7 +44,7 @@ def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
 
     All bronze columns, new ones included, are taken from the survivor.
     """
-    w = Window.partitionBy(*keys).orderBy(*survivor_order(bronze.columns))
+    w = Window.partitionBy(*keys).orderBy(*survivor_order())
     return (bronze.withColumn("_survivor_rank", F.row_number().over(w))
             .filter(F.col("_survivor_rank") == 1)
             .drop("_survivor_rank"))

@@ -68,8 +68,11 @@ def test_matches_reference_sql(spark, small, name):
     assert_same_rows(_job(name)(spark, small), small, REFERENCE_SQL[name])
 
 
-@pytest.mark.parametrize("name", ["daily_order_metrics", "category_summary", "top_products_by_revenue",
-                                  "last_successful_run"])
+# On the odd tables some copies tie on ingestion time and id yet differ in a
+# field, so only queries that do not depend on which copy survives are compared.
+@pytest.mark.parametrize("name", ["weekly_order_seasonality", "duplicate_order_report", "ingestion_lateness_by_day",
+                                  "normalize_categories", "order_quality_scores", "last_successful_run",
+                                  "flow_health", "invalid_forecast_requests"])
 def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_rows(_job(name)(spark, odd), odd, REFERENCE_SQL[name])
