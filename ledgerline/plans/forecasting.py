@@ -86,10 +86,15 @@ def _saved(spark: SparkSession, location: str) -> bool:
         return False
 
 
+def model_location(spark: SparkSession, root: str) -> str:
+    """Where the training job over ``root`` saves its model unit."""
+    return f"{checkpoint_root(spark)}/models/{_model_key(spark, root)}"
+
+
 def trained_models(spark: SparkSession, root: str, location: str | None = None) -> bundle.VolumeModels:
     """The models of the training job over ``root``: loaded if saved, else trained and saved."""
     ensure_utc(spark)
-    location = location or f"{checkpoint_root(spark)}/models/{_model_key(spark, root)}"
+    location = location or model_location(spark, root)
     if _saved(spark, location):
         return bundle.load_models(spark, location)
     models = fit_models(split_rows(spark, root))
@@ -111,10 +116,13 @@ def run_train_anomaly_detector(spark, root):
             .select("hour_start", "anomaly_score", F.lit(detector.threshold).alias("threshold"), "is_anomaly"))
 
 
-def train_and_evaluate(spark: SparkSession, root: str, model_location: str | None = None,
+def train_and_evaluate(spark: SparkSession, root: str, save_to: str | None = None,
                        metrics_location: str | None = None) -> DataFrame:
     """The training job: fit both models, evaluate on test hours, save models, append metrics.
 
+    The model unit goes to ``save_to``, by default the place scoring jobs
+    over the same bronze files load it from.
+
     Fails when gold cannot be read or has no feature rows; it never trains on
     stand-in data.
     """
@@ -122,7 +130,7 @@ def train_and_evaluate(spark: SparkSession, root: str, model_location: str | Non
     split = split_rows(spark, root).cache()
     if split.isEmpty():
         raise ValueError("gold yields no feature rows; refusing to train")
-    location = model_location or scratch_path(spark, "volume-models")
+    location = save_to or model_location(spark, root)
     models = fit_models(split)
     bundle.save_models(models, location)
     train, test = _train(split), _test(split)
