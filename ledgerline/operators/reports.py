@@ -205,3 +205,33 @@ def rescued_field_counts(bronze: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.countDistinct("value").alias("distinct_values"),
                  F.min("value").alias("example")))
+
+
+def order_outage_hours(gold: DataFrame) -> DataFrame:
+    """Runs of consecutive UTC hours without orders between the first and last gold hour.
+
+    One row per outage: its first empty hour, the hour orders resumed, and
+    its length in hours.  The gold series has one row per non-empty hour, so
+    a gap between neighbouring rows is an outage; the window runs over the
+    hourly series, which is bounded by the number of hours.
+    """
+    w = Window.orderBy("hour_start")
+    prev = F.lag("hour_start").over(w)
+    gaps = gold.select("hour_start", prev.alias("prev"))
+    hours = ((F.unix_micros("hour_start") - F.unix_micros("prev")) / F.lit(3_600_000_000) - 1).cast("bigint")
+    return (gaps.filter(F.col("prev").isNotNull())
+            .select(plus_one_hour("prev").alias("outage_start"), F.col("hour_start").alias("resumed_at"),
+                    hours.alias("empty_hours"))
+            .filter(F.col("empty_hours") > 0))
+
+
+def category_hourly_share(silver: DataFrame) -> DataFrame:
+    """Each clean category's share of the valid orders of every UTC hour.
+
+    The per-hour total comes from a window over at most one row per category
+    (six clean categories), so no large group forms.
+    """
+    per_cat = hourly_metrics_by(silver, ["category_clean"], with_end=False)
+    hour_total = F.sum("total_orders").over(Window.partitionBy("hour_start"))
+    return per_cat.select("hour_start", "category_clean", "total_orders",
+                          (F.col("total_orders") / hour_total).alias("share"))

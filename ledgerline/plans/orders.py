@@ -116,6 +116,16 @@ def run_rescued_field_counts(spark, root):
     return reports.rescued_field_counts(bronze_orders(spark, root))
 
 
+def run_order_outage_hours(spark, root):
+    """Stretches of hours without any order inside the gold history."""
+    return reports.order_outage_hours(gold_hourly(spark, root))
+
+
+def run_category_hourly_share(spark, root):
+    """Each clean category's share of hourly valid orders."""
+    return reports.category_hourly_share(silver_orders(spark, root))
+
+
 # Default instant for the recent-hours report over the bundled order history,
 # which ends on 2024-12-31.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"

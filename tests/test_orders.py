@@ -113,3 +113,15 @@ def test_approximate_reports_are_close(spark, small):
             below = sum(1 for p in ps if p < v) / len(ps)
             at_most = sum(1 for p in ps if p <= v) / len(ps)
             assert below - 0.01 <= target <= at_most + 0.01
+
+
+def test_outages_sum_to_empty_hours_and_shares_sum_to_one(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    clean = orders.silver_orders(spark, root)
+    outages = reports.order_outage_hours(gold.hourly_order_metrics(clean))
+    total = outages.agg(F.sum("empty_hours")).first()[0] or 0
+    assert total == reports.gold_silver_reconciliation(clean).first().empty_hours
+    shares = reports.category_hourly_share(clean).groupBy("hour_start").agg(F.sum("share").alias("s"))
+    assert shares.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+    outage_day = outages.filter(F.to_date("outage_start") == "2024-11-15").collect()
+    assert any(r.empty_hours >= 3 for r in outage_day)
