@@ -24,7 +24,7 @@ from ledgerline.sources.tables import read_table, table_path
 FEATURES = feat.FEATURE_COLUMNS
 # Part of the saved-model key: change it whenever training or the saved format changes,
 # so models written by older code are never reused.
-MODEL_FORMAT = "volume-models/3"
+MODEL_FORMAT = "volume-models/4"
 
 
 def feature_rows(spark, root) -> DataFrame:
