@@ -18,11 +18,21 @@ from ledgerline.operators.gold import order_metrics
 QUANTILE_ACCURACY = 10_000
 
 
+def _maskable_id() -> F.Column:
+    """The raw customer id where it has a pseudonym (not null, not empty), else null.
+
+    The pseudonym is a function of this value alone and SHA-256 does not
+    collide in practice, so counting or grouping raw ids equals doing it on
+    pseudonyms, with one hash per distinct id instead of one per row.
+    """
+    return F.nullif(F.col("customer_id"), F.lit(""))
+
+
 def daily_order_metrics(silver: DataFrame) -> DataFrame:
     """Per UTC day: valid orders, revenue, mean discount, distinct masked customers."""
     return (silver.filter(F.col("event_timestamp").isNotNull())
             .groupBy(utc_day("event_timestamp").alias("day"))
-            .agg(*order_metrics(), F.countDistinct("customer_id_masked").alias("customers")))
+            .agg(*order_metrics(), F.countDistinct(_maskable_id()).alias("customers")))
 
 
 def hourly_metrics_by(silver: DataFrame, keys, with_end: bool = True) -> DataFrame:
@@ -66,15 +76,21 @@ def customer_order_summary(silver: DataFrame) -> DataFrame:
     """Per masked customer: orders, revenue, first and last order, distinct categories.
 
     The guest key holds a large share of rows; every measure is mergeable, so
-    it is pre-aggregated in each task before the shuffle.
+    it is pre-aggregated in each task before the shuffle.  Rows are grouped
+    by the raw id and each distinct id is hashed once after aggregation; the
+    raw id is dropped before output.
     """
-    return (silver.filter(F.col("customer_id_masked").isNotNull())
-            .groupBy("customer_id_masked")
+    from ledgerline.functions.cleansing import mask_customer_id
+    return (silver.select(_maskable_id().alias("_cid"), "unit_price", "event_timestamp", "category_clean")
+            .filter(F.col("_cid").isNotNull())
+            .groupBy("_cid")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("unit_price").alias("revenue"),
                  F.min("event_timestamp").alias("first_order"),
                  F.max("event_timestamp").alias("last_order"),
-                 F.countDistinct("category_clean").alias("categories")))
+                 F.countDistinct("category_clean").alias("categories"))
+            .select(mask_customer_id("_cid").alias("customer_id_masked"), "orders", "revenue",
+                    "first_order", "last_order", "categories"))
 
 
 def _lag_seconds() -> F.Column:
@@ -104,9 +120,9 @@ def approx_ingestion_lag_quantiles(bronze: DataFrame, accuracy: int = QUANTILE_A
 
 def approx_distinct_customers_per_day(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: HyperLogLog++ estimate of distinct masked customers, exact rows."""
-    return (silver.filter(F.col("event_timestamp").isNotNull() & F.col("customer_id_masked").isNotNull())
+    return (silver.filter(F.col("event_timestamp").isNotNull() & _maskable_id().isNotNull())
             .groupBy(utc_day("event_timestamp").alias("day"))
-            .agg(F.approx_count_distinct("customer_id_masked", rsd).alias("customers"),
+            .agg(F.approx_count_distinct(_maskable_id(), rsd).alias("customers"),
                  F.count(F.lit(1)).alias("orders")))
 
 

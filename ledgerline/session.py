@@ -12,15 +12,19 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerline",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, local_memory: str = "8g") -> SparkSession:
     """Create or reuse a session configured the way the jobs expect.
 
     UTC session time zone (every hour and day in this library is a UTC hour
     or day), adaptive execution with skew-join handling, and the Spark UI off.
+    In local mode the single JVM is both driver and executor, so it gets
+    ``local_memory``; on a cluster, memory comes from the deployment.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", local_memory)
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
