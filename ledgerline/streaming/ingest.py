@@ -40,17 +40,25 @@ def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger
     return lines.select(source_file.alias("file_path"), F.col("value").alias("line"))
 
 
-def save_schema(spark: SparkSession, schema: T.StructType, location: str) -> None:
-    spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1) \
-        .write.mode("overwrite").text(location)
+def save_schema(spark: SparkSession, schema: T.StructType, location: str,
+                inferred_through: str | None = None) -> None:
+    """Store the bronze schema and the newest landing-file time it has seen."""
+    spark.createDataFrame([(schema.json(), inferred_through)], "schema string, inferred_through string") \
+        .coalesce(1).write.mode("overwrite").json(location)
 
 
-def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
+def load_schema_state(spark: SparkSession, location: str) -> tuple[T.StructType | None, str | None]:
     try:
-        row = spark.read.text(location).first()
+        row = spark.read.schema("schema string, inferred_through string").json(location).first()
     except Exception:
-        return None
-    return T.StructType.fromJson(json.loads(row[0])) if row else None
+        return None, None
+    if row is None or row["schema"] is None:
+        return None, None
+    return T.StructType.fromJson(json.loads(row["schema"])), row["inferred_through"]
+
+
+def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
+    return load_schema_state(spark, location)[0]
 
 
 def evolve_schema(spark: SparkSession, bronze_schema: T.StructType, landing_lines: DataFrame,
@@ -64,6 +72,31 @@ def evolve_schema(spark: SparkSession, bronze_schema: T.StructType, landing_line
     return wide
 
 
+def evolve_schema_from_files(spark: SparkSession, bronze_schema: T.StructType, landing_path: str,
+                             schema_location: str, path_glob: str | None = None) -> T.StructType:
+    """Widen the stored schema with fields of files that arrived since the last inference.
+
+    Only files modified after the time stored with the schema are read, so
+    each run's inference pass covers new files, not the whole landing zone.
+    """
+    current, through = load_schema_state(spark, schema_location)
+    current = current or bronze_schema
+    reader = spark.read
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    if through:
+        reader = reader.option("modifiedAfter", through)
+    raw = reader.text(landing_path)
+    lines = raw.select(F.col("_metadata.file_path").alias("file_path"),
+                       F.col("_metadata.file_modification_time").alias("arrived_at"),
+                       F.col("value").alias("line"))
+    newest = lines.agg(F.date_format(F.max("arrived_at"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0]
+    added = landing.added_fields(landing.non_blank(lines), current)
+    wide = landing.widen_schema(current, added)
+    save_schema(spark, wide, schema_location, newest or through)
+    return wide
+
+
 def bronze_stream(lines: DataFrame, bronze_schema: T.StructType) -> DataFrame:
     """Streaming bronze rows: parsed, rescued and stamped with the micro-batch clock."""
     base = [f for f in bronze_schema.fields]
@@ -92,11 +125,8 @@ def start_ingestion(spark: SparkSession, landing_path: str, bronze_path: str, ch
 
 def ingest_once(spark: SparkSession, landing_path: str, bronze_path: str, checkpoint: str,
                 base_schema: T.StructType, schema_location: str, path_glob: str | None = None) -> None:
-    """One ingestion run: evolve the schema over the landing files, then drain new files."""
-    lines = spark.read.option("pathGlobFilter", path_glob).text(landing_path) if path_glob \
-        else spark.read.text(landing_path)
-    wide = evolve_schema(spark, base_schema, lines.select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")), schema_location)
+    """One ingestion run: evolve the schema over newly arrived files, then drain new files."""
+    wide = evolve_schema_from_files(spark, base_schema, landing_path, schema_location, path_glob)
     q = start_ingestion(spark, landing_path, bronze_path, checkpoint, wide, path_glob=path_glob)
     q.awaitTermination()
 
