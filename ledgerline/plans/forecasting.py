@@ -103,15 +103,20 @@ def trained_models(spark: SparkSession, root: str, location: str | None = None)
 
 
 def run_train_volume_forecaster(spark, root):
-    split = split_rows(spark, root).cache()
-    model = forecaster.fit_forecaster(_train(split), FEATURES)
-    return forecaster.predict_volume(model, _test(split)).select("hour_start", "total_orders", "expected_volume")
+    """Test-hour forecasts of the regressor fitted on the training hours.
+
+    The fit is deterministic in its rows and seed, so the unit the training
+    job saved for these bronze files is used when present, else fitted now.
+    """
+    model = trained_models(spark, root).forecaster
+    return forecaster.predict_volume(model, _test(split_rows(spark, root))).select(
+        "hour_start", "total_orders", "expected_volume")
 
 
 def run_train_anomaly_detector(spark, root):
-    split = split_rows(spark, root).cache()
-    train = _train(split)
-    detector = fit_detector(train, FEATURES)
+    """Scores, threshold and flags of the training hours under the fitted forest."""
+    detector = trained_models(spark, root).detector
+    train = _train(split_rows(spark, root))
     return (score_forest(detector, train.select("hour_start", *FEATURES))
             .select("hour_start", "anomaly_score", F.lit(detector.threshold).alias("threshold"), "is_anomaly"))
 
@@ -220,9 +225,9 @@ def run_predict_next_hour(spark, root):
 
 
 def run_reload_model_scores(spark, root):
-    """Save the trained unit, load it in a fresh session and score every feature hour."""
+    """Save the trained unit to a new place, load it in a fresh session and score every feature hour."""
     location = scratch_path(spark, "volume-models")
-    bundle.save_models(fit_models(split_rows(spark, root)), location)
+    bundle.save_models(trained_models(spark, root), location)
     fresh = spark.newSession()
     ensure_utc(fresh)
     models = bundle.load_models(fresh, location)

@@ -81,16 +81,19 @@ def evolve_schema_from_files(spark: SparkSession, bronze_schema: T.StructType, l
     """
     current, through = load_schema_state(spark, schema_location)
     current = current or bronze_schema
-    reader = spark.read
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    if through:
-        reader = reader.option("modifiedAfter", through)
-    raw = reader.text(landing_path)
-    lines = raw.select(F.col("_metadata.file_path").alias("file_path"),
-                       F.col("_metadata.file_modification_time").alias("arrived_at"),
-                       F.col("value").alias("line"))
-    newest = lines.agg(F.date_format(F.max("arrived_at"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0]
+
+    def reader():
+        r = spark.read
+        if path_glob:
+            r = r.option("pathGlobFilter", path_glob)
+        return r.option("modifiedAfter", through) if through else r
+
+    lines = reader().text(landing_path).select(F.col("_metadata.file_path").alias("file_path"),
+                                               F.col("value").alias("line"))
+    # File times come from the listing alone; binaryFile reads no content
+    # unless its content column is selected.
+    newest = (reader().format("binaryFile").load(landing_path)
+              .agg(F.date_format(F.max("modificationTime"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0])
     added = landing.added_fields(landing.non_blank(lines), current)
     wide = landing.widen_schema(current, added)
     save_schema(spark, wide, schema_location, newest or through)
