@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.sql import CLEANSE_BRONZE_SQL, register_sql_functions
 from ledgerline.operators import gold, silver
-from ledgerline.plans.landing import ingested_rows
+from ledgerline.sources.landing import ingest_landed_lines
 from ledgerline.session import ensure_utc, scratch_path
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import ORDER_FIELDS, read_table
@@ -107,14 +107,26 @@ def _details(status: str, output_rows: int, counts, dataset: str) -> str:
             {"name": n, "dataset": dataset, "passed_records": p, "failed_records": f} for n, p, f in counts]}}})
 
 
+def new_landing_lines(spark: SparkSession, lines: DataFrame, ledger: str) -> DataFrame:
+    """Landed lines of files the ledger at ``ledger`` has not recorded yet."""
+    try:
+        seen = spark.read.parquet(ledger).select("file_path")
+    except Exception:
+        return lines
+    return lines.join(seen, "file_path", "left_anti")
+
+
 def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh: bool = False,
-                         catalog_name: str = MAIN_CATALOG) -> str:
+                         catalog_name: str = MAIN_CATALOG, landing_lines: DataFrame | None = None) -> str:
     """One refresh run; returns its update_id.
 
-    Bronze appends live in ``work/bronze_appended`` (a full refresh starts a
-    new folder); silver and gold are overwritten in ``work``; the run, its
+    Bronze appends live in ``work/bronze_appended`` with a ledger of the
+    files taken, so an incremental run ingests only files not seen before; a
+    full refresh starts a new bronze folder and ledger and re-reads every
+    file.  Silver and gold are overwritten in ``work``; the run, its
     expectation counts and lineage are appended to ``work/flow_runs``,
-    ``work/run_events`` and ``work/table_edges``.
+    ``work/run_events`` and ``work/table_edges``.  ``landing_lines`` defaults
+    to the ``order_drops`` table.
     """
     ensure_utc(spark)
     update_id = str(uuid.uuid4())
@@ -124,10 +136,20 @@ def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh
     started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     state = "FAILED"
     try:
-        appended = f"{work}/bronze_appended" + (f"_{update_id[:8]}" if full_refresh else "")
-        ingested_rows(spark, root).write.mode("append").parquet(appended)
-        bronze = (read_table(spark, root, "order_events")
-                  .unionByName(spark.read.parquet(appended), allowMissingColumns=True))
+        suffix = f"_{update_id[:8]}" if full_refresh else ""
+        appended, ledger = f"{work}/bronze_appended{suffix}", f"{work}/ingested_files{suffix}"
+        lines = landing_lines if landing_lines is not None else read_table(spark, root, "order_drops")
+        fresh = new_landing_lines(spark, lines, ledger).cache()
+        base_schema = read_table(spark, root, "order_events").schema
+        ingest_landed_lines(fresh, base_schema).write.mode("append").parquet(appended)
+        fresh.select("file_path").distinct().withColumn("update_id", F.lit(update_id)) \
+            .write.mode("append").parquet(ledger)
+        fresh.unpersist()
+        bronze = read_table(spark, root, "order_events")
+        try:
+            bronze = bronze.unionByName(spark.read.parquet(appended), allowMissingColumns=True)
+        except Exception:
+            pass
         clean, obs = silver.clean_orders_observed(bronze, silver.SILVER_RULES)
         clean.write.mode("overwrite").parquet(f"{work}/clean_orders")
         counts = silver.observed_counts(obs, silver.SILVER_RULES)
