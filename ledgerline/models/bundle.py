@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.models import forecaster
 from ledgerline.models.isolation_forest import Forest, score_forest
@@ -62,6 +61,3 @@ def feature_schema(df: DataFrame, features) -> list:
     types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
     return [(n, types[n]) for n in features]
 
-
-def ensure_scored_columns(df: DataFrame) -> DataFrame:
-    return df.withColumn("is_anomaly", F.coalesce("is_anomaly", F.lit(False)))

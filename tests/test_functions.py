@@ -6,7 +6,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerline.functions import mask_customer_id, normalize_category, quality_score
 from ledgerline.functions.sql import register_sql_functions
