@@ -126,14 +126,47 @@ def approx_distinct_customers_per_day(silver: DataFrame, rsd: float = 0.01) -> D
                  F.count(F.lit(1)).alias("orders")))
 
 
+# Offsets around each target rank at which the sketch proposes candidates.
+CANDIDATE_OFFSETS = tuple(k * 0.0025 for k in range(-4, 5))
+
+
+def tie_aware_quantiles(df: DataFrame, key: str, value: str, targets, names,
+                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per key: exact count and, per target, an observed value whose share of
+    values at or below it is as close to the target as the candidates allow.
+
+    A quantile sketch alone returns a value of the right rank, but when one
+    value repeats many times, its share of values at or below it can overshoot
+    the target by the whole tie.  So the sketch proposes candidates at ranks
+    around each target, one more aggregate counts exactly how many values lie
+    at or below each candidate, and the closest candidate is kept.  Both passes
+    are mergeable aggregates over (key, value); the candidate table has one
+    row per key.
+    """
+    pairs = df.select(key, value).filter(F.col(value).isNotNull()).persist()
+    ranks = [min(1.0, max(0.0, t + o)) for t in targets for o in CANDIDATE_OFFSETS]
+    cands = (pairs.groupBy(key)
+             .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, ranks, accuracy).alias("_c")))
+    n_c = len(ranks)
+    counted = (pairs.join(cands, key)
+               .groupBy(key, "_n", "_c")
+               .agg(*[F.count_if(F.col(value) <= F.col("_c")[i]).alias(f"_at{i}") for i in range(n_c)]))
+    per = len(CANDIDATE_OFFSETS)
+    picks = []
+    for j, (t, name) in enumerate(zip(targets, names)):
+        options = [F.struct(F.abs(F.col(f"_at{i}") / F.col("_n") - F.lit(t)).alias("d"),
+                            F.col("_c")[i].alias("v"))
+                   for i in range(j * per, (j + 1) * per)]
+        picks.append(F.array_min(F.array(*options))["v"].alias(name))
+    out = counted.select(key, F.col("_n").alias("rows"), *picks)
+    return out
+
+
 def approx_revenue_quantiles_by_category(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per clean category: exact price count and approximate price quantiles."""
-    q = F.percentile_approx("unit_price", [0.25, 0.5, 0.75, 0.99], accuracy)
-    return (silver.filter(F.col("unit_price").isNotNull())
-            .groupBy("category_clean")
-            .agg(F.count(F.lit(1)).alias("prices"), q.alias("q"))
-            .select("category_clean", "prices",
-                    *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])]))
+    """Per clean category: exact price count and tie-aware approximate price quantiles."""
+    out = tie_aware_quantiles(silver, "category_clean", "unit_price", [0.25, 0.5, 0.75, 0.99],
+                              ["p25", "p50", "p75", "p99"], accuracy)
+    return out.select("category_clean", F.col("rows").alias("prices"), "p25", "p50", "p75", "p99")
 
 
 def duplicate_order_report(bronze: DataFrame) -> DataFrame:
