@@ -143,7 +143,7 @@ def tie_aware_quantiles(df: DataFrame, key: str, value: str, targets, names,
     are mergeable aggregates over (key, value); the candidate table has one
     row per key.
     """
-    pairs = df.select(key, value).filter(F.col(value).isNotNull()).persist()
+    pairs = df.select(key, value).filter(F.col(value).isNotNull())
     ranks = [min(1.0, max(0.0, t + o)) for t in targets for o in CANDIDATE_OFFSETS]
     cands = (pairs.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, ranks, accuracy).alias("_c")))
