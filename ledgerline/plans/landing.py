@@ -32,6 +32,13 @@ def ingested_rows(spark: SparkSession, root: str, keep=()) -> DataFrame:
     return landing.ingest_landed_lines(_drops(spark, root), _bronze(spark, root).schema, keep=tuple(keep))
 
 
+def ingested_once(spark: SparkSession, root: str, keep=()) -> DataFrame:
+    """Ingested rows written once to the shared checkpoint folder, for jobs that
+    read them several times; the clock is stamped once for all readers."""
+    checkpoint_root(spark)
+    return ingested_rows(spark, root, keep).checkpoint()
+
+
 def save_schema_table(df: DataFrame, path: str) -> str:
     """Store a small schema description as JSON lines beside the checkpoint."""
     df.coalesce(1).write.mode("overwrite").json(path)
@@ -40,7 +47,7 @@ def save_schema_table(df: DataFrame, path: str) -> str:
 
 def run_infer_landing_schema(spark, root, schema_location: str | None = None):
     """Inferred types of the landed files' fields, saved beside the ingestion checkpoint."""
-    inferred = landing.infer_landing_schema(_drops(spark, root)).cache()
+    inferred = landing.infer_landing_schema(_drops(spark, root))
     location = schema_location or scratch_path(spark, "landing-schema")
     save_schema_table(inferred, f"{location}/inferred")
     return inferred
@@ -76,7 +83,7 @@ def run_rescue_malformed_lines(spark, root):
 
 
 def run_late_order_hour_corrections(spark, root):
-    new = ingested_rows(spark, root, keep=("arrived_at",)).cache()
+    new = ingested_once(spark, root, keep=("arrived_at",))
     return merge.hour_corrections(_bronze(spark, root), new.drop("arrived_at"),
                                   new.select("event_timestamp", "arrived_at"))
 
@@ -97,7 +104,7 @@ def run_incremental_hourly_refresh(spark, root, table_root: str | None = None):
     location = table_root or scratch_path(spark, "gold-hourly")
     stored_path = f"{location}/hourly_order_metrics"
     catalog.write_day_partitioned(gold.hourly_order_metrics(silver.clean_orders(bronze)), stored_path)
-    new = ingested_rows(spark, root).cache()
+    new = ingested_once(spark, root)
     recomputed = merge.recompute_touched_hours(bronze, new)
     days = recomputed.select(utc_day("hour_start").alias("_day")).distinct()
     stored_days = (catalog.read_day_partitioned(spark, stored_path)
@@ -120,7 +127,7 @@ def run_upsert_category_dimension(spark, root, database: str | None = None):
     name = f"{db}.category_summary"
     catalog.publish(gold.category_summary(silver.clean_orders(bronze)), name,
                     comment="Lifetime orders, revenue and quality per clean category", quality="gold")
-    new = ingested_rows(spark, root).cache()
+    new = ingested_once(spark, root)
     # Checkpointing cuts the merged rows loose from the table they are about to replace.
     checkpoint_root(spark)
     merged = merge.merge_category_summary(spark.table(name), merge.new_silver_pairs(bronze, new),
