@@ -70,11 +70,19 @@ def fit_models(split: DataFrame) -> bundle.VolumeModels:
 
 
 def _model_key(spark: SparkSession, root: str) -> str:
-    """Identity of the bronze files the models derive from: path, size and modification time."""
+    """Identity of the bronze files the models derive from.
+
+    An order-independent fingerprint of every file's path, size and
+    modification time (XOR of their hashes, count, newest time), aggregated
+    in Spark so only one row reaches the driver however many files there are.
+    """
     path = table_path(root, "order_events")
-    files = (spark.read.format("binaryFile").load(path)
-             .select("path", "length", "modificationTime").orderBy("path").collect())
-    parts = [MODEL_FORMAT, path] + [f"{r.path}:{r.length}:{r.modificationTime}" for r in files]
+    files = spark.read.format("binaryFile").load(path)
+    row = files.agg(
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("modificationTime").cast("string").alias("newest")).first()
+    parts = [MODEL_FORMAT, path, str(row["x"]), str(row["n"]), str(row["newest"])]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
