@@ -64,29 +64,44 @@ def run_state_counts(flow_runs: DataFrame, flows: DataFrame) -> DataFrame:
 def failed_run_streaks(flow_runs: DataFrame) -> DataFrame:
     """Current and longest streak of consecutive FAILED runs per pipeline.
 
-    Gaps and islands: within a pipeline, failed runs whose overall position
-    minus their position among failed runs is equal belong to one streak.
+    A failed run's streak is identified by the number of non-failed runs up
+    to it: every run of one streak has the same count, and a run that ends a
+    streak raises it.  That count is a prefix over UTC days (a window over one
+    row per pipeline and day) plus a running count within the run's day
+    (a window over one day's runs), so no window ever spans a pipeline's
+    whole history, however many runs one pipeline has.  Streak lengths and
+    starts are then plain aggregates.
     """
-    by_pipeline = Window.partitionBy("pipeline_id").orderBy("creation_time", "update_id")
-    runs = (flow_runs.select("pipeline_id", "update_id", "creation_time",
-                             F.coalesce(F.col("state") == "FAILED", F.lit(False)).alias("failed"))
-            .withColumn("pos", F.row_number().over(by_pipeline)))
-    failed_pos = Window.partitionBy("pipeline_id", "failed").orderBy("creation_time", "update_id")
-    islands = (runs.withColumn("island", F.col("pos") - F.row_number().over(failed_pos))
-               .filter("failed")
-               .groupBy("pipeline_id", "island")
-               .agg(F.count(F.lit(1)).cast("int").alias("length"),
-                    F.min("creation_time").alias("start"),
-                    F.max("pos").alias("last_pos")))
-    per_pipeline = runs.groupBy("pipeline_id").agg(F.max("pos").alias("n_runs"))
-    best = (islands.groupBy("pipeline_id")
-            .agg(F.max_by(F.struct("length", "start"),
-                          F.struct(F.col("length"), -F.unix_micros("start"))).alias("best"),
-                 F.max("last_pos").alias("last_failed_pos"),
-                 F.max_by("length", "last_pos").alias("last_length")))
-    return (per_pipeline.join(best, "pipeline_id", "left")
+    from ledgerline.functions.time import utc_day
+    runs = flow_runs.select("pipeline_id", "update_id", "creation_time",
+                            F.coalesce(F.col("state") == "FAILED", F.lit(False)).alias("failed"),
+                            utc_day("creation_time").alias("day"))
+    ok = (~F.col("failed")).cast("long")
+    in_day = (Window.partitionBy("pipeline_id", "day").orderBy("creation_time", "update_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days = (runs.groupBy("pipeline_id", "day").agg(F.sum(ok).alias("day_ok"))
+            .withColumn("ok_before", F.coalesce(F.sum("day_ok").over(
+                Window.partitionBy("pipeline_id").orderBy("day")
+                .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .select("pipeline_id", "day", "ok_before"))
+    numbered = (runs.withColumn("ok_in_day", F.sum(ok).over(in_day))
+                .join(days, ["pipeline_id", "day"])
+                .withColumn("streak", F.col("ok_before") + F.col("ok_in_day")))
+    streaks = (numbered.filter("failed")
+               .groupBy("pipeline_id", "streak")
+               .agg(F.count(F.lit(1)).cast("int").alias("length"), F.min("creation_time").alias("start")))
+    last = numbered.groupBy("pipeline_id").agg(
+        F.max_by(F.struct("failed", "streak"), F.struct("creation_time", "update_id")).alias("last"))
+    best = streaks.groupBy("pipeline_id").agg(
+        F.max_by(F.struct("length", "start"), F.struct(F.col("length"), -F.unix_micros("start"))).alias("best"))
+    current = (last.filter("last.failed")
+               .join(streaks, (last["pipeline_id"] == streaks["pipeline_id"])
+                     & (F.col("last.streak") == streaks["streak"]))
+               .select(last["pipeline_id"], F.col("length").alias("current")))
+    return (last.select("pipeline_id")
+            .join(best, "pipeline_id", "left")
+            .join(current, "pipeline_id", "left")
             .select("pipeline_id",
-                    F.when(F.col("last_failed_pos") == F.col("n_runs"), F.col("last_length"))
-                    .otherwise(F.lit(0)).cast("int").alias("current_streak"),
+                    F.coalesce("current", F.lit(0)).cast("int").alias("current_streak"),
                     F.coalesce("best.length", F.lit(0)).cast("int").alias("longest_streak"),
                     F.col("best.start").alias("longest_streak_start")))

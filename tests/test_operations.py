@@ -91,3 +91,13 @@ def test_lineage_closure_matches_breadth_first_search(spark):
     assert got[("a.b.silver", "downstream", "a.b.silver")] == 3
     direct = {(r.direction, r.related_table) for r in lineage.table_lineage(edges, " A.B.SILVER").collect()}
     assert direct == {("upstream", "a.b.bronze"), ("upstream", "a.b.report"), ("downstream", "a.b.gold")}
+
+
+def test_streaks_cross_day_boundaries(spark):
+    t0 = dt.datetime(2025, 1, 1, 20)
+    states = ["COMPLETED", "FAILED", "FAILED", "FAILED", "FAILED", "COMPLETED", "FAILED", "FAILED"]
+    gaps = [0, 2, 3, 4, 30, 31, 50, 51]  # hours after t0: the first streak runs past midnight
+    rs = spark.createDataFrame([(f"u{i}", "p", s, t0 + dt.timedelta(hours=h))
+                                for i, (s, h) in enumerate(zip(states, gaps))], RUNS)
+    s = runs.failed_run_streaks(rs).first()
+    assert (s.current_streak, s.longest_streak, s.longest_streak_start) == (2, 4, t0 + dt.timedelta(hours=2))
