@@ -47,7 +47,10 @@ def generate_orders(spark: SparkSession, n: int = 5_000_000, days: int = 90, *,
     """Raw orders: ids 0..n-1, event times uniform over the ``days`` before ``as_of``."""
     span_us = days * 86_400_000_000
     end_us = int(as_of.replace(tzinfo=as_of.tzinfo or dt.timezone.utc).timestamp() * 1_000_000)
-    u = lambda name: uniform(seed, name)
+
+    def u(name):
+        return uniform(seed, name)
+
     return spark.range(n).select(
         "id",
         _uuid_like(seed, "order_id").alias("order_id"),

@@ -39,8 +39,10 @@ def assert_same_rows(df, root, sql):
     cols, expected = duckdb_rows(root, sql)
     got = [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
     exp = [tuple(_norm(v) for v in row) for row in expected]
-    key = lambda t: tuple((x is None, str(_exact(x))) for x in t) + tuple(
-        (x is None, x if isinstance(x, float) else 0.0) for x in t)
+    def key(t):
+        exact = tuple((x is None, str(_exact(x))) for x in t)
+        return exact + tuple((x is None, x if isinstance(x, float) else 0.0) for x in t)
+
     got, exp = sorted(got, key=key), sorted(exp, key=key)
     assert len(got) == len(exp)
     for g, e in zip(got, exp):
