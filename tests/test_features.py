@@ -50,3 +50,18 @@ def test_regression_metrics(spark):
     got = {r.split: r for r in feat.regression_metrics(df).collect()}
     assert got["train"].rmse == pytest.approx(math.sqrt(2.5)) and got["train"].mae == 1.5
     assert got["test"].rmse == 0.0 and got["test"].rows == 1
+
+
+def test_next_hour_features_equal_full_series_windows(spark):
+    from pyspark.sql import functions as F
+    from ledgerline.plans.forecasting import next_hour_features
+    gold = _gold(spark, [5, 9, 2, 7, 11, 4, 8, 6, 3, 10], gaps={4})
+    got = next_hour_features(gold).first()
+    nxt = gold.agg(F.max("hour_start")).first()[0] + dt.timedelta(hours=1)
+    full = gold.select("hour_start", "total_orders").unionByName(
+        spark.createDataFrame([(nxt, None)], "hour_start timestamp, total_orders bigint"))
+    want = (feat.lag_and_rolling_features(feat.calendar_features(full))
+            .filter(F.col("hour_start") == nxt).first())
+    assert got.hour_start == nxt
+    for c in feat.FEATURE_COLUMNS:
+        assert got[c] == pytest.approx(want[c]), c
