@@ -125,3 +125,14 @@ def test_outages_sum_to_empty_hours_and_shares_sum_to_one(spark, data_root):
     assert shares.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
     outage_day = outages.filter(F.to_date("outage_start") == "2024-11-15").collect()
     assert any(r.empty_hours >= 3 for r in outage_day)
+
+
+def test_tie_aware_quantile_steps_off_a_heavy_tie(spark):
+    # Made-up prices: 1..49 once each, then 50 ten times, then 51..91 once each.
+    values = list(range(1, 50)) + [50] * 10 + list(range(51, 92))
+    df = spark.createDataFrame([("c", float(v)) for v in values], "k string, x double")
+    plain = df.agg(F.percentile_approx("x", 0.5, 10000)).first()[0]
+    assert plain == 50.0  # its share at or below is 0.59
+    got = reports.tie_aware_quantiles(df, "k", "x", [0.5], ["p50"]).first()
+    share = sum(1 for v in values if v <= got.p50) / len(values)
+    assert got.p50 in values and abs(share - 0.5) <= 0.01 and got.rows == 100
