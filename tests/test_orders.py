@@ -134,5 +134,6 @@ def test_tie_aware_quantile_steps_off_a_heavy_tie(spark):
     plain = df.agg(F.percentile_approx("x", 0.5, 10000)).first()[0]
     assert plain == 50.0  # its share at or below is 0.59
     got = reports.tie_aware_quantiles(df, "k", "x", [0.5], ["p50"]).first()
-    share = sum(1 for v in values if v <= got.p50) / len(values)
-    assert got.p50 in values and abs(share - 0.5) <= 0.01 and got.rows == 100
+    at_most = sum(1 for v in values if v <= got.p50)
+    assert got.p50 in values and got.rows == 100
+    assert abs(at_most - 50) <= 1  # share within 0.01 of one half, counted exactly
