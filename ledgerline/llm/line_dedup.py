@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.llm.common import component_ids, stored
 
 # A shingle starts at each word start, and at every character of scripts written without spaces.
-SHINGLE = r"(?<![\p{Lu}\p{Ll}\p{N}])(?=(\S.{0,7}))"
+SHINGLE = r"(?=(\S.{0,7}))(?:\p{Lo}|[^\s\p{Lo}]+)"
 # Shorter lines say too little to count as copies of each other.
 MIN_CHARS = 25
-BANDS = 8
+BANDS = 7
 ROWS = 4
+# Lines of one bucket that each line is verified against, besides the bucket's first.
+NEIGHBOURS = 8
 
 
 def _lines() -> Column:
@@ -55,42 +57,30 @@ def _signatures(documents: DataFrame) -> DataFrame:
 def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links ``a``-``b`` between hashes of different lines whose shingle sets have this Jaccard similarity.
 
-    Lines that share the four minima of one of eight bands are candidates;
-    at a similarity of 0.8 a pair is found with probability 0.985, at 0.9
-    with 0.9998. In each bucket all lines are verified against the one with
-    the smallest hash. Those that fail form the bucket again without it, until
-    no bucket has two lines, so work grows with the lines and not with their pairs.
+    Lines that share the four minima of one of seven bands are candidates; at a
+    similarity of 0.8 a pair shares a bucket with probability 0.975, at 0.9 with
+    0.999. In its bucket, in order of the hashes, a line is verified against the
+    first and the eight before it. Small buckets are thus checked pair by pair, and
+    a large family of copies is joined by a chain of links in each of its buckets,
+    so work grows with the lines and not with their pairs.
     """
     bands = F.array(*[f"band{band}" for band in range(BANDS)])
     members = _signatures(documents).select("line", F.explode(bands).alias("bucket"))
-    shared = members.repartition("bucket")
-    shared = shared.join(
-        shared.groupBy("bucket").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first <> last"),
-        "bucket").select("bucket", "line", "first")
-    left = stored(shared, "line-buckets")
-    wanted = left.select("line").distinct()
+    order = Window.partitionBy("bucket").orderBy("line")
+    partners = F.array(F.first("line").over(order), *[F.lag("line", i).over(order) for i in range(1, NEIGHBOURS + 1)])
+    pairs = stored(members.select("line", partners.alias("partners")).select("line", F.explode("partners").alias("other"))
+                   .where("other <> line").distinct(), "line-pairs")
+    wanted = pairs.select("line").union(pairs.select("other")).distinct()
+    hashes = F.array_distinct(F.transform(_shingle_hashes("content"), lambda s: F.hash(s)))
     sets = stored(
         documents.select(F.explode(_lines()).alias("content")).where(F.length(F.trim("content")) >= MIN_CHARS)
         .withColumn("line", _line_key("content")).join(wanted, "line", "left_semi")
-        .groupBy("line").agg(F.min("content").alias("content"))
-        .select("line", F.array_distinct(_shingle_hashes("content")).alias("shingles")), "line-shingles")
-    links = None
-    while True:
-        pairs = left.where("line <> first").select("line", "first").distinct()
-        common = F.size(F.array_intersect("shingles", "other"))
-        verified = (pairs.join(sets, "line")
-                    .join(sets.select(F.col("line").alias("first"), F.col("shingles").alias("other")), "first")
-                    .where(common >= similarity * (F.size("shingles") + F.size("other") - common))
-                    .select("line", "first"))
-        verified = stored(verified, "line-links")
-        found = verified.select(F.col("line").alias("a"), F.col("first").alias("b"))
-        links = found if links is None else links.union(found)
-        failed = left.where("line <> first").join(verified, ["line", "first"], "left_anti").select("bucket", "line")
-        firsts = failed.groupBy("bucket").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-        left = stored(failed.join(firsts.where("first <> last"), "bucket").select("bucket", "line", "first"),
-                      "line-buckets")
-        if left.isEmpty():
-            return links.distinct()
+        .groupBy("line").agg(F.min("content").alias("content")).select("line", hashes.alias("own")), "line-shingles")
+    common = F.size(F.array_intersect("own", "theirs"))
+    return (pairs.join(sets, "line")
+            .join(sets.select(F.col("line").alias("other"), F.col("own").alias("theirs")), "other")
+            .where(common >= similarity * (F.size("own") + F.size("theirs") - common))
+            .select(F.col("line").alias("a"), F.col("other").alias("b")))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
