@@ -16,12 +16,16 @@ ROWS = 4
 NEIGHBOURS = 8
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+# Bits of the filter that picks out lines worth a second look; a fixed size, whatever the input.
+FILTER_BITS = 24
 
 
-def _line_key(line) -> Column:
-    return F.xxhash64(F.trim(line))
+def _lines(documents: DataFrame) -> DataFrame:
+    """Every line worth judging: ``doc_id``, ``place`` (from 0), ``line`` (hash of the trimmed line) and ``content``."""
+    return (documents.where("doc_id is not null")
+            .select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "content"))
+            .where(F.length("content") >= MIN_CHARS)
+            .withColumn("line", F.xxhash64(F.trim("content"))))
 
 
 def _masks() -> list[int]:
@@ -33,49 +37,53 @@ def _masks() -> list[int]:
     return masks
 
 
-def _shingle_hashes(line: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def _shingles() -> Column:
+    return F.regexp_extract_all("content", F.lit(SHINGLE), F.lit(1))
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    """``line`` (hash of the trimmed line) and one key for each band, for every distinct judged line.
+    """For every distinct line its hash ``line``, whether it is ``repeated``, and its ``buckets``, one for each band.
 
     Minima are taken in generated code while the shingles stream by, and merge
     in each task before the shuffle, so a line that occurs everywhere costs no more there.
     """
-    lines = (documents.select(F.explode(_lines()).alias("content"))
-             .where(F.length(F.trim("content")) >= MIN_CHARS))
-    shingles = (lines.select(_line_key("content").alias("line"), F.explode(_shingle_hashes("content")).alias("shingle"))
-                .select("line", F.hash("shingle").alias("h")))
-    minima = shingles.groupBy("line").agg(*[
+    shingles = _lines(documents).select(
+        "line", F.xxhash64("doc_id", "place").alias("spot"), F.explode(_shingles()).alias("shingle")
+    ).select("line", "spot", F.hash("shingle").alias("h"))
+    minima = shingles.groupBy("line").agg(F.min("spot").alias("first"), F.max("spot").alias("last"), *[
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_masks())])
-    return minima.select("line", *[
-        F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)]).alias(f"band{band}")
-        for band in range(BANDS)])
+    return minima.select("line", F.expr("first <> last").alias("repeated"), F.array(*[
+        F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
+        for band in range(BANDS)]).alias("buckets"))
 
 
-def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links ``a``-``b`` between hashes of different lines whose shingle sets have this Jaccard similarity.
-
-    Lines that share the four minima of one of seven bands are candidates; at a
-    similarity of 0.8 a pair shares a bucket with probability 0.975, at 0.9 with
-    0.999. In its bucket, in order of the hashes, a line is verified against the
-    first and the eight before it. Small buckets are thus checked pair by pair, and
-    a large family of copies is joined by a chain of links in each of its buckets,
-    so work grows with the lines and not with their pairs.
-    """
-    bands = F.array(*[f"band{band}" for band in range(BANDS)])
-    members = _signatures(documents).select("line", F.explode(bands).alias("bucket"))
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """Pairs ``line``-``other`` of different lines that share a bucket and stand near each other in it."""
+    members = signatures.select("line", F.explode("buckets").alias("bucket"))
     order = Window.partitionBy("bucket").orderBy("line")
     partners = F.array(F.first("line").over(order), *[F.lag("line", i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    pairs = stored(members.select("line", partners.alias("partners")).select("line", F.explode("partners").alias("other"))
-                   .where("other <> line").distinct(), "line-pairs")
-    wanted = pairs.select("line").union(pairs.select("other")).distinct()
-    hashes = F.array_distinct(F.transform(_shingle_hashes("content"), lambda s: F.hash(s)))
-    sets = stored(
-        documents.select(F.explode(_lines()).alias("content")).where(F.length(F.trim("content")) >= MIN_CHARS)
-        .withColumn("line", _line_key("content")).join(wanted, "line", "left_semi")
-        .groupBy("line").agg(F.min("content").alias("content")).select("line", hashes.alias("own")), "line-shingles")
+    return (members.select("line", partners.alias("partners")).select("line", F.explode("partners").alias("other"))
+            .where("other <> line").distinct())
+
+
+def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``lines`` whose hash is in ``wanted``, and a few others.
+
+    A bitmap of fixed size stands for the wanted hashes, so no text is shuffled to find them.
+    """
+    word = F.col("line").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) / 64
+    bit = F.expr("shiftleft(1L, int(line & 63))")
+    bitmap = wanted.groupBy(word.cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (lines.withColumn("word", word.cast("int")).join(F.broadcast(bitmap), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose shingle sets have this Jaccard similarity, as links ``a``-``b``."""
+    paired = pairs.select("line").union(pairs.select("other")).distinct()
+    hashes = F.array_distinct(F.transform(_shingles(), lambda s: F.hash(s)))
+    sets = stored(lines.join(paired, "line", "left_semi").groupBy("line").agg(F.min("content").alias("content"))
+                  .select("line", hashes.alias("own")), "line-shingles")
     common = F.size(F.array_intersect("own", "theirs"))
     return (pairs.join(sets, "line")
             .join(sets.select(F.col("line").alias("other"), F.col("own").alias("theirs")), "other")
@@ -86,15 +94,23 @@ def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``dropped``, the sorted positions (from 0) of its lines that repeat an earlier line.
 
-    Of each component of equal or similar lines one stays: the first in the
-    document with the smallest id. Only documents that lose lines are returned.
+    Lines are similar if their shingle sets have a Jaccard ``similarity`` of at
+    least this. Of each component of equal or similar lines one stays: the first in
+    the document with the smallest id. Only documents that lose lines are returned.
+
+    Lines that share the four minima of one of seven bands are candidates; at a
+    similarity of 0.8 a pair shares a bucket with probability 0.975, at 0.9 with
+    0.999. In its bucket, in order of the hashes, a line is verified against the
+    first and the eight before it. Small buckets are thus checked pair by pair, and
+    a large family of copies is joined by a chain of links in each of its buckets,
+    so work grows with the lines and not with their pairs.
     """
-    components = component_ids(similar_lines(documents, similarity))
-    places = stored(
-        documents.where("doc_id is not null").select("doc_id", F.posexplode(_lines()).alias("place", "content"))
-        .where(F.length(F.trim("content")) >= MIN_CHARS)
-        .select("doc_id", "place", _line_key("content").alias("line")), "line-places")
-    # Lines that occur once and resemble no other need no further look.
+    signatures = stored(_signatures(documents), "line-signatures")
+    pairs = stored(_candidates(signatures), "line-pairs")
+    wanted = signatures.where("repeated").select("line").union(pairs.select("line")).union(pairs.select("other"))
+    places = stored(_marked(_lines(documents), wanted), "line-places")
+    components = component_ids(_verified(pairs, places, similarity))
+    places = places.drop("content")
     counts = places.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
     groups = (counts.join(components.withColumnRenamed("node", "line"), "line", "left")
               .withColumn("component", F.coalesce("component", "line")))
