@@ -42,7 +42,8 @@ def _shingles() -> Column:
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    """For every distinct line its hash ``line``, whether it is ``repeated``, and its ``buckets``, one for each band.
+    """For every distinct line: its hash ``line``, the hash of one place where it stands (``first``),
+    whether it is ``repeated``, and its ``buckets``, one for each band.
 
     Minima are taken in generated code while the shingles stream by, and merge
     in each task before the shuffle, so a line that occurs everywhere costs no more there.
@@ -52,7 +53,7 @@ def _signatures(documents: DataFrame) -> DataFrame:
     ).select("line", "spot", F.hash("shingle").alias("h"))
     minima = shingles.groupBy("line").agg(F.min("spot").alias("first"), F.max("spot").alias("last"), *[
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_masks())])
-    return minima.select("line", F.expr("first <> last").alias("repeated"), F.array(*[
+    return minima.select("line", "first", F.expr("first <> last").alias("repeated"), F.array(*[
         F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
         for band in range(BANDS)]).alias("buckets"))
 
@@ -62,8 +63,9 @@ def _candidates(signatures: DataFrame) -> DataFrame:
     members = signatures.select("line", F.explode("buckets").alias("bucket"))
     order = Window.partitionBy("bucket").orderBy("line")
     partners = F.array(F.first("line").over(order), *[F.lag("line", i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    return (members.select("line", partners.alias("partners")).select("line", F.explode("partners").alias("other"))
-            .where("other <> line").distinct())
+    # Most lines are alone in their buckets and have no line before them.
+    return (members.select("line", partners.alias("partners")).where("partners[1] is not null")
+            .select("line", F.explode("partners").alias("other")).where("other <> line").distinct())
 
 
 def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -78,11 +80,13 @@ def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose shingle sets have this Jaccard similarity, as links ``a``-``b``."""
     paired = pairs.select("line").union(pairs.select("other")).distinct()
     hashes = F.array_distinct(F.transform(_shingles(), lambda s: F.hash(s)))
-    sets = stored(lines.join(paired, "line", "left_semi").groupBy("line").agg(F.min("content").alias("content"))
+    # A line is read at one of its places, however often it is repeated.
+    read_at = signatures.select("line", "first").join(paired, "line", "left_semi")
+    sets = stored(lines.withColumn("first", F.xxhash64("doc_id", "place")).join(read_at, ["line", "first"])
                   .select("line", hashes.alias("own")), "line-shingles")
     common = F.size(F.array_intersect("own", "theirs"))
     return (pairs.join(sets, "line")
@@ -109,7 +113,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     pairs = stored(_candidates(signatures), "line-pairs")
     wanted = signatures.where("repeated").select("line").union(pairs.select("line")).union(pairs.select("other"))
     places = stored(_marked(_lines(documents), wanted), "line-places")
-    components = component_ids(_verified(pairs, places, similarity))
+    components = component_ids(_verified(pairs, signatures, places, similarity))
     places = places.drop("content")
     counts = places.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
     groups = (counts.join(components.withColumnRenamed("node", "line"), "line", "left")
