@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import jobs, line_dedup, mixing, packing, simhash, toxicity
+from ledgerline.llm.common import stripped
 from ledgerline.session import scratch_path
 from ledgerline.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without repeated lines; one of which no line is left is a copy and goes."""
     cleaned = line_dedup.dedup_lines(docs)
-    emptied = (F.col("n_dropped") > 0) & (F.length(F.trim("text")) == 0)
+    emptied = (F.col("n_dropped") > 0) & (F.length(stripped("text")) == 0)
     return (cleaned.where(~emptied)
             .withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.session import scratch_path
 
 
+def stripped(text) -> Column:
+    """Text without white space at its ends, line ends included."""
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 

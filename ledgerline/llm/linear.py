@@ -21,7 +21,8 @@ class LinearModel:
             penalty: float = 1e-4, steps: int = 200, rate: float = 0.05) -> LinearModel:
         """Full-batch Adam on cross-entropy. ``targets``: a probability for each class and row."""
         mean = features.mean(axis=0)
-        scale = 1 / (features.std(axis=0) + 0.02)
+        # The added spread keeps rare features, of which there are many, from outweighing the others.
+        scale = 1 / (features.std(axis=0) + 0.1)
         x = ((features - mean) * scale).astype(np.float32)
         weight = np.ones(len(x)) if weight is None else weight
         share = (weight / weight.sum())[:, None].astype(np.float32)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.llm.common import stored
+from ledgerline.llm.common import stored, stripped
 from ledgerline.llm.linear import LinearModel
 from ledgerline.llm.words import text_features
 
@@ -59,7 +59,7 @@ def domain_posteriors(documents: DataFrame, model: LinearModel, domains: list[st
                 yield pd.DataFrame({"doc_id": part["doc_id"], "tokens": part["tokens"],
                                     "posterior": list(rounded.round(4))})
 
-    tokens = F.when(F.length(F.trim("text")) > 0, F.size(F.split(F.trim("text"), r"\s+"))).otherwise(0)
+    tokens = F.when(F.length(stripped("text")) > 0, F.size(F.split(stripped("text"), r"\s+"))).otherwise(0)
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), tokens.cast("long").alias("tokens")
                             ).mapInPandas(judged, "doc_id long, tokens long, posterior array<double>")
 

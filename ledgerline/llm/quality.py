@@ -39,18 +39,17 @@ def _view(batch: pd.DataFrame) -> np.ndarray:
 class QualityModel:
     """Two views of a document, each with its own classifier, and the calibrated sum of both."""
 
-    def fit(self, text: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> QualityModel:
-        """``labels``: 0 or 1, and -1 where unknown.
+    def fit(self, text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, good: float) -> QualityModel:
+        """``labels``: 0 or 1, and -1 where unknown; ``good``: share of good documents among all labelled ones.
 
         In each round, either view is fitted on the known labels and those it
         was given, then gives the rows it is surest of, from both classes in
-        their known proportion, to the other view. Every fourth known row is
+        that proportion, to the other view. Every fourth known row is
         held back to calibrate how the two views are added up.
         """
         known = np.flatnonzero(labels >= 0)
         back, taught = known[3::4], np.setdiff1d(known, known[3::4])
         open_rows = np.flatnonzero(labels < 0)
-        good = labels[taught].mean()
         views = {"text": text, "metadata": metadata}
         given = {name: np.full(len(labels), -1.0) for name in views}
         for round_ in range(ROUNDS + 1):
@@ -72,7 +71,9 @@ class QualityModel:
                 given[other][open_rows[fine[evidence[fine] > 0]]] = 1
         evidence = np.stack([self._evidence(n, f[back]) for n, f in views.items()], axis=1)
         targets = np.stack([labels[back] == 0, labels[back] == 1], axis=1).astype(np.float32)
-        self.sum = LinearModel.fit(evidence, targets, steps=300)
+        own = labels[back].mean()
+        natural = np.where(labels[back] == 1, good / max(own, 1e-6), (1 - good) / max(1 - own, 1e-6))
+        self.sum = LinearModel.fit(evidence, targets, natural, steps=300)
         return self
 
     def _evidence(self, view: str, features: np.ndarray) -> np.ndarray:
@@ -94,6 +95,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel
     """
     marked = labels.where("quality in (0, 1) and doc_id is not null").select(
         "doc_id", F.col("quality").cast("int").alias("quality")).dropDuplicates(["doc_id"])
+    good = marked.agg(F.avg("quality")).first()[0]
     first = lambda df, rows: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     rest = documents.where("doc_id is not null").select("doc_id").join(marked, "doc_id", "left_anti").select(
         "doc_id", F.lit(-1).alias("quality"))
@@ -116,7 +118,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel
         raise ValueError("labelled documents of both classes are needed")
     return QualityModel().fit(
         np.stack([np.frombuffer(b, np.float16) for b in sample["text"]]).astype(np.float32),
-        np.stack([np.frombuffer(b, np.float32) for b in sample["metadata"]]), quality)
+        np.stack([np.frombuffer(b, np.float32) for b in sample["metadata"]]), quality, good)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -71,9 +71,12 @@ def _log_ratio(counts: DataFrame) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> float:
-    """The score under which URLs are rejected: fewest errors on known verdicts, both classes weighing the same."""
+    """The score under which URLs are rejected: fewest errors on known verdicts, both classes weighing the same.
+
+    It lies midway between the last score rejected and the next one seen.
+    """
     bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(
-        F.avg(F.lit(1)).alias("one"), F.count_if(F.col("known") == "allow").alias("allow"),
+        F.count_if(F.col("known") == "allow").alias("allow"),
         F.count_if(F.col("known") == "block").alias("block"))
     # Scores are log-ratios of bounded size, so there are at most a few thousand bins.
     table = sorted((r["bin"], r["allow"], r["block"]) for r in bins.collect())
@@ -81,11 +84,11 @@ def _threshold(scored: DataFrame) -> float:
     if not allowed or not blocked:
         return 0.0
     best, cut, lost, caught = 1.0, 0.0, 0, 0
-    for number, allow, block in table:
+    for (number, allow, block), (following, *_) in zip(table, table[1:] + [(table[-1][0] + 2,)]):
         lost, caught = lost + allow, caught + block
         error = lost / allowed + 1 - caught / blocked
         if error < best:
-            best, cut = error, (number + 1) / 100
+            best, cut = error, (number + 1 + following) / 200
     return cut
 
 

@@ -10,8 +10,9 @@ _CLASS = np.array([0 if b >= 128 else 1 if chr(b).isalpha() else 2 if chr(b).isd
                    else 3 if b == 10 else 4 if b <= 32 else 5 for b in range(256)], np.uint8)
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 BUCKETS = 4096
-DENSE = 10
+DENSE = 12
 
 
 def word_codes(text: str | None) -> np.ndarray:
@@ -57,6 +58,9 @@ class CodeTable:
 def text_features(text: str | None) -> np.ndarray:
     """Feature vector of a whole text: shares of hashed words and of character classes, and its shape.
 
+    The shape is the share of the commonest mark and of capitals, the length, and how
+    varied the words are and how often one follows itself.
+
     An empty or null text gives all zeros.
     """
     out = np.zeros(BUCKETS + DENSE, np.float32)
@@ -68,8 +72,9 @@ def text_features(text: str | None) -> np.ndarray:
         out[:BUCKETS] = np.sqrt(np.bincount((codes >> np.uint64(40)).astype(np.int64) % BUCKETS,
                                             minlength=BUCKETS) / len(codes))
     shares = np.bincount(_CLASS[raw], minlength=6) / len(raw)
-    marks = np.bincount(raw, minlength=128)[33:127]
-    top = marks[[c - 33 for c in range(33, 127) if not chr(c).isalnum()]].max() / len(raw)
-    out[BUCKETS:] = [*np.sqrt(shares), np.sqrt(top), np.log1p(len(codes)) / 10,
-                     len(codes) / len(raw), len(np.unique(codes)) / max(len(codes), 1)]
+    bytes_ = np.bincount(raw, minlength=256)
+    out[BUCKETS:] = [*np.sqrt(shares), np.sqrt(bytes_[_MARKS].max() / len(raw)),
+                     np.sqrt(bytes_[65:91].sum() / max(bytes_[65:91].sum() + bytes_[97:123].sum(), 1)),
+                     np.log1p(len(codes)) / 10, len(codes) / len(raw), len(np.unique(codes)) / max(len(codes), 1),
+                     (codes[1:] == codes[:-1]).mean() if len(codes) > 1 else 0]
     return out
