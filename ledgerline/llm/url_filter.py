@@ -42,8 +42,11 @@ def _grams(address: str) -> Column:
     plain = F.regexp_replace(F.regexp_replace(F.lower(address), "[0-9]", "0"), r"[^a-z0./\-]", "~")
     symbols = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
     padded = F.concat(F.array(*[F.lit(0)] * ORDER), symbols)
-    return F.transform(F.sequence(F.lit(ORDER), F.size(padded) - 1), lambda i: reduce(
-        lambda code, back: code * 32 + F.get(padded, i - back), range(ORDER - 1, -1, -1), F.get(padded, i - ORDER)))
+    code_at = lambda row, i: reduce(
+        lambda code, back: code * 32 + F.get(row, i - back), range(ORDER - 1, -1, -1), F.get(row, i - ORDER))
+    # The outer transform over one element makes the symbols once, not at every character.
+    return F.transform(F.array(padded), lambda row: F.transform(
+        F.sequence(F.lit(ORDER), F.size(row) - 1), lambda i: code_at(row, i)))[0]
 
 
 def _log_ratio(counts: DataFrame) -> DataFrame:
