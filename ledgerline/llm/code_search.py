@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerline.llm.common import meet_in_blocks
+from ledgerline.llm.common import block_count, meet_in_blocks, stored
 
 SEGMENTS = 4
 WIDTH = 16
@@ -97,8 +97,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     """
     clean = lambda df: df.where("vec_id is not null and code is not null").select("vec_id", "code").distinct()
     copies = Window.partitionBy("code").orderBy("vec_id")
-    candidates = clean(codes).withColumn("copy", F.row_number().over(copies)).where(
-        F.col("copy") <= k + 1).select("vec_id", "code", F.xxhash64("vec_id").alias("order"))
+    candidates = stored(clean(codes).withColumn("copy", F.row_number().over(copies)).where(
+        F.col("copy") <= k + 1).select("vec_id", "code"), "codes")
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(block_count(candidates))).cast("int")
+    candidates = candidates.withColumn("block", block)
 
     def search(block: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -55,19 +55,20 @@ def component_ids(links: DataFrame) -> DataFrame:
 BLOCK_ROWS = 16_384
 
 
+def block_count(rows: DataFrame) -> int:
+    """Blocks of about ``BLOCK_ROWS`` rows that the table makes."""
+    return max(1, -(-rows.count() // BLOCK_ROWS))
+
+
 def meet_in_blocks(candidates: DataFrame, queries: DataFrame, search, schema: str) -> DataFrame:
     """Run ``search(candidate block, query block)`` on pandas frames, for every pair of blocks.
 
-    For a stated query set against all rows. ``candidates`` has a column
-    ``order``: neighbouring values share a block. Both sides are cut into
-    blocks of about ``BLOCK_ROWS`` rows, so no task grows with the input.
+    For a stated query set against all rows. ``candidates`` has a column ``block``
+    from 0 on; queries are dealt into blocks by a hash of ``vec_id``. No task grows with the input.
     """
-    blocks = max(1, -(-candidates.count() // BLOCK_ROWS))
-    groups = max(1, -(-queries.count() // BLOCK_ROWS))
-    placed = stored(candidates.repartitionByRange(blocks, "order").withColumn("block", F.spark_partition_id()),
-                    "search-blocks")
-    last = placed.agg(F.max("block")).first()[0] or 0
+    groups = block_count(queries)
+    last = candidates.agg(F.max("block")).first()[0] or 0
     group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
-    left = placed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    left = candidates.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     right = queries.withColumn("group", group).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last))))
     return left.groupBy("block", "group").cogroup(right.groupBy("block", "group")).applyInPandas(search, schema)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerline.llm.common import meet_in_blocks, stored
+from ledgerline.llm.common import block_count, meet_in_blocks, stored
 
 CURVES = 4
 AXES = 6
@@ -142,8 +142,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[close][best], "score": scores[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    ordered = placed.where("not asked").select("vec_id", "embedding", F.col("keys")[0].alias("order"))
-    checked = meet_in_blocks(ordered, asked, check, "query_id long, vec_id long, score double")
+    rest = placed.where("not asked").select("vec_id", "embedding", F.col("keys")[0].alias("key"))
+    blocks = stored(rest.repartitionByRange(block_count(rest), "key").select(
+        "vec_id", "embedding", F.spark_partition_id().alias("block")), "curve-blocks")
+    checked = meet_in_blocks(blocks, asked, check, "query_id long, vec_id long, score double")
     return _smallest(near.union(checked).distinct(), k).select("query_id", "rank", "vec_id", "score")
 
 
