@@ -14,7 +14,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 12
 EMBEDDING = 12
 # Labelled rows read for training, at most, of each class.
-TRAINING_ROWS = 4_000
+TRAINING_ROWS = 3_000
 # Texts longer than this are left out of the training sample; all texts are scored whole.
 TRAINING_CHARS = 50_000
 WORDS_AT_ONCE = 60_000
@@ -42,13 +42,11 @@ class WordConvolution:
 
     def fit(self, texts: list[str], labels: np.ndarray, weight: np.ndarray, least: int = 3,
             epochs: int = 8, batch: int = 32) -> None:
-        codes = [word_codes(t) for t in texts]
-        seen, documents = np.unique(np.concatenate([np.unique(c) for c in codes] or [np.zeros(0, np.uint64)]),
-                                    return_counts=True)
+        seen, documents = _document_counts(texts)
         order = np.argsort(-documents, kind="stable")
         order = order[(documents[order] >= least) & (seen[order] != 0)]
         self.table = CodeTable(seen[order])
-        rows = [self.table.find(c) for c in codes]
+        rows = [self.table.find(word_codes(t)).astype(np.int32) for t in texts]
         shape = lambda *size: self.random.normal(0, 0.3, size).astype(np.float32)
         self.params = {
             "embedding": np.zeros((len(order) + 1, EMBEDDING), np.float32),
@@ -163,6 +161,18 @@ class WordConvolution:
         return 1 / (1 + np.exp(-np.clip(logits - cuts[languages], -30, 30).astype(np.float64)))
 
 
+def _document_counts(texts: list[str], at_once: int = 250) -> tuple[np.ndarray, np.ndarray]:
+    """All codes of the texts and the number of texts with each, merged batch by batch to spare memory."""
+    seen, documents = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for at in range(0, len(texts), at_once):
+        new = np.concatenate([np.unique(word_codes(t)) for t in texts[at:at + at_once]])
+        new, counts = np.unique(new, return_counts=True)
+        merged, place = np.unique(np.concatenate([seen, new]), return_inverse=True)
+        documents = np.bincount(place, np.concatenate([documents, counts]), len(merged)).astype(np.int64)
+        seen = merged
+    return seen, documents
+
+
 def _best_cut(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> float:
     if not len(logits):
         return 0.0
