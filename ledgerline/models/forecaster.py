@@ -15,7 +15,6 @@ N_TREES = 100
 LEARNING_RATE = 0.1
 MAX_DEPTH = 3
 SEED = 42
-ROWS_PER_PARTITION = 200_000
 
 
 def forecaster_pipeline(features=FEATURE_COLUMNS, label: str = "total_orders",
@@ -30,13 +29,9 @@ def fit_forecaster(train: DataFrame, features=FEATURE_COLUMNS, label: str = "tot
                    n_trees: int = N_TREES) -> PipelineModel:
     """Fit the regressor; raises ValueError when there are no training rows."""
     rows = train.select(*features, F.col(label).cast("double").alias("_label"))
-    n = rows.count()
-    if n == 0:
+    if rows.isEmpty():
         raise ValueError("no training rows: the forecaster needs at least one feature row")
-    # Boosting runs one distributed pass per tree level; partitions far smaller
-    # than ROWS_PER_PARTITION only add scheduling cost to every pass.
-    parts = max(1, min(rows.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
-    return forecaster_pipeline(features, label, n_trees).fit(rows.repartition(parts))
+    return forecaster_pipeline(features, label, n_trees).fit(rows)
 
 
 def predict_volume(model: PipelineModel, df: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Training: every tree draws its own sample of ``min(256, n)`` rows without
 replacement by ranking a hash of (seed, tree, row key), so the sample does
-not depend on partitioning.  Large inputs are first thinned by the same hash
-so the per-tree expansion stays near a few times the sample size.  Trees are
+not depend on partitioning.  Trees are
 grown in parallel with ``applyInPandas``, one group per tree, and come back
 as a node table of at most ``n_trees * (2 ** (depth + 1) - 1)`` rows (51,100
 with the defaults), a proven bound that makes the forest safe to broadcast.
@@ -30,8 +29,6 @@ MAX_SAMPLES = 256
 CONTAMINATION = 0.05
 SEED = 42
 EULER_GAMMA = 0.5772156649
-# Oversampling factor of the hash thinning that precedes the per-tree ranking.
-THINNING_FACTOR = 4
 
 NODE_SCHEMA = ("tree_id int, node_id int, feature int, threshold double, "
                "left int, right int, size long, depth int")
@@ -54,7 +51,6 @@ class Forest:
     features: tuple
     sample_size: int
     threshold: float | None = None
-    n_rows: int | None = None
 
     def arrays(self):
         """Dense per-tree arrays, indexed by (tree, node)."""
@@ -115,31 +111,16 @@ def _tree_builder(features, seed: int, max_depth: int):
     return build
 
 
-def _unit(h) -> F.Column:
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
-
-
-def tree_samples(train: DataFrame, features, key: str, n_trees: int, sample_size: int,
-                 n_rows: int, seed: int) -> DataFrame:
+def tree_samples(train: DataFrame, features, key: str, n_trees: int, sample_size: int, seed: int) -> DataFrame:
     """Each tree's sample: rows ranked by hash(seed, tree, key), the first ``sample_size`` kept.
 
-    Large inputs are thinned twice before ranking.  A hashed candidate pool
-    of about ``THINNING_FACTOR * n_trees * sample_size`` rows is drawn first,
-    so the per-tree expansion never multiplies the whole input.  Then each
-    tree keeps about ``THINNING_FACTOR * sample_size`` pool rows.
+    The rank limit also holds within each task, so at most ``sample_size``
+    rows of a tree leave a task for the shuffle.
     """
     from pyspark.sql import Window
-    rows = train.select(key, *features)
-    pool_share = min(1.0, THINNING_FACTOR * n_trees * sample_size / max(n_rows, 1))
-    if pool_share < 1.0:
-        rows = rows.filter(_unit(F.xxhash64(F.lit(seed), F.lit("pool"), F.col(key))) < pool_share)
-    pool_rows = n_rows * pool_share
-    keep_share = min(1.0, THINNING_FACTOR * sample_size / max(pool_rows, 1.0))
     trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id")
-    h = F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key))
-    expanded = rows.select("*", trees).withColumn("_rank", h)
-    if keep_share < 1.0:
-        expanded = expanded.filter(_unit(F.col("_rank")) < keep_share)
+    expanded = train.select(key, *features, trees).withColumn(
+        "_rank", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key)))
     w = Window.partitionBy("tree_id").orderBy("_rank", key)
     return expanded.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= sample_size).drop("_pos")
 
@@ -153,12 +134,12 @@ def fit_forest(train: DataFrame, features, key: str = "hour_start", n_trees: int
         raise ValueError(f"the anomaly detector needs at least two training rows, got {n}")
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(psi)))
-    samples = tree_samples(train, features, key, n_trees, psi, n, seed)
+    samples = tree_samples(train, features, key, n_trees, psi, seed)
     nodes = (samples.groupBy("tree_id")
              .applyInPandas(_tree_builder(features, seed, max_depth), NODE_SCHEMA)
              .toPandas())
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-    return Forest(nodes=nodes, features=features, sample_size=psi, n_rows=n)
+    return Forest(nodes=nodes, features=features, sample_size=psi)
 
 
 def _forest_payload(forest: Forest) -> dict:
@@ -223,28 +204,15 @@ def score_forest(forest: Forest, df: DataFrame, out: str = "anomaly_score") -> D
     return scored
 
 
-# Above this many training rows the threshold comes from a quantile sketch.
-EXACT_THRESHOLD_ROWS = 1_000_000
-SKETCH_ACCURACY = 100_000
-
-
 def training_threshold(scored_train: DataFrame, contamination: float = CONTAMINATION,
-                       score: str = "anomaly_score", n_rows: int | None = None) -> float:
+                       score: str = "anomaly_score") -> float:
     """The ``contamination`` percentile of the training scores, taken as an observed score.
 
     The discrete percentile is the smallest score with at least that share of
     scores at or below it, so strictly fewer than that share lie below it:
-    at most ``contamination`` of the training rows are flagged.  Exact
-    percentiles gather value counts in one task, so beyond
-    ``EXACT_THRESHOLD_ROWS`` rows a mergeable sketch is asked for the
-    percentile lowered by its rank error, which keeps the same guarantee.
+    at most ``contamination`` of the training rows are flagged.
     """
-    n = scored_train.count() if n_rows is None else n_rows
-    if n <= EXACT_THRESHOLD_ROWS:
-        q = F.expr(f"percentile_disc({float(contamination)}) WITHIN GROUP (ORDER BY `{score}`)")
-    else:
-        target = max(0.0, contamination - 1.0 / SKETCH_ACCURACY)
-        q = F.percentile_approx(score, target, SKETCH_ACCURACY)
+    q = F.expr(f"percentile_disc({float(contamination)}) WITHIN GROUP (ORDER BY `{score}`)")
     return float(scored_train.agg(q).first()[0])
 
 
@@ -252,6 +220,5 @@ def fit_detector(train: DataFrame, features, key: str = "hour_start", contaminat
                  seed: int = SEED, n_trees: int = N_TREES) -> Forest:
     """Fit the forest and set its threshold from the training scores."""
     forest = fit_forest(train, features, key=key, n_trees=n_trees, seed=seed)
-    forest.threshold = training_threshold(score_forest(forest, train.select(key, *features)), contamination,
-                                          n_rows=forest.n_rows)
+    forest.threshold = training_threshold(score_forest(forest, train.select(key, *features)), contamination)
     return forest

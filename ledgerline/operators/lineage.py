@@ -39,7 +39,7 @@ def table_lineage(table_edges: DataFrame, table: str) -> DataFrame:
             .select(F.lit(t).alias("table"), "direction", "related_table"))
 
 
-def reachable(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Shortest hop count from each seed key to every node it reaches.
 
     ``seeds`` has columns ``key, node, hops``; ``edges`` has ``src, dst``.
@@ -50,16 +50,14 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = None)
     checkpoint_root(spark)
     frontier = seeds.groupBy("key", "node").agg(F.min("hops").alias("hops")).checkpoint()
     known = frontier
-    rounds = 0
     while True:
-        rounds += 1
         step = (frontier.join(edges, frontier["node"] == edges["src"])
                 .select("key", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"))
                 .groupBy("key", "node").agg(F.min("hops").alias("hops")))
         new = step.join(known, ["key", "node"], "left_anti").checkpoint()
-        if new.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if new.isEmpty():
             break
-        known = known.unionByName(new).checkpoint()
+        known = known.unionByName(new)
         frontier = new
     return known
 

@@ -18,7 +18,7 @@ from ledgerline.models.isolation_forest import fit_detector, score_forest
 from ledgerline.operators import features as feat
 from ledgerline.operators import gold, silver
 from ledgerline.plans.orders import gold_hourly, silver_orders
-from ledgerline.session import checkpoint_root, ensure_utc, scratch_path
+from ledgerline.session import checkpoint_root, ensure_utc, path_exists, scratch_path
 from ledgerline.sources.tables import read_table, table_path
 
 FEATURES = feat.FEATURE_COLUMNS
@@ -88,10 +88,7 @@ def _model_key(spark: SparkSession, root: str) -> str:
 
 def _saved(spark: SparkSession, location: str) -> bool:
     """Whether a complete model unit is stored at ``location`` (its metadata is written last)."""
-    try:
-        return spark.read.text(f"{location}/meta").limit(1).count() == 1
-    except Exception:
-        return False
+    return path_exists(spark, f"{location}/meta/_SUCCESS")
 
 
 def model_location(spark: SparkSession, root: str) -> str:
@@ -111,20 +108,17 @@ def trained_models(spark: SparkSession, root: str, location: str | None = None)
 
 
 def run_train_volume_forecaster(spark, root):
-    """Test-hour forecasts of the regressor fitted on the training hours.
-
-    The fit is deterministic in its rows and seed, so the unit the training
-    job saved for these bronze files is used when present, else fitted now.
-    """
-    model = trained_models(spark, root).forecaster
-    return forecaster.predict_volume(model, _test(split_rows(spark, root))).select(
+    """Test-hour forecasts of the regressor, fitted now on the training hours."""
+    split = split_rows(spark, root).cache()
+    model = forecaster.fit_forecaster(_train(split), FEATURES)
+    return forecaster.predict_volume(model, _test(split)).select(
         "hour_start", "total_orders", "expected_volume")
 
 
 def run_train_anomaly_detector(spark, root):
-    """Scores, threshold and flags of the training hours under the fitted forest."""
-    detector = trained_models(spark, root).detector
-    train = _train(split_rows(spark, root))
+    """Scores, threshold and flags of the training hours under a forest fitted on them now."""
+    train = _train(split_rows(spark, root)).cache()
+    detector = fit_detector(train, FEATURES, key="hour_start")
     return (score_forest(detector, train.select("hour_start", *FEATURES))
             .select("hour_start", "anomaly_score", F.lit(detector.threshold).alias("threshold"), "is_anomaly"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import gold, silver
-from ledgerline.session import ensure_utc
+from ledgerline.session import ensure_utc, path_exists
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import read_table
 from ledgerline.plans.refresh import LAYER_TABLES
@@ -92,13 +92,6 @@ def run_validate_order_ids(spark, root, location: str | None = None, database: s
     routed.write.mode("overwrite").partitionBy("route").parquet(path)
     db = catalog.scratch_database(spark, database)
     record_expectations(spark, db, "clean_orders", silver.observed_counts(obs, rules))
-    quarantine = spark.read.parquet(f"{path}/route=quarantine") if _has_rows(spark, path, "quarantine") \
+    quarantine = spark.read.parquet(f"{path}/route=quarantine") if path_exists(spark, f"{path}/route=quarantine") \
         else routed.limit(0).drop("route")
     return quarantine.select(*bronze.columns, F.explode("_failed").alias("rule"))
-
-
-def _has_rows(spark, path: str, route: str) -> bool:
-    try:
-        return spark.read.parquet(f"{path}/route={route}").limit(1).count() > 0
-    except Exception:
-        return False

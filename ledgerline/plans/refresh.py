@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.sql import CLEANSE_BRONZE_SQL, register_sql_functions
 from ledgerline.operators import gold, silver
 from ledgerline.sources.landing import ingest_landed_lines
-from ledgerline.session import ensure_utc, scratch_path
+from ledgerline.session import ensure_utc, path_exists, scratch_path
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import ORDER_FIELDS, read_table
 
@@ -107,49 +107,72 @@ def _details(status: str, output_rows: int, counts, dataset: str) -> str:
             {"name": n, "dataset": dataset, "passed_records": p, "failed_records": f} for n, p, f in counts]}}})
 
 
-def new_landing_lines(spark: SparkSession, lines: DataFrame, ledger: str) -> DataFrame:
-    """Landed lines of files the ledger at ``ledger`` has not recorded yet."""
-    try:
-        seen = spark.read.parquet(ledger).select("file_path")
-    except Exception:
-        return lines
-    return lines.join(seen, "file_path", "left_anti")
+LEDGER = "file_path string, update_id string, bronze string, taken_at timestamp"
+
+
+def _ledger(spark: SparkSession, work: str) -> DataFrame:
+    """Files taken into the current bronze, that of the latest full refresh or the first run."""
+    path = f"{work}/ingested_files"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LEDGER)
+    taken = spark.read.schema(LEDGER).parquet(path)
+    current = taken.agg(F.max_by("bronze", "taken_at")).first()[0]
+    return taken.filter(F.col("bronze") == current)
+
+
+def _appended(spark: SparkSession, work: str, ledger: DataFrame) -> DataFrame | None:
+    """Rows that the ledger's runs appended, with every column any of them added."""
+    runs = [r[0] for r in ledger.select("update_id").distinct().collect()]
+    paths = [f"{work}/bronze_appended/{run}" for run in sorted(runs)]
+    return spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
+
+
+def _next_id(spark: SparkSession, root: str, work: str, table: str, column: str) -> int:
+    """An id above those of the input table and of all earlier runs."""
+    ids = read_table(spark, root, table).select(column)
+    if path_exists(spark, f"{work}/{table}"):
+        ids = ids.union(spark.read.parquet(f"{work}/{table}").select(column))
+    return (ids.agg(F.max(column)).first()[0] or 0) + 1
 
 
 def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh: bool = False,
-                         catalog_name: str = MAIN_CATALOG, landing_lines: DataFrame | None = None) -> str:
+                         catalog_name: str = MAIN_CATALOG, landing_lines: DataFrame | None = None,
+                         pipeline_id: str | None = None) -> str:
     """One refresh run; returns its update_id.
 
-    Bronze appends live in ``work/bronze_appended`` with a ledger of the
-    files taken, so an incremental run ingests only files not seen before; a
-    full refresh starts a new bronze folder and ledger and re-reads every
-    file.  Silver and gold are overwritten in ``work``; the run, its
-    expectation counts and lineage are appended to ``work/flow_runs``,
+    Each run appends bronze rows in a folder of its own under
+    ``work/bronze_appended`` and then enters its files in the ledger
+    ``work/ingested_files``.  Only runs in the ledger count, so a run stopped in
+    between leaves nothing behind and its files are taken again.  A full refresh
+    re-reads every file into a new bronze, on which later runs build.  Fields
+    that landing files add stay columns of bronze and silver.  Silver and gold
+    are overwritten in ``work``; the run, its expectation counts and lineage are
+    appended to ``work/flow_runs``,
     ``work/run_events`` and ``work/table_edges``.  ``landing_lines`` defaults
-    to the ``order_drops`` table.
+    to the ``order_drops`` table, ``pipeline_id`` to the catalog's first pipeline.
     """
     ensure_utc(spark)
     update_id = str(uuid.uuid4())
     flows = read_table(spark, root, "flows")
-    main = flows.filter(F.col("catalog") == catalog_name).select("pipeline_id").limit(1).collect()
-    pipeline_id = main[0][0] if main else None
+    if pipeline_id is None:
+        pipeline_id = flows.filter(F.col("catalog") == catalog_name).agg(F.min("pipeline_id")).first()[0]
     started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     state = "FAILED"
     try:
-        suffix = f"_{update_id[:8]}" if full_refresh else ""
-        appended, ledger = f"{work}/bronze_appended{suffix}", f"{work}/ingested_files{suffix}"
+        table = read_table(spark, root, "order_events")
+        ledger = _ledger(spark, work)
+        earlier = None if full_refresh else _appended(spark, work, ledger)
         lines = landing_lines if landing_lines is not None else read_table(spark, root, "order_drops")
-        fresh = new_landing_lines(spark, lines, ledger).cache()
-        base_schema = read_table(spark, root, "order_events").schema
-        ingest_landed_lines(fresh, base_schema).write.mode("append").parquet(appended)
-        fresh.select("file_path").distinct().withColumn("update_id", F.lit(update_id)) \
-            .write.mode("append").parquet(ledger)
-        fresh.unpersist()
-        bronze = read_table(spark, root, "order_events")
-        try:
-            bronze = bronze.unionByName(spark.read.parquet(appended), allowMissingColumns=True)
-        except Exception:
-            pass
+        fresh = lines if full_refresh else lines.join(ledger, "file_path", "left_anti")
+        known = table if earlier is None else table.unionByName(earlier, allowMissingColumns=True)
+        ingest_landed_lines(fresh, known.schema).write.parquet(f"{work}/bronze_appended/{update_id}")
+        first = ledger.select("bronze").first()
+        current = update_id if full_refresh or first is None else first[0]
+        # A run without new files is entered too, with a null path.
+        files = fresh.select("file_path").distinct().union(spark.createDataFrame([(None,)], "file_path string"))
+        files.select("file_path", F.lit(update_id).alias("update_id"), F.lit(current).alias("bronze"),
+                     F.current_timestamp().alias("taken_at")).write.mode("append").parquet(f"{work}/ingested_files")
+        bronze = table.unionByName(_appended(spark, work, _ledger(spark, work)), allowMissingColumns=True)
         clean, obs = silver.clean_orders_observed(bronze, silver.SILVER_RULES)
         clean.write.mode("overwrite").parquet(f"{work}/clean_orders")
         counts = silver.observed_counts(obs, silver.SILVER_RULES)
@@ -158,8 +181,7 @@ def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh
         gold.category_summary(written).write.mode("overwrite").parquet(f"{work}/category_summary")
         n_silver = sum(p for _, p, _ in counts)
         silver_table = f"{catalog_name}.silver.clean_orders"
-        events = read_table(spark, root, "run_events")
-        next_event = (events.agg(F.max("event_id")).first()[0] or 0) + 1
+        next_event = _next_id(spark, root, work, "run_events", "event_id")
         spark.createDataFrame(
             [(next_event, update_id, silver_table, "flow_progress", dt.datetime.now(dt.timezone.utc),
               _details("COMPLETED", n_silver, counts, "clean_orders"))],
@@ -169,7 +191,7 @@ def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh
                  (f"{catalog_name}.bronze.raw_orders", silver_table),
                  (silver_table, f"{catalog_name}.gold.hourly_order_metrics"),
                  (silver_table, f"{catalog_name}.gold.category_summary")]
-        next_edge = (read_table(spark, root, "table_edges").agg(F.max("edge_id")).first()[0] or 0) + 1
+        next_edge = _next_id(spark, root, work, "table_edges", "edge_id")
         now = dt.datetime.now(dt.timezone.utc)
         spark.createDataFrame([(next_edge + i, s, t, pipeline_id, now) for i, (s, t) in enumerate(edges)],
                               "edge_id bigint, source_table string, target_table string, "

@@ -50,23 +50,15 @@ def non_blank(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.filter(strip_unicode_space(F.col(line_col)) != F.lit(""))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a batch of lines over the cluster before per-line parsing.
+def _fields(line_col: str) -> Column:
+    """Top-level fields of a line that is one JSON object, as map<string, variant>; null otherwise.
 
-    Parsing costs far more than moving a line, so an input read as fewer
-    splits than the cluster's default parallelism is redistributed
-    round-robin.  Large inputs already arrive in many splits and are left
-    as they are.  Streaming inputs are never touched.
+    The line is read as the only element of an array, because a bare object
+    would be accepted with any text after it.
     """
-    if lines.isStreaming:
-        return lines
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
-
-
-def _fields(line_col: str) -> Column:
-    """Top-level fields of a JSON object line as map<string, variant>; null otherwise."""
-    return F.expr(f"try_variant_get(try_parse_json(`{line_col}`), '$', 'map<string,variant>')")
+    return F.expr(f"""get(get(filter(array(try_variant_get(
+        try_parse_json(concat('[', `{line_col}`, ']')), '$', 'array<map<string,variant>>')),
+        elements -> size(elements) = 1), 0), 0)""")
 
 
 def _kind(v: Column) -> Column:
@@ -94,7 +86,9 @@ def typed_value(v: Column, data_type: T.DataType, kind: Column | None = None) ->
     if isinstance(data_type, T.BooleanType):
         return F.when(kind == "BOOLEAN", _as(v, "boolean"))
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.when(kind == "STRING", _as(v, "string").try_cast(data_type))
+        # A time alone would be completed with today's date.
+        text = F.when(kind == "STRING", _as(v, "string"))
+        return F.when(text.rlike(r"^\s*\d{4,}-\d"), text.try_cast(data_type))
     if isinstance(data_type, T.StringType):
         return F.when(kind != "VOID", _as(v, "string"))
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit(data_type.simpleString()))
@@ -172,7 +166,7 @@ def _shape_counts() -> list[Column]:
 
 def infer_landing_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Per top-level field: inferred type, lines holding a non-null value, first such file."""
-    obs = field_observations(spread(non_blank(lines, line_col)), line_col)
+    obs = field_observations(non_blank(lines, line_col), line_col)
     return (obs.groupBy("field_name")
             .agg(*_shape_counts(),
                  F.count_if("present_non_null").alias("non_null_lines"),
@@ -185,7 +179,7 @@ def infer_landing_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def schema_drift(lines: DataFrame, known_columns, line_col: str = "line") -> DataFrame:
     """Fields of landed lines that bronze lacks, with first arrival, file and line count."""
     known = list(known_columns) + [CORRUPT_RECORD]
-    obs = (field_observations(spread(non_blank(lines, line_col)), line_col, keep=("file_path", "arrived_at"))
+    obs = (field_observations(non_blank(lines, line_col), line_col, keep=("file_path", "arrived_at"))
            .filter(~F.col("field_name").isin(known)))
     first = F.min(F.struct("arrived_at", "file_path"))
     return (obs.groupBy("field_name")
@@ -259,7 +253,7 @@ def ingest_landed_lines(lines: DataFrame, bronze_schema: T.StructType,
     skipped; fields absent from bronze become new columns of their inferred
     type, after the bronze columns.
     """
-    picked = spread(non_blank(first_uploads(lines)))
+    picked = non_blank(first_uploads(lines))
     added = added_fields(picked, order_fields_schema(bronze_schema))
     wide = widen_schema(order_fields_schema(bronze_schema), added)
     parsed = parse_order_lines(picked, wide, keep=keep)
@@ -270,7 +264,7 @@ def ingest_landed_lines(lines: DataFrame, bronze_schema: T.StructType,
 def rescued_lines(lines: DataFrame, bronze_schema: T.StructType) -> DataFrame:
     """Landed lines that are not JSON objects or hold a value that does not fit bronze."""
     keep = ("file_path", "line_no", "arrived_at")
-    parsed = parse_order_lines(spread(non_blank(lines)), order_fields_schema(bronze_schema), keep=keep,
+    parsed = parse_order_lines(non_blank(lines), order_fields_schema(bronze_schema), keep=keep,
                                flag_whole_line=True)
     # Selecting rows by exploding a one-element array (null when nothing was
     # rescued) keeps the optimiser from copying the whole rescue expression

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.session import path_exists
 from ledgerline.sources import landing
 
-# Files older than this relative to the newest file are forgotten by the file
-# source; a long horizon keeps re-uploads of old paths from being re-ingested.
-MAX_FILE_AGE = "3650d"
+# The file source ignores files older than this relative to the newest one.  The
+# horizon lies beyond any file time, so files dated 1970 are taken too.
+MAX_FILE_AGE = "365000d"
 
 
 def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,
@@ -48,10 +49,9 @@ def save_schema(spark: SparkSession, schema: T.StructType, location: str,
 
 
 def load_schema_state(spark: SparkSession, location: str) -> tuple[T.StructType | None, str | None]:
-    try:
-        row = spark.read.schema("schema string, inferred_through string").json(location).first()
-    except Exception:
+    if not path_exists(spark, location):
         return None, None
+    row = spark.read.schema("schema string, inferred_through string").json(location).first()
     if row is None or row["schema"] is None:
         return None, None
     return T.StructType.fromJson(json.loads(row["schema"])), row["inferred_through"]

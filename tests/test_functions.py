@@ -11,8 +11,8 @@ from ledgerline.functions import mask_customer_id, normalize_category, quality_s
 from ledgerline.functions.sql import register_sql_functions
 
 CATEGORY_CASES = [
-    ("ELECTRONICS", "ELECTRONICS"), ("electronics ", "ELECTRONICS"), ("Elect.", "ELECTRONICS"),
-    ("HOME ", "HOME"), ("TOYS", "TOYS"), ("FURNITURE", "OTHER"), (None, "UNKNOWN"), ("", "UNKNOWN"),
+    ("\tElect.", "ELECTRONICS"), ("eLECTRONICS", "ELECTRONICS"), ("home", "HOME"), (" Toys ", "TOYS"),
+    ("Kitchen > Pans", "OTHER"), ("", "UNKNOWN"), (None, "UNKNOWN"),
     ("Apparel", "APPAREL"), ("  ", "OTHER"), ("Elect", "OTHER"), ("unknown", "OTHER"),
     ("\ttoys\n", "TOYS"), ("HOME ", "HOME"), ("GARDEN", "OTHER"),
 ]
@@ -46,20 +46,20 @@ def test_normalize_category_matches_python_strip_upper(spark, parts):
 
 
 def test_mask_customer_id(spark):
-    df = spark.createDataFrame([("CUST_12345",), ("CUST_SAME",), ("CUST_SAME",), ("CUST_A",), ("CUST_B",),
+    df = spark.createDataFrame([("CUST_77",), ("CUST_8",), ("CUST_8",), ("CUST_8 ",), ("CUST_80",),
                                 (None,), ("",), (" CUST_5",), ("cust_5",)], "c string")
     got = [r[0] for r in df.select(mask_customer_id("c")).collect()]
-    assert got[0] == "0d859088c35b8b28b8ff6412974f1ee3587b8c01167fdc4eb8ee2ceadd8781e9"
+    assert got[0] == hashlib.sha256(b"CUST_77").hexdigest()
     assert got[1] == got[2] and got[3] != got[4]
     assert got[5] is None and got[6] is None
     assert got[7] == hashlib.sha256(b" CUST_5").hexdigest() != got[8]
 
 
 QUALITY_CASES = [
-    ("ORD-1", "CUST-1", 99.99, 2, 1.0), (None, "CUST-1", 99.99, 2, 0.6), ("ORD-1", None, 99.99, 2, 0.7),
-    ("ORD-1", "CUST-1", -5.0, 2, 0.8), ("ORD-1", "CUST-1", 10.0, 0, 0.9), (None, None, -1.0, 0, 0.0),
-    ("", "", 0.0, 1, 0.3), ("ORD-1", "CUST-1", None, None, 0.7), ("ORD-1", "CUST-1", float("nan"), 1, 1.0),
-    (" ", "CUST-1", 1.0, -1, 0.9),
+    ("a7", "CUST_3", 12.5, 1, 1.0), ("a7", "CUST_3", -0.01, 0, 0.7), ("a7", None, -3.0, 4, 0.5),
+    (None, "CUST_3", 0.0, 499, 0.6), (None, None, None, None, 0.0),
+    ("", "", 0.0, 1, 0.3), ("a7", "CUST_3", None, None, 0.7), ("a7", "CUST_3", float("nan"), 1, 1.0),
+    (" ", "CUST_3", 1.0, -1, 0.9),
 ]
 
 

@@ -63,3 +63,14 @@ def test_rescued_lines_and_inference(spark):
     assert inferred["order_id"].non_null_lines == 2 and inferred["id"].first_file == "f1"
     drift = landing.schema_drift(_lines(spark), BRONZE.fieldNames()).collect()
     assert [(r.field_name, r.lines, r.first_file) for r in drift] == [("gift_wrap", 3, "f1")]
+
+
+def test_text_after_an_object_and_times_without_a_date_are_rescued(spark):
+    # Made-up damaged lines.
+    lines = spark.createDataFrame([(x,) for x in (
+        '{"id": 1} trailing', '{"id": 1},{"id": 2}', '{"id": 1, "event_timestamp": "12:30"}', '{"id": 1}')], "line string")
+    rows = landing.parse_order_lines(lines, T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("event_timestamp", T.TimestampType())])).collect()
+    assert [r.id for r in rows] == [None, None, 1, 1]
+    assert "trailing" in rows[0]._rescue_data and "12:30" in rows[2]._rescue_data
+    assert rows[2].event_timestamp is None and rows[3]._rescue_data is None

@@ -83,20 +83,19 @@ def test_forecaster_beats_mean_and_reloads(spark, tmp_path):
         forecaster.fit_forecaster(train.limit(0), FEATURES)
 
 
-def test_thinned_samples_are_full_and_repeatable(spark):
+def test_tree_samples_are_full_and_repeatable(spark):
     from ledgerline.models.isolation_forest import tree_samples
     rows = spark.range(5000).select(F.col("id").alias("k"), (F.col("id") % 97).cast("double").alias("x"))
-    a = tree_samples(rows, ["x"], "k", n_trees=10, sample_size=16, n_rows=5000, seed=3)
+    a = tree_samples(rows, ["x"], "k", n_trees=10, sample_size=16, seed=3)
     sizes = {r[0]: r[1] for r in a.groupBy("tree_id").count().collect()}
-    assert sizes == {t: 16 for t in range(10)}  # thinning never starves a tree
-    b = tree_samples(rows.repartition(7), ["x"], "k", n_trees=10, sample_size=16, n_rows=5000, seed=3)
+    assert sizes == {t: 16 for t in range(10)}
+    b = tree_samples(rows.repartition(7), ["x"], "k", n_trees=10, sample_size=16, seed=3)
     assert a.select("tree_id", "k").exceptAll(b.select("tree_id", "k")).count() == 0
 
 
-def test_sketched_threshold_flags_at_most_the_share(spark):
+def test_threshold_flags_at_most_the_share(spark):
     from ledgerline.models.isolation_forest import training_threshold
     scores = spark.range(20000).select((-F.rand(5)).alias("anomaly_score"))
-    for n_rows in (None, 10 ** 7):  # exact below the size limit, sketch above it
-        thr = training_threshold(scores, 0.05, n_rows=n_rows)
-        share = scores.agg(F.avg((F.col("anomaly_score") < thr).cast("double"))).first()[0]
-        assert share <= 0.05
+    thr = training_threshold(scores, 0.05)
+    share = scores.agg(F.avg((F.col("anomaly_score") < thr).cast("double"))).first()[0]
+    assert share <= 0.05

@@ -15,12 +15,12 @@ FLOWS = "pipeline_id string, pipeline_name string, state string"
 
 
 def test_flow_health(spark):
-    flows = spark.createDataFrame([("test-id", "test_pipeline", "RUNNING"), ("p2", "idle", None),
+    flows = spark.createDataFrame([("p1", "nightly", "RUNNING"), ("p2", "idle", None),
                                    ("p3", "never", "IDLE")], FLOWS)
-    rs = spark.createDataFrame([("u1", "test-id", "FAILED", D), ("u2", "test-id", "COMPLETED", D + dt.timedelta(1)),
+    rs = spark.createDataFrame([("u1", "p1", "FAILED", D), ("u2", "p1", "COMPLETED", D + dt.timedelta(1)),
                                 ("a", "p2", "FAILED", D), ("b", "p2", None, D), ("x", "ghost", "FAILED", D)], RUNS)
     got = {r.pipeline_id: r for r in runs.flow_health(flows, rs).collect()}
-    assert (got["test-id"].state, got["test-id"].last_update_state) == ("RUNNING", "COMPLETED")
+    assert (got["p1"].state, got["p1"].last_update_state) == ("RUNNING", "COMPLETED")
     assert (got["p2"].state, got["p2"].last_update_state) == ("UNKNOWN", "UNKNOWN")  # tie: greatest update_id
     assert (got["p3"].last_update_state, got["p3"].last_update_time) == ("NO_RUNS", None)
     assert "ghost" not in got
@@ -101,3 +101,12 @@ def test_streaks_cross_day_boundaries(spark):
                                 for i, (s, h) in enumerate(zip(states, gaps))], RUNS)
     s = runs.failed_run_streaks(rs).first()
     assert (s.current_streak, s.longest_streak, s.longest_streak_start) == (2, 4, t0 + dt.timedelta(hours=2))
+
+
+def test_only_an_array_of_expectations_counts(spark):
+    one = '{"name": "a", "passed_records": 1, "failed_records": 2}'
+    wrap = '{"flow_progress": {"data_quality": {"dropped_records": %s}}}'
+    events = spark.createDataFrame([(i, "u", "t", "flow_progress", D, wrap % x) for i, x in enumerate(
+        [one, f"[{one}]", "[]", "3", '"x"'])], "event_id long, update_id string, table_name string, "
+        "event_type string, event_time timestamp, details string")
+    assert [r.event_id for r in quality.expectation_events(events).collect()] == [1]

@@ -10,24 +10,24 @@ from ledgerline.operators.reference_sql import REFERENCE_SQL
 from ledgerline.plans import orders
 from tests.oracle import assert_same_rows
 
-T = dt.datetime(2025, 1, 1, 12, 0, 0)
+T = dt.datetime(2024, 11, 5, 9, 30)
 SCHEMA = ("id bigint, order_id string, customer_id string, unit_price double, discount double, "
           "event_timestamp timestamp, ingestion_timestamp timestamp, data string")
 
 
 def test_dedup_keeps_earliest_ingested(spark):
     rows = [
-        (2, "ORD1", "C", 1.0, 0.1, T, T + dt.timedelta(seconds=5), "later"),
-        (1, "ORD1", "C", 1.0, 0.1, T, T, "first"),
-        (3, "ORD2", "C", 1.0, 0.1, T, T, "unique"),
-        (4, "ORD1", "C", 1.0, 0.1, T + dt.timedelta(hours=1), T, "other time"),
+        (2, "A-17", "C", 1.0, 0.1, T, T + dt.timedelta(seconds=5), "later"),
+        (1, "A-17", "C", 1.0, 0.1, T, T, "kept"),
+        (3, "B-40", "C", 1.0, 0.1, T, T, "single"),
+        (4, "A-17", "C", 1.0, 0.1, T + dt.timedelta(hours=1), T, "other time"),
         (None, None, None, 1.0, 0.1, T, T, "null a"),
         (5, None, None, 1.0, 0.1, T, T, "null b"),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     out = {(r.order_id, r.event_timestamp): r.data for r in silver.deduplicate_orders(df).collect()}
     assert len(out) == 4
-    assert out[("ORD1", T)] == "first"
+    assert out[("A-17", T)] == "kept"
     assert out[(None, T)] == "null b"  # equal ingestion time: smallest id, nulls last
     counts = {r.expectation: (r.passed, r.failed)
               for r in silver.expectation_counts(silver.deduplicate_orders(df), silver.SILVER_RULES).collect()}
