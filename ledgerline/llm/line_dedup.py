@@ -12,7 +12,7 @@ SHINGLE = r"(?=(\S.{0,7}))(?:\p{Lo}|[^\s\p{Lo}]+)"
 MIN_CHARS = 25
 BANDS = 7
 ROWS = 4
-# Lines of one bucket that each line is verified against, besides the bucket's first.
+# Lines of one bucket that each line is verified against at first, besides the bucket's first.
 NEIGHBOURS = 8
 
 
@@ -58,14 +58,44 @@ def _signatures(documents: DataFrame) -> DataFrame:
         for band in range(BANDS)]).alias("buckets"))
 
 
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """Pairs ``line``-``other`` of different lines that share a bucket and stand near each other in it."""
+def _neighbours(signatures: DataFrame) -> DataFrame:
+    """``bucket``, ``line`` and ``partners``: the bucket's first line and those just before it, by order of the hashes.
+
+    A line without another before it has no row.
+    """
     members = signatures.select("line", F.explode("buckets").alias("bucket"))
     order = Window.partitionBy("bucket").orderBy("line")
     partners = F.array(F.first("line").over(order), *[F.lag("line", i).over(order) for i in range(1, NEIGHBOURS + 1)])
     # Most lines are alone in their buckets and have no line before them.
-    return (members.select("line", partners.alias("partners")).where("partners[1] is not null")
-            .select("line", F.explode("partners").alias("other")).where("other <> line").distinct())
+    return members.select("bucket", "line", partners.alias("partners")).where("partners[1] is not null")
+
+
+def _open_pairs(neighbours: DataFrame, components: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``line``-``other`` of crowded buckets that are not compared yet and could join two components.
+
+    Similar lines share one of their rarest shingles: of n, those up to number
+    n - ceil(similarity x n) + 1. Only lines that do, that are close enough in size and
+    lie in different components are paired, so no similar pair is missed.
+    """
+    crowded = neighbours.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.col("partners")[0]).alias("first")).where(
+        F.col("n") > NEIGHBOURS + 1)
+    members = (neighbours.select("bucket", "line").join(crowded.select("bucket"), "bucket")
+               .union(crowded.select("bucket", "first")).join(components, "line", "left")
+               .withColumn("component", F.coalesce("component", "line")))
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    lines = members.join(mixed, "bucket", "left_semi").select("line", "component").distinct()
+    shingles = stored(lines.join(sets, "line").select(
+        "line", "component", F.size("own").alias("size"), F.explode("own").alias("shingle")), "open-shingles")
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
+    rarest = Window.partitionBy("line").orderBy("uses", "shingle")
+    rare = (shingles.join(uses, "shingle").withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1)
+            .where("uses > 1").select("shingle", "line", "component", "size"))
+    rare = stored(rare, "rare-shingles")
+    others = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("line", "component", "size")])
+    near = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 1e-9
+    return (rare.join(others, "shingle").where("line < other_line and component <> other_component").where(near)
+            .select("line", F.col("other_line").alias("other")).distinct())
 
 
 def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -80,14 +110,18 @@ def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
 
 
-def _verified(pairs: DataFrame, signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose shingle sets have this Jaccard similarity, as links ``a``-``b``."""
+def _shingle_sets(pairs: DataFrame, signatures: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line`` and ``own``, its set of hashed shingles, for every line of the ``pairs``."""
     paired = pairs.select("line").union(pairs.select("other")).distinct()
     hashes = F.array_distinct(F.transform(_shingles(), lambda s: F.hash(s)))
     # A line is read at one of its places, however often it is repeated.
     read_at = signatures.select("line", "first").join(paired, "line", "left_semi")
-    sets = stored(lines.withColumn("first", F.xxhash64("doc_id", "place")).join(read_at, ["line", "first"])
-                  .select("line", hashes.alias("own")), "line-shingles")
+    return (lines.withColumn("first", F.xxhash64("doc_id", "place")).join(read_at, ["line", "first"])
+            .select("line", hashes.alias("own")))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose shingle sets have this Jaccard similarity, as links ``a``-``b``."""
     common = F.size(F.array_intersect("own", "theirs"))
     return (pairs.join(sets, "line")
             .join(sets.select(F.col("line").alias("other"), F.col("own").alias("theirs")), "other")
@@ -95,6 +129,23 @@ def _verified(pairs: DataFrame, signatures: DataFrame, lines: DataFrame, similar
             .select(F.col("line").alias("a"), F.col("other").alias("b")))
 
 
+def _components(neighbours: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``line`` and ``component`` of every line similar to another, but for the component's own smallest line.
+
+    The ``pairs`` of neighbours join most lines. What crowded buckets leave open is
+    compared between the components that this gives.
+    """
+    found = stored(component_ids(_verified(pairs, sets, similarity)).withColumnRenamed("node", "line"), "line-components")
+    links = _verified(_open_pairs(neighbours, found, sets, similarity), sets, similarity)
+    for end in ("a", "b"):
+        names = found.select(F.col("line").alias(end), F.col("component").alias("name"))
+        links = links.join(names, end, "left").withColumn(end, F.coalesce("name", end)).drop("name")
+    joined = component_ids(links.select("a", "b"))
+    renamed = joined.select(F.col("node").alias("component"), F.col("component").alias("name"))
+    renamed = found.join(renamed, "component", "left").select("line", F.coalesce("name", "component").alias("component"))
+    return stored(renamed.union(joined), "line-components")
+
+
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``dropped``, the sorted positions (from 0) of its lines that repeat an earlier line.
 
@@ -105,18 +156,22 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     Lines that share the four minima of one of seven bands are candidates; at a
     similarity of 0.8 a pair shares a bucket with probability 0.975, at 0.9 with
     0.999. In its bucket, in order of the hashes, a line is verified against the
-    first and the eight before it. Small buckets are thus checked pair by pair, and
-    a large family of copies is joined by a chain of links in each of its buckets,
-    so work grows with the lines and not with their pairs.
+    first and the eight before it. Small buckets are thus checked pair by pair, and a
+    large family of copies is joined by a chain of links. In larger buckets, lines of
+    different components that share a rare shingle are verified too, so every
+    similar pair of a bucket ends in one component.
     """
     signatures = stored(_signatures(documents), "line-signatures")
-    pairs = stored(_candidates(signatures), "line-pairs")
+    neighbours = stored(_neighbours(signatures), "line-neighbours")
+    pairs = stored(neighbours.select("line", F.explode("partners").alias("other")).where("other <> line").distinct(),
+                   "line-pairs")
     wanted = signatures.where("repeated").select("line").union(pairs.select("line")).union(pairs.select("other"))
     places = stored(_marked(_lines(documents), wanted), "line-places")
-    components = component_ids(_verified(pairs, signatures, places, similarity))
+    sets = stored(_shingle_sets(pairs, signatures, places), "line-shingles")
+    components = _components(neighbours, pairs, sets, similarity)
     places = places.drop("content")
     counts = places.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
-    groups = (counts.join(components.withColumnRenamed("node", "line"), "line", "left")
+    groups = (counts.join(components, "line", "left")
               .withColumn("component", F.coalesce("component", "line")))
     keepers = groups.groupBy("component").agg(F.min("doc").alias("keeper"), F.sum("n").alias("n")).where("n > 1")
     marked = groups.join(keepers.drop("n"), "component").select("line", "component", "keeper")

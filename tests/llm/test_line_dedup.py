@@ -48,6 +48,25 @@ def test_found_pairs_against_brute_force(documents_of):
     assert emptied <= similar and len(emptied) >= 0.9 * len(similar)
 
 
+def test_crowded_buckets_against_all_pairs(documents_of):
+    """Most pairs of this family are a little less than similar, so few lines link to their neighbours."""
+    base, lines = sentence(80).split(), []
+    for _ in range(250):
+        edited = list(base)
+        for place in random.sample(range(80), random.randint(3, 8)):
+            edited[place] = random.choice(WORDS)
+        lines.append(" ".join(edited))
+    shingles = [{" ".join(line.split()[i:])[:8] for i in range(80)} for line in lines]
+    root = list(range(250))
+    for j in range(250):
+        for i in range(j):
+            if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    kept = {i for i, text in texts(documents_of([(i, line, "a") for i, line in enumerate(lines)])).items() if text}
+    assert set(root) <= kept and len(kept) <= len(set(root)) + 5
+
+
 def test_odd_rows_and_empty_table(odd_documents):
     result = line_dedup.dedup_lines(odd_documents)
     assert result.columns == odd_documents.columns + ["n_dropped"]
