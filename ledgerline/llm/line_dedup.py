@@ -74,8 +74,8 @@ def _open_pairs(neighbours: DataFrame, components: DataFrame, sets: DataFrame, s
     """Pairs ``line``-``other`` of crowded buckets that are not compared yet and could join two components.
 
     Similar lines share one of their rarest shingles: of n, those up to number
-    n - ceil(similarity x n) + 1. Only lines that do, that are close enough in size and
-    lie in different components are paired, so no similar pair is missed.
+    n - ceil(similarity x n) + 1. Only lines that do, that lie in different components
+    and have enough shingles left from there on are paired, so no similar pair is missed.
     """
     crowded = neighbours.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.col("partners")[0]).alias("first")).where(
         F.col("n") > NEIGHBOURS + 1)
@@ -90,10 +90,12 @@ def _open_pairs(neighbours: DataFrame, components: DataFrame, sets: DataFrame, s
     rarest = Window.partitionBy("line").orderBy("uses", "shingle")
     rare = (shingles.join(uses, "shingle").withColumn("place", F.row_number().over(rarest))
             .where(F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1)
-            .where("uses > 1").select("shingle", "line", "component", "size"))
+            .where("uses > 1").select("shingle", "line", "component", "size", "place"))
     rare = stored(rare, "rare-shingles")
-    others = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("line", "component", "size")])
-    near = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 1e-9
+    others = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("line", "component", "size", "place")])
+    # All that the two can share if this is their first common shingle, against what similar sets share.
+    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) + 1
+    near = most >= similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-9
     return (rare.join(others, "shingle").where("line < other_line and component <> other_component").where(near)
             .select("line", F.col("other_line").alias("other")).distinct())
 
