@@ -39,12 +39,13 @@ def survivor_order() -> list[Column]:
     return [F.col("ingestion_timestamp").asc(), F.col("id").asc_nulls_last()]
 
 
-def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
+def deduplicate_orders(bronze: DataFrame, keys=DEDUP_KEYS, ties=()) -> DataFrame:
     """One row per key pair (nulls match nulls), the earliest ingested surviving.
 
     All bronze columns, new ones included, are taken from the survivor.
+    ``ties`` orders copies that are equal in ingestion time and id.
     """
-    w = Window.partitionBy(*keys).orderBy(*survivor_order())
+    w = Window.partitionBy(*keys).orderBy(*survivor_order(), *ties)
     return (bronze.withColumn("_survivor_rank", F.row_number().over(w))
             .filter(F.col("_survivor_rank") == 1)
             .drop("_survivor_rank"))

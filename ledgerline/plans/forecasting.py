@@ -312,27 +312,44 @@ def run_category_volume_forecasts(spark, root):
     return out
 
 
+def backtest_forecasts(rows: DataFrame, days: int = 7) -> DataFrame:
+    """Forecasts of the latest ``days`` UTC days holding feature rows, each by a model fitted on all earlier days.
+
+    Adds ``day`` and ``expected_volume``.  A day without earlier rows gives none.
+    """
+    rows = rows.withColumn("day", utc_day("hour_start")).cache()
+    latest = [r[0] for r in rows.select("day").distinct().orderBy(F.col("day").desc()).limit(days + 1).collect()]
+    # The earliest day of all has nothing to learn from.
+    tested = sorted(latest[:days] if len(latest) > days else latest[:-1])
+
+    def forecast(day):
+        model = forecaster.fit_forecaster(rows.filter(F.col("day") < F.lit(day)), FEATURES)
+        return forecaster.predict_volume(model, rows.filter(F.col("day") == F.lit(day)))
+
+    out = rows.limit(0).withColumn("expected_volume", F.lit(None).cast("double"))
+    for part in _fit_concurrently([lambda d=d: forecast(d) for d in tested]):
+        out = out.unionByName(part.select(out.columns))
+    return out
+
+
 def run_volume_backtest(spark, root, days: int = 7):
     """Rolling-origin backtest over the latest days holding feature rows."""
-    rows = feature_rows(spark, root).withColumn("day", utc_day("hour_start")).cache()
-    last_days = [r[0] for r in rows.select("day").distinct().orderBy(F.col("day").desc()).limit(days).collect()]
-
-    def evaluate(day):
-        train = rows.filter(F.col("day") < F.lit(day))
-        test = rows.filter(F.col("day") == F.lit(day))
-        model = forecaster.fit_forecaster(train, FEATURES)
-        err = F.col("expected_volume") - F.col("total_orders")
-        base = F.col("lag_1h") - F.col("total_orders")
-        return (forecaster.predict_volume(model, test)
-                .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"),
-                     F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
-                .select(F.lit(day).cast("date").alias("day"), "rows", "rmse", "mae", "baseline_rmse"))
-
-    parts = _fit_concurrently([lambda d=d: evaluate(d) for d in sorted(last_days)])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    err = F.col("expected_volume") - F.col("total_orders")
+    base = F.col("lag_1h") - F.col("total_orders")
+    return (backtest_forecasts(feature_rows(spark, root), days).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                 F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(base * base)).alias("baseline_rmse")))
+
+
+def run_forecast_residual_report(spark, root, days: int = 7):
+    """Every backtested hour with its forecast, actual orders and standardised residual."""
+    rows = backtest_forecasts(feature_rows(spark, root), days).withColumn(
+        "residual", F.col("total_orders") - F.col("expected_volume"))
+    spread = rows.agg(F.avg("residual").alias("mean"), F.stddev_samp("residual").alias("deviation"))
+    # One row of two numbers beside at most ``days`` x 24 hours.
+    return rows.join(F.broadcast(spread)).select(
+        "hour_start", "total_orders", "expected_volume", "residual",
+        F.when(F.col("deviation") > 0, (F.col("residual") - F.col("mean")) / F.col("deviation")).alias("residual_z"))
 
 
 def run_category_anomaly_scores(spark, root):

@@ -37,13 +37,17 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("line")))
 
 
+def first_upload_times(lines: DataFrame) -> DataFrame:
+    """Each file path with the time of its earliest upload."""
+    return lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+
+
 def first_uploads(lines: DataFrame) -> DataFrame:
     """Lines of each file path's earliest upload; later uploads of a path are ignored.
 
     One small aggregate per file, then a semi-join back on (path, arrival).
     """
-    first = lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
-    return lines.join(first, ["file_path", "arrived_at"], "left_semi")
+    return lines.join(first_upload_times(lines), ["file_path", "arrived_at"], "left_semi")
 
 
 def non_blank(lines: DataFrame, line_col: str = "line") -> DataFrame:
