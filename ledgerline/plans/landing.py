@@ -15,6 +15,7 @@ from ledgerline.operators import gold, merge, reports, silver
 from ledgerline.session import checkpoint_root, ensure_utc, scratch_path
 from ledgerline.sources import catalog, landing
 from ledgerline.sources.tables import read_table
+from ledgerline.streaming import ingest
 
 
 def _bronze(spark, root) -> DataFrame:
@@ -49,18 +50,14 @@ def run_infer_landing_schema(spark, root, schema_location: str | None = None):
     """Inferred types of the landed files' fields, saved beside the ingestion checkpoint."""
     inferred = landing.infer_landing_schema(_drops(spark, root))
     location = schema_location or scratch_path(spark, "landing-schema")
-    save_schema_table(inferred, f"{location}/inferred")
-    return inferred
+    path = save_schema_table(inferred, f"{location}/inferred")
+    return spark.read.schema(inferred.schema).json(path)
 
 
 def run_schema_drift_report(spark, root):
     return landing.schema_drift(_drops(spark, root), _bronze(spark, root).columns)
 
 
-def evolved_schema(bronze_schema: T.StructType, added: list[tuple[str, str]]) -> T.StructType:
-    return landing.widen_schema(bronze_schema, added)
-
-
 def schema_table(spark: SparkSession, schema: T.StructType, existing: int) -> DataFrame:
     """One row per column: ordinal, name, type, and whether it was added."""
     rows = [(i + 1, f.name, f.dataType.simpleString(), i >= existing) for i, f in enumerate(schema.fields)]
@@ -68,14 +65,15 @@ def schema_table(spark: SparkSession, schema: T.StructType, existing: int) -> Da
 
 
 def run_evolve_bronze_schema(spark, root, schema_location: str | None = None):
-    """Bronze schema widened by fields first seen in landed files; stored for the next run."""
+    """Bronze schema widened by fields first seen in landed files.
+
+    It is stored at ``schema_location`` as ingestion reads it, so the next
+    ingestion run with that location starts with the new columns.
+    """
     bronze_schema = _bronze(spark, root).schema
-    added = landing.added_fields(landing.non_blank(_drops(spark, root)), bronze_schema)
-    wide = evolved_schema(bronze_schema, added)
-    out = schema_table(spark, wide, len(bronze_schema.fields))
-    location = schema_location or scratch_path(spark, "bronze-schema")
-    save_schema_table(out, f"{location}/bronze")
-    return out
+    location = schema_location or f"{scratch_path(spark, 'bronze-schema')}/bronze"
+    wide = ingest.evolve_schema(spark, bronze_schema, _drops(spark, root), location)
+    return schema_table(spark, wide, len(bronze_schema.fields))
 
 
 def run_rescue_malformed_lines(spark, root):

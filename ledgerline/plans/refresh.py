@@ -30,18 +30,19 @@ LAYER_TABLES = {
 }
 
 
-def layer_frames(bronze: DataFrame) -> dict[str, DataFrame]:
-    clean = silver.clean_orders(bronze)
-    return {"raw_orders": bronze, "clean_orders": clean,
-            "hourly_order_metrics": gold.hourly_order_metrics(clean),
-            "category_summary": gold.category_summary(clean)}
-
-
 def publish_layers(spark: SparkSession, bronze: DataFrame, database: str) -> DataFrame:
-    """Save the four layer tables with comments and quality tags; report them as read back."""
-    for name, df in layer_frames(bronze).items():
+    """Save the four layer tables with comments and quality tags; report them as read back.
+
+    Gold is built from the silver table as written, so silver is computed once.
+    """
+    def publish(name: str, df: DataFrame) -> DataFrame:
         quality, comment = LAYER_TABLES[name]
-        catalog.publish(df, f"{database}.{name}", comment=comment, quality=quality)
+        return spark.table(catalog.publish(df, f"{database}.{name}", comment=comment, quality=quality))
+
+    publish("raw_orders", bronze)
+    clean = publish("clean_orders", silver.clean_orders(bronze))
+    publish("hourly_order_metrics", gold.hourly_order_metrics(clean))
+    publish("category_summary", gold.category_summary(clean))
     out = None
     for name in LAYER_TABLES:
         comment, quality = catalog.table_description(spark, f"{database}.{name}")

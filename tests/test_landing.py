@@ -9,7 +9,10 @@ import json
 
 from pyspark.sql import types as T
 
+from ledgerline.plans import landing as plans, orders, refresh
 from ledgerline.sources import landing
+from ledgerline.sources.tables import read_table
+from ledgerline.streaming import ingest
 
 BRONZE = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("order_id", T.StringType()),
@@ -74,3 +77,18 @@ def test_text_after_an_object_and_times_without_a_date_are_rescued(spark):
     assert [r.id for r in rows] == [None, None, 1, 1]
     assert "trailing" in rows[0]._rescue_data and "12:30" in rows[2]._rescue_data
     assert rows[2].event_timestamp is None and rows[3]._rescue_data is None
+
+
+def test_evolved_schema_is_stored_for_ingestion(spark, small, tmp_path):
+    rows = plans.run_evolve_bronze_schema(spark, small, f"{tmp_path}/schema").collect()
+    assert [r.column_name for r in rows if r.is_new] == ["gift_wrap"]
+    assert ingest.load_schema(spark, f"{tmp_path}/schema").names == [r.column_name for r in rows]
+
+
+def test_published_tables_have_the_counts_of_their_jobs(spark, small):
+    rows = {r.table_name: r for r in refresh.run_publish_layer_tables(spark, small).collect()}
+    assert [rows[t].quality for t in refresh.LAYER_TABLES] == ["bronze", "silver", "gold", "gold"]
+    assert all(r.comment for r in rows.values())
+    assert rows["raw_orders"].row_count == read_table(spark, small, "order_events").count()
+    assert rows["clean_orders"].row_count == orders.run_clean_orders(spark, small).count()
+    assert rows["hourly_order_metrics"].row_count == orders.run_hourly_order_metrics(spark, small).count()
