@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerline.llm.common import component_ids, stored
-
-# A shingle starts at each word start, and at every character of scripts written without spaces.
-SHINGLE = r"(?=(\S.{0,7}))(?:\p{Lo}|[^\s\p{Lo}]+)"
+from ledgerline.llm.common import component_ids, stored, stripped
+
+# Shingles are all runs of so many characters in a line; a shorter line is one shingle.
+SHINGLE_CHARS = 8
+# Lines are cut into pieces in which so many shingles start, as finding a character takes longer the further it is.
+PIECE_STARTS = 32
+PIECE = (rf"(?s)(?=(.{{{SHINGLE_CHARS},{PIECE_STARTS + SHINGLE_CHARS - 1}}}|^.{{1,{SHINGLE_CHARS - 1}}}))"
+         rf".{{1,{PIECE_STARTS}}}")
 # Shorter lines say too little to count as copies of each other.
 MIN_CHARS = 25
 BANDS = 7
@@ -21,11 +25,12 @@ FILTER_BITS = 24
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line worth judging: ``doc_id``, ``place`` (from 0), ``line`` (hash of the trimmed line) and ``content``."""
+    """Every line worth judging: ``doc_id``, ``place`` (from 0), ``line`` (hash of the trimmed line) and ``content``, the trimmed line."""
     return (documents.where("doc_id is not null")
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "content"))
             .where(F.length("content") >= MIN_CHARS)
-            .withColumn("line", F.xxhash64(F.trim("content"))))
+            .withColumn("content", stripped("content")).where("content <> ''")
+            .withColumn("line", F.xxhash64("content")))
 
 
 def _masks() -> list[int]:
@@ -37,8 +42,16 @@ def _masks() -> list[int]:
     return masks
 
 
-def _shingles() -> Column:
-    return F.regexp_extract_all("content", F.lit(SHINGLE), F.lit(1))
+def _pieces() -> Column:
+    return F.regexp_extract_all("content", F.lit(PIECE), F.lit(1))
+
+
+def _starts(piece: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(piece) - (SHINGLE_CHARS - 1)))
+
+
+def _shingle_hash(piece: Column, start: Column) -> Column:
+    return F.hash(F.substring(piece, start, SHINGLE_CHARS))
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
@@ -48,9 +61,10 @@ def _signatures(documents: DataFrame) -> DataFrame:
     Minima are taken in generated code while the shingles stream by, and merge
     in each task before the shuffle, so a line that occurs everywhere costs no more there.
     """
-    shingles = _lines(documents).select(
-        "line", F.xxhash64("doc_id", "place").alias("spot"), F.explode(_shingles()).alias("shingle")
-    ).select("line", "spot", F.hash("shingle").alias("h"))
+    pieces = _lines(documents).select(
+        "line", F.xxhash64("doc_id", "place").alias("spot"), F.explode(_pieces()).alias("piece"))
+    shingles = pieces.select("line", "spot", "piece", F.explode(_starts(F.col("piece"))).alias("start")).select(
+        "line", "spot", _shingle_hash(F.col("piece"), F.col("start")).alias("h"))
     minima = shingles.groupBy("line").agg(F.min("spot").alias("first"), F.max("spot").alias("last"), *[
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_masks())])
     return minima.select("line", "first", F.expr("first <> last").alias("repeated"), F.array(*[
@@ -115,7 +129,8 @@ def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 def _shingle_sets(pairs: DataFrame, signatures: DataFrame, lines: DataFrame) -> DataFrame:
     """``line`` and ``own``, its set of hashed shingles, for every line of the ``pairs``."""
     paired = pairs.select("line").union(pairs.select("other")).distinct()
-    hashes = F.array_distinct(F.transform(_shingles(), lambda s: F.hash(s)))
+    hashes = F.array_distinct(F.flatten(F.transform(_pieces(), lambda piece: F.transform(
+        _starts(piece), lambda start: _shingle_hash(piece, start)))))
     # A line is read at one of its places, however often it is repeated.
     read_at = signatures.select("line", "first").join(paired, "line", "left_semi")
     return (lines.withColumn("first", F.xxhash64("doc_id", "place")).join(read_at, ["line", "first"])

@@ -10,6 +10,10 @@ def sentence(words=30):
     return " ".join(random.choices(WORDS, k=words))
 
 
+def shingles_of(line):
+    return {line[i:i + 8] for i in range(len(line) - 7)}
+
+
 def texts(table):
     return {r.doc_id: r.text for r in line_dedup.dedup_lines(table).collect()}
 
@@ -23,6 +27,13 @@ def test_one_copy_of_equal_and_similar_lines_stays(documents_of):
     assert result == {1: f"short\n{edited}\n{own[1]}", 2: f"{own[0]}\nshort", 3: own[2], 4: own[3]}
 
 
+def test_lines_that_differ_inside_long_words_stay(documents_of):
+    """Made-up addresses, digests and numbers, each a single word."""
+    lines = [start + "".join(random.choices("0123456789abcdef", k=40))
+             for start in ("https://", "sha256:0", "10000000", "Donaudam") for _ in range(5)]
+    assert texts(documents_of([(i, line, "a") for i, line in enumerate(lines)])) == dict(enumerate(lines))
+
+
 def test_large_family_of_edited_lines_becomes_one(documents_of):
     base = sentence(80).split()
     rows = []
@@ -42,7 +53,7 @@ def test_found_pairs_against_brute_force(documents_of):
         lines.append(" ".join(words))
         words[random.randrange(len(words))] = "other"
         lines.append(" ".join(words))
-    shingles = [{" ".join(line.split()[i:])[:8] for i in range(len(line.split()))} for line in lines]
+    shingles = [shingles_of(line) for line in lines]
     similar = {j for j in range(120) for i in range(j) if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])}
     emptied = {i for i, text in texts(documents_of([(i, line, "a") for i, line in enumerate(lines)])).items() if not text}
     assert emptied <= similar and len(emptied) >= 0.9 * len(similar)
@@ -56,7 +67,7 @@ def test_crowded_buckets_against_all_pairs(documents_of):
         for place in random.sample(range(80), random.randint(3, 8)):
             edited[place] = random.choice(WORDS)
         lines.append(" ".join(edited))
-    shingles = [{" ".join(line.split()[i:])[:8] for i in range(80)} for line in lines]
+    shingles = [shingles_of(line) for line in lines]
     root = list(range(250))
     for j in range(250):
         for i in range(j):
