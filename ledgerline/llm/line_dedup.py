@@ -14,7 +14,7 @@ PIECE = (rf"(?s)(?=(.{{{SHINGLE_CHARS},{PIECE_STARTS + SHINGLE_CHARS - 1}}}|^.{{
          rf".{{1,{PIECE_STARTS}}}")
 # Shorter lines say too little to count as copies of each other.
 MIN_CHARS = 25
-BANDS = 7
+BANDS = 8
 ROWS = 4
 # Lines of one bucket that each line is verified against at first, besides the bucket's first.
 NEIGHBOURS = 8
@@ -33,13 +33,18 @@ def _lines(documents: DataFrame) -> DataFrame:
             .withColumn("line", F.xxhash64("content")))
 
 
-def _masks() -> list[int]:
-    """One fixed bit mask for each signature row; a shingle hash xor the mask is one ordering of all shingles."""
-    state, masks = 1, []
+def _orderings(shingle: str) -> list[Column]:
+    """The shingle's place in one ordering of all shingles for each signature row, from its 32-bit hash as a long.
+
+    An xor alone would leave the orderings alike. Multiplying by an odd number, modulo
+    2^32, mixes them, so the minima of a line come from different shingles.
+    """
+    state, places = 1, []
     for _ in range(BANDS * ROWS):
+        mask = state = state * 48271 % 2147483647
         state = state * 48271 % 2147483647
-        masks.append(state)
-    return masks
+        places.append((F.col(shingle).bitwiseXOR(F.lit(mask)) * F.lit(state | 1)).bitwiseAND(F.lit((1 << 32) - 1)))
+    return places
 
 
 def _pieces() -> Column:
@@ -64,9 +69,9 @@ def _signatures(documents: DataFrame) -> DataFrame:
     pieces = _lines(documents).select(
         "line", F.xxhash64("doc_id", "place").alias("spot"), F.explode(_pieces()).alias("piece"))
     shingles = pieces.select("line", "spot", "piece", F.explode(_starts(F.col("piece"))).alias("start")).select(
-        "line", "spot", _shingle_hash(F.col("piece"), F.col("start")).alias("h"))
+        "line", "spot", _shingle_hash(F.col("piece"), F.col("start")).cast("long").alias("h"))
     minima = shingles.groupBy("line").agg(F.min("spot").alias("first"), F.max("spot").alias("last"), *[
-        F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_masks())])
+        F.min(place).alias(f"m{i}") for i, place in enumerate(_orderings("h"))])
     return minima.select("line", "first", F.expr("first <> last").alias("repeated"), F.array(*[
         F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
         for band in range(BANDS)]).alias("buckets"))
@@ -170,9 +175,9 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     least this. Of each component of equal or similar lines one stays: the first in
     the document with the smallest id. Only documents that lose lines are returned.
 
-    Lines that share the four minima of one of seven bands are candidates; at a
-    similarity of 0.8 a pair shares a bucket with probability 0.975, at 0.9 with
-    0.999. In its bucket, in order of the hashes, a line is verified against the
+    Lines that share the four minima of one of eight bands are candidates; at a
+    similarity of 0.8 a pair shares a bucket with probability 0.985, at 0.9 with
+    0.9998. In its bucket, in order of the hashes, a line is verified against the
     first and the eight before it. Small buckets are thus checked pair by pair, and a
     large family of copies is joined by a chain of links. In larger buckets, lines of
     different components that share a rare shingle are verified too, so every

@@ -59,6 +59,13 @@ def test_found_pairs_against_brute_force(documents_of):
     assert emptied <= similar and len(emptied) >= 0.9 * len(similar)
 
 
+def test_short_similar_lines_are_found(documents_of):
+    """Of 18 shingles each, 16 are common: a similarity of 0.8, at which 0.985 of all pairs are to be found."""
+    tails = ["".join(random.choices("abcdefghijklmnop", k=23)) for _ in range(2000)]
+    rows = [(2 * i + j, start + tail, "a") for i, tail in enumerate(tails) for j, start in enumerate(("xx", "yy"))]
+    assert sum(not text for text in texts(documents_of(rows)).values()) >= 0.975 * len(tails)
+
+
 def test_crowded_buckets_against_all_pairs(documents_of):
     """Most pairs of this family are a little less than similar, so few lines link to their neighbours."""
     base, lines = sentence(80).split(), []
