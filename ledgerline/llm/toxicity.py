@@ -13,11 +13,14 @@ from ledgerline.llm.words import CodeTable, word_codes
 WIDTHS = (1, 2, 3)
 FILTERS = 12
 EMBEDDING = 12
-# Labelled rows read for training, at most, of each class.
+# Labelled rows read to fit the filters, at most, of each class; all others set the thresholds.
 TRAINING_ROWS = 3_000
-# Texts longer than this are left out of the training sample; all texts are scored whole.
+# Texts longer than this are left out of the fit, not of the thresholds; all texts are scored whole.
 TRAINING_CHARS = 50_000
 WORDS_AT_ONCE = 60_000
+# Steps of the score histogram for each unit of the raw output, and the largest output told apart.
+STEPS = 64
+LARGEST = 100
 
 # Frequent function words by which the text's own language is told.
 FUNCTION_WORDS = {
@@ -142,17 +145,17 @@ class WordConvolution:
         flush()
         return np.maximum(pooled + self.params["shift"], 0) @ self.params["out"] + self.params["bias"][0], languages
 
-    def calibrate(self, texts: list[str], labels: np.ndarray, weight: np.ndarray, least: int = 20) -> None:
-        """Set each language's cut where weighted errors on held-back rows are fewest, midway in the gap.
+    def calibrate(self, histogram: pd.DataFrame, weights: dict[int, float], least: int = 20) -> None:
+        """Set each language's cut where weighted errors on rows not fitted are fewest, midway in the gap.
 
+        ``histogram`` is that of :func:`score_histogram`, ``weights`` has the weight of a row of each class.
         A language with fewer than ``least`` rows of either class takes the cut of all languages together.
         """
-        logits, languages = self.logits(texts)
-        common = _best_cut(logits, labels, weight)
+        common = _best_cut(histogram, weights)
         for language in self.cuts:
-            own = languages == language
-            enough = min((labels[own] == 1).sum(), (labels[own] == 0).sum()) >= least
-            self.cuts[language] = _best_cut(logits[own], labels[own], weight[own]) if enough else common
+            own = histogram[histogram["language"] == language]
+            enough = min(own.loc[own["toxic"] == value, "n"].sum() for value in (0, 1)) >= least
+            self.cuts[language] = _best_cut(own, weights) if enough else common
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Toxicity from 0 to 1; 0.5 is the calibrated cut of the text's language."""
@@ -173,14 +176,14 @@ def _document_counts(texts: list[str], at_once: int = 250) -> tuple[np.ndarray,
     return seen, documents
 
 
-def _best_cut(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> float:
-    if not len(logits):
+def _best_cut(histogram: pd.DataFrame, weights: dict[int, float]) -> float:
+    if not len(histogram):
         return 0.0
-    order = np.argsort(logits, kind="stable")
-    value, toxic, weight = logits[order], labels[order] == 1, weight[order]
-    missed = np.concatenate([[0], np.cumsum(weight * toxic)])
-    wrong = np.concatenate([[0], np.cumsum(weight * ~toxic)])
-    errors = missed + wrong[-1] - wrong
+    counts = histogram.pivot_table("n", "step", "toxic", "sum", fill_value=0).reindex(columns=[0, 1], fill_value=0)
+    value = counts.index.to_numpy() / STEPS
+    missed = np.concatenate([[0], np.cumsum(weights[1] * counts[1].to_numpy())])
+    passed = np.concatenate([[0], np.cumsum(weights[0] * counts[0].to_numpy())])
+    errors = missed + passed[-1] - passed
     padded = np.concatenate([[value[0] - 2], value, [value[-1] + 2]])
     best = np.flatnonzero(errors <= errors.min() + 1e-9)
     widest = best[np.argmax(padded[best + 1] - padded[best])]
@@ -203,39 +206,57 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = TR
     """Fit the classifier on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are ignored).
-    At most ``rows`` documents of each class, chosen by a hash of their id,
-    are read to the driver; a fifth of them only sets the thresholds. Classes
-    are weighted back to their true sizes there. Without labelled rows of both
-    classes the model scores everything as clean.
+    The filters are fitted on at most ``rows`` documents of each class, chosen by a
+    hash of their id from four fifths of all. Every other labelled document,
+    however long, is scored to set the thresholds. Classes are weighted back to
+    their true sizes there. Without labelled rows of both classes the model
+    scores everything as clean.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select(
         F.col("doc_id"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     sizes = dict(marked.groupBy("toxic").count().collect())
     order = F.xxhash64("doc_id")
+    spared = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) == 0
     chosen = None
     for value in (0, 1):
-        part = marked.where(F.col("toxic") == value).orderBy(order, "doc_id").limit(rows)
+        part = marked.where((F.col("toxic") == value) & ~spared).orderBy(order, "doc_id").limit(rows)
         chosen = part if chosen is None else chosen.union(part)
     # At most twice `rows` ids.
     sample = (documents.select("doc_id", "text").where(F.length("text") <= longest)
               .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect())
-    texts = [r.text for r in sample]
     toxic = np.array([r.toxic for r in sample], np.float32)
     model = WordConvolution()
     total = {v: max((toxic == v).sum(), 1) for v in (0, 1)}
-    natural = np.array([sizes.get(int(v), 0) / total[int(v)] for v in toxic])
-    held = np.arange(len(texts)) % 5 == 4
     balanced = np.array([len(toxic) / 2 / total[int(v)] for v in toxic], np.float32)
-    fit = np.flatnonzero(~held)
-    model.fit([texts[i] for i in fit], toxic[fit], np.sqrt(balanced[fit]))
+    model.fit([r.text for r in sample], toxic, np.sqrt(balanced))
     if len(sizes) < 2:
         model.cuts = dict.fromkeys(model.cuts, 30.0)
-    else:
-        back = np.flatnonzero(held)
-        model.calibrate([texts[i] for i in back], toxic[back], natural[back])
+        return model
+    fitted = F.broadcast(chosen.select("doc_id", F.lit(True).alias("fitted")))
+    others = (documents.select("doc_id", "text").join(marked.join(fitted, "doc_id", "left"), "doc_id")
+              .where(F.col("fitted").isNull() | F.col("text").isNull() | (F.length("text") > longest)))
+    histogram = score_histogram(others, model)
+    scored = histogram.groupby("toxic")["n"].sum()
+    model.calibrate(histogram, {v: sizes[v] / max(scored.get(v, 0), 1) for v in (0, 1)})
     return model
 
 
+def score_histogram(labelled: DataFrame, model: WordConvolution) -> pd.DataFrame:
+    """Number ``n`` of rows by ``language``, ``toxic`` and ``step``, the raw output in steps; its size is bounded.
+
+    ``labelled`` has ``text`` and ``toxic``. Every row counts, with its whole text.
+    """
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            logits, languages = model.logits([None if pd.isna(t) else t for t in batch["text"]])
+            steps = np.rint(np.clip(logits, -LARGEST, LARGEST) * STEPS).astype(np.int32)
+            yield pd.DataFrame({"language": languages, "toxic": batch["toxic"], "step": steps})
+
+    return (labelled.select(F.col("text").cast("string"), "toxic")
+            .mapInPandas(placed, "language long, toxic int, step int")
+            .groupBy("language", "toxic", "step").agg(F.count("*").alias("n")).toPandas())
+
+
 def score_toxicity(documents: DataFrame, model: WordConvolution) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) for every row, from its whole text.
 

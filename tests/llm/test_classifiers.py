@@ -63,6 +63,20 @@ def test_odd_rows(spark, odd_documents, middle):
     assert mixing.fit_rates(judged.limit(0), {"en": 0.5, "de": 0.5}).collect() == []
 
 
+def test_thresholds_cover_long_texts_and_rows_outside_the_fit(spark, documents_of):
+    """Made-up texts; all German ones are too long for the fit, and have a threshold of their own."""
+    rows = []
+    for i in range(800):
+        words = "der und nicht ein haus garten " * 40 if i % 4 < 2 else "the of and to house garden "
+        rows.append((i, words + ("grunk " if i % 2 else "") + ("blorp " if i % 3 else ""), "a"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity_model(documents_of(rows), labels, rows=100, longest=200)
+    german = 1 + list(toxicity.FUNCTION_WORDS).index("de")
+    assert model.cuts[german] != model.cuts[0]
+    predicted = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents_of(rows), model).collect()}
+    assert sum(predicted[i] == i % 2 for i in range(800)) >= 780
+
+
 def test_without_labels_nothing_is_toxic(spark, documents_of):
     documents = documents_of([(1, "some words here", "a"), (2, "", "a")])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
