@@ -22,10 +22,13 @@ def train_domain_model(documents: DataFrame, labelled: DataFrame, domains: list[
                        rows: int = TRAINING_ROWS) -> LinearModel:
     """Fit a text classifier on a labelled table of ``doc_id`` and ``domain``.
 
-    Reads at most ``rows`` documents of each domain, chosen by a hash of their
-    id. Only their hashed features reach the driver. Rows with a domain not in
+    Reads at most ``rows`` of the ``documents`` of each domain, chosen by a hash of
+    their id. Only their hashed features reach the driver. Rows with a domain not in
     ``domains`` are ignored; a domain without rows keeps a small probability.
+    Without any labelled document all domains are equally likely.
     """
+    present = documents.where("text is not null").select("doc_id")
+    labelled = labelled.join(present, "doc_id", "left_semi")
     chosen = None
     for domain in domains:
         part = labelled.where(F.col("domain") == domain).select("doc_id", "domain").orderBy(
@@ -41,7 +44,7 @@ def train_domain_model(documents: DataFrame, labelled: DataFrame, domains: list[
     sample = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
               .mapInPandas(features, "doc_id long, domain string, features binary").orderBy("doc_id").toPandas())
     if not len(sample):
-        raise ValueError("no labelled document of any target domain")
+        return LinearModel.fit(text_features("")[None], np.full((1, len(domains)), 1 / len(domains), np.float32))
     x = np.stack([np.frombuffer(f, np.float32) for f in sample["features"]])
     targets = (sample["domain"].to_numpy()[:, None] == np.array(domains)[None, :]).astype(np.float32)
     return LinearModel.fit(x, 0.98 * targets + 0.02 / len(domains))

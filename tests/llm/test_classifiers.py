@@ -63,6 +63,19 @@ def test_odd_rows(spark, odd_documents, middle):
     assert mixing.fit_rates(judged.limit(0), {"en": 0.5, "de": 0.5}).collect() == []
 
 
+def test_domains_are_learnt_from_the_documents_at_hand(spark, documents_of):
+    """Most labelled documents are gone; those left still teach both domains."""
+    documents = documents_of([(i, ("red apple pie " if i % 2 else "cold steel beam ") * 5, "a") for i in range(20)])
+    labels = spark.createDataFrame([(i, "food" if i % 2 else "metal") for i in range(2000)], "doc_id long, domain string")
+    model = mixing.train_domain_model(documents, labels, ["food", "metal"], rows=10)
+    judged = mixing.domain_posteriors(documents, model, ["food", "metal"]).collect()
+    assert all((r.posterior[0] > 0.5) == (r.doc_id % 2 == 1) for r in judged)
+    weights = {"food": 0.5, "metal": 0.5}
+    assert mixing.mix_documents(documents.limit(0), labels, weights).collect() == []
+    unlabelled = mixing.mix_documents(documents, labels.limit(0), weights).collect()
+    assert len(unlabelled) == 20 and all(r.posterior == [0.5, 0.5] for r in unlabelled)
+
+
 def test_thresholds_cover_long_texts_and_rows_outside_the_fit(spark, documents_of):
     """Made-up texts; all German ones are too long for the fit, and have a threshold of their own."""
     rows = []
