@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    code_search, html_text, line_dedup, mixing, nearest, packing, quality, simhash, toxicity, url_filter)
+    code_search, fill_middle, html_text, line_dedup, mixing, nearest, packing, quality, resampling, simhash,
+    token_files, toxicity, url_filter)
+from ledgerline.session import scratch_path
 from ledgerline.sources.tables import read_table
 
 # Share of tokens wanted from each domain: a language's sound prose, or noise in any language.
@@ -20,6 +25,9 @@ URL_RULES = {
 }
 NEAR_DUPLICATE_WORDS = 4
 NEAR_DUPLICATE_BITS = 4
+# Tokenizer of the training runs, a file in the folder that TOKENIZER_DIR names, and the id that ends a document.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def domain_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +100,30 @@ def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document."""
     documents = read_table(spark, root, "documents")
     return quality.score_quality(documents, quality.train_quality_model(documents, read_table(spark, root, "labels")))
+
+
+def run_token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of all documents in binary files, and each document's place and checksum read back from them.
+
+    ``tokenizers`` is the folder of tokenizer files, by default that of the variable ``TOKENIZER_DIR``.
+    """
+    definition = Path(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text("utf-8")
+    parts = token_files.write_token_files(
+        read_table(spark, root, "documents"), definition, END_OF_DOCUMENT, scratch_path(spark, "token-files"))
+    return token_files.read_token_files(parts).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def run_fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text restored from it."""
+    moved = fill_middle.fill_in_middle(read_table(spark, root, "documents"))
+    return moved.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored_text("text", "form"), 256).alias("restored_sha256"))
+
+
+def run_importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the benchmark texts; all documents with their scores."""
+    drawn = resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
