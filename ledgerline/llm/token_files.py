@@ -33,7 +33,19 @@ NO_ID = np.iinfo(np.int64).min
 PARTS = "file string, width int, documents long, tokens long, first_document long, first_token long"
 # Distinct pieces of text whose ids a task remembers, at most.
 REMEMBERED = 2_000_000
-_UNEVEN = re.compile(r"[^\S \n]|\s\s")
+# White space next to other white space, or other than a space or line end.
+_UNEVEN = re.compile(r"\s(?:\s|(?<![ \n]))")
+
+
+class _Remembered(dict):
+    """Results of a function by its argument; each is worked out once."""
+
+    def __init__(self, function):
+        self.function = function
+
+    def __missing__(self, key):
+        value = self[key] = self.function(key)
+        return value
 
 
 class TextEncoder:
@@ -59,8 +71,8 @@ class TextEncoder:
         if self.by_pieces:
             # Each access to these parts of the tokenizer is slow.
             self.split, self.merge = splitter.pre_tokenize_str, self.tokenizer.model.tokenize
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words = _Remembered(self._word_ids)
+        self.pieces = _Remembered(self._piece_ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian unsigned integers of ``width`` bytes."""
@@ -72,24 +84,20 @@ class TextEncoder:
             self.pieces.clear()
             self.words.clear()
         first, *pieces = text.replace("\n", " \n").split(" ")
-        head = self._word_ids(first, "") if first else b""
-        known = self.pieces
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = self._word_ids(piece, "" if piece.startswith("\n") else " ")
-        return head + b"".join(map(known.__getitem__, pieces))
-
-    def _word_ids(self, piece: str, space: str) -> bytes:
+        head = b"".join([self.words[word] for word, _ in self.split(first)])
+        return head + b"".join(map(self.pieces.__getitem__, pieces))
+
+    def _piece_ids(self, piece: str) -> bytes:
+        """Ids of what follows a space, or of a line end and what follows it."""
         word = piece.rstrip(".,;:!?")
-        if space and word.isascii() and word.isalpha():
+        if word.isascii() and word.isalpha():
             # One word, and its marks as another; byte-level models write a space as Ġ.
-            words = ["Ġ" + word, piece[len(word):]]
-        else:
-            words = [word for word, _ in self.split(space + piece)]
-        for word in words:
-            if word not in self.words:
-                self.words[word] = array(self.kind, [t.id for t in self.merge(word)]).tobytes()
-        return b"".join([self.words[word] for word in words])
+            return self.words["Ġ" + word] + (self.words[piece[len(word):]] if word != piece else b"")
+        words = self.split(piece if piece.startswith("\n") else " " + piece)
+        return b"".join([self.words[word] for word, _ in words])
+
+    def _word_ids(self, word: str) -> bytes:
+        return array(self.kind, [token.id for token in self.merge(word)]).tobytes()
 
 
 def write_token_files(documents: DataFrame, definition: str, end_id: int, folder: str) -> DataFrame:
