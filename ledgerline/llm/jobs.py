@@ -37,8 +37,8 @@ def domain_labels(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.when(F.col("quality") == 1, F.col("lang")).otherwise("noise").alias("domain"))
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.WordConvolution:
-    """The classifier trained on four fifths of the labelled documents; the others measure it."""
+def toxicity_model(spark: SparkSession, root: str) -> tuple[toxicity.WordConvolution, DataFrame]:
+    """The classifier trained on four fifths of the labelled documents, and its outputs; the other fifth measures it."""
     labels = read_table(spark, root, "labels").where(~_held_out())
     return toxicity.train_toxicity_model(read_table(spark, root, "documents"), labels)
 
@@ -65,7 +65,8 @@ def run_domain_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, and whether its label was held out of training."""
-    scores = toxicity.score_toxicity(read_table(spark, root, "documents"), toxicity_model(spark, root))
+    model, outputs = toxicity_model(spark, root)
+    scores = toxicity.score_toxicity(outputs, model)
     return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 

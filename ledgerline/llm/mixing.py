@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerline.llm.common import stored, stripped
 from ledgerline.llm.linear import LinearModel
@@ -28,24 +28,27 @@ def train_domain_model(documents: DataFrame, labelled: DataFrame, domains: list[
     Without any labelled document all domains are equally likely.
     """
     present = documents.where("text is not null").select("doc_id")
-    labelled = labelled.join(present, "doc_id", "left_semi")
-    chosen = None
-    for domain in domains:
-        part = labelled.where(F.col("domain") == domain).select("doc_id", "domain").orderBy(
-            F.xxhash64("doc_id"), "doc_id").limit(rows)
-        chosen = part if chosen is None else chosen.union(part)
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = (labelled.where(F.col("domain").isin(domains)).join(present, "doc_id", "left_semi")
+              .select("doc_id", "domain", place.alias("place")).where(F.col("place") <= rows).drop("place"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            vectors = [text_features(t) for t in batch["text"]]
+            filled = [np.flatnonzero(v).astype(np.uint16) for v in vectors]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "domain": batch["domain"],
-                                "features": [text_features(t).tobytes() for t in batch["text"]]})
+                                "places": [f.tobytes() for f in filled],
+                                "values": [v[f].tobytes() for v, f in zip(vectors, filled)]})
 
-    # At most `rows` ids of each domain.
+    # At most `rows` ids of each domain; only features that are not zero reach the driver.
     sample = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-              .mapInPandas(features, "doc_id long, domain string, features binary").orderBy("doc_id").toPandas())
+              .mapInPandas(features, "doc_id long, domain string, places binary, values binary")
+              .orderBy("doc_id").toPandas())
     if not len(sample):
         return LinearModel.fit(text_features("")[None], np.full((1, len(domains)), 1 / len(domains), np.float32))
-    x = np.stack([np.frombuffer(f, np.float32) for f in sample["features"]])
+    x = np.zeros((len(sample), len(text_features(""))), np.float32)
+    for row, places, values in zip(x, sample["places"], sample["values"]):
+        row[np.frombuffer(places, np.uint16)] = np.frombuffer(values, np.float32)
     targets = (sample["domain"].to_numpy()[:, None] == np.array(domains)[None, :]).astype(np.float32)
     return LinearModel.fit(x, 0.98 * targets + 0.02 / len(domains))
 

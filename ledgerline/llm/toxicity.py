@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ledgerline.llm.common import stored
 from ledgerline.llm.words import CodeTable, word_codes
 
 WIDTHS = (1, 2, 3)
@@ -42,6 +43,8 @@ class WordConvolution:
     def __init__(self, seed: int = 7):
         self.random = np.random.default_rng(seed)
         self.cuts = dict.fromkeys(range(len(FUNCTION_WORDS) + 1), 0.0)
+        # Score of a text without known words: the share of toxic documents, but never a rejection.
+        self.share = 0.0
 
     def fit(self, texts: list[str], labels: np.ndarray, weight: np.ndarray, least: int = 3,
             epochs: int = 8, batch: int = 32) -> None:
@@ -119,9 +122,12 @@ class WordConvolution:
         return gradient
 
     def logits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Raw output and language number of each text. Long texts are pooled piece by piece, in bounded memory."""
+        """Raw output and language number of each text; without known words the output is not a number.
+
+        Long texts are pooled piece by piece, in bounded memory.
+        """
         pooled = np.full((len(texts), len(WIDTHS) * FILTERS), -np.inf, np.float32)
-        languages = np.zeros(len(texts), np.int64)
+        languages, known = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
         held, owners, size = [], [], 0
 
         def flush() -> None:
@@ -136,6 +142,7 @@ class WordConvolution:
             codes = word_codes(text)
             languages[i] = language_of(codes)
             rows = np.concatenate([self.table.find(codes), gap])
+            known[i] = rows.any()
             for at in range(0, len(rows), WORDS_AT_ONCE):
                 held.append(rows[at:at + WORDS_AT_ONCE + max(WIDTHS)])
                 owners.append(i)
@@ -143,7 +150,8 @@ class WordConvolution:
                 if size >= WORDS_AT_ONCE:
                     flush()
         flush()
-        return np.maximum(pooled + self.params["shift"], 0) @ self.params["out"] + self.params["bias"][0], languages
+        outputs = np.maximum(pooled + self.params["shift"], 0) @ self.params["out"] + self.params["bias"][0]
+        return np.where(known, outputs, np.nan), languages
 
     def calibrate(self, histogram: pd.DataFrame, weights: dict[int, float], least: int = 20) -> None:
         """Set each language's cut where weighted errors on rows not fitted are fewest, midway in the gap.
@@ -157,11 +165,22 @@ class WordConvolution:
             enough = min(own.loc[own["toxic"] == value, "n"].sum() for value in (0, 1)) >= least
             self.cuts[language] = _best_cut(own, weights) if enough else common
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Toxicity from 0 to 1; 0.5 is the calibrated cut of the text's language."""
-        logits, languages = self.logits(texts)
-        cuts = np.array([self.cuts[i] for i in range(len(self.cuts))])
-        return 1 / (1 + np.exp(-np.clip(logits - cuts[languages], -30, 30).astype(np.float64)))
+    def raw(self, text: str) -> Column:
+        """Struct of ``output`` and ``language`` of the texts in a column, worked out where the rows lie."""
+        @F.pandas_udf("output double, language int")
+        def judged(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for batch in texts:
+                outputs, languages = self.logits([None if pd.isna(t) else t for t in batch])
+                yield pd.DataFrame({"output": outputs, "language": languages})
+
+        return judged(F.col(text).cast("string"))
+
+    def score(self, raw: str) -> Column:
+        """Toxicity from 0 to 1 by a column of :meth:`raw`; 0.5 is the calibrated cut of the text's language."""
+        cuts = F.array(*[F.lit(float(self.cuts[i])) for i in range(len(self.cuts))])
+        above = F.col(f"{raw}.output") - F.get(cuts, F.col(f"{raw}.language"))
+        return (F.when(F.isnan(f"{raw}.output") | F.col(f"{raw}.output").isNull(), F.lit(float(self.share)))
+                .otherwise(1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), above))))))
 
 
 def _document_counts(texts: list[str], at_once: int = 250) -> tuple[np.ndarray, np.ndarray]:
@@ -202,26 +221,26 @@ def language_of(codes: np.ndarray) -> int:
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
-                         longest: int = TRAINING_CHARS) -> WordConvolution:
-    """Fit the classifier on labelled documents.
+                         longest: int = TRAINING_CHARS) -> tuple[WordConvolution, DataFrame]:
+    """Fit the classifier on labelled documents; also returns the raw output of every document.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are ignored).
     The filters are fitted on at most ``rows`` documents of each class, chosen by a
-    hash of their id from four fifths of all. Every other labelled document,
-    however long, is scored to set the thresholds. Classes are weighted back to
-    their true sizes there. Without labelled rows of both classes the model
-    scores everything as clean.
+    hash of their id from four fifths of all. Then every document is judged
+    once, whole and where it lies, and the outputs of labelled ones outside the
+    fit set the thresholds: only they meet the labels, not the texts. Classes
+    are weighted back to their true sizes there. Without labelled rows of both
+    classes the model scores everything as clean.
+
+    The outputs have ``doc_id`` and ``raw``, a column for :meth:`WordConvolution.score`.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select(
         F.col("doc_id"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     sizes = dict(marked.groupBy("toxic").count().collect())
-    order = F.xxhash64("doc_id")
     spared = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) == 0
-    chosen = None
-    for value in (0, 1):
-        part = marked.where((F.col("toxic") == value) & ~spared).orderBy(order, "doc_id").limit(rows)
-        chosen = part if chosen is None else chosen.union(part)
-    # At most twice `rows` ids.
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = marked.where(~spared).withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    # At most `rows` ids of each class.
     sample = (documents.select("doc_id", "text").where(F.length("text") <= longest)
               .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect())
     toxic = np.array([r.toxic for r in sample], np.float32)
@@ -229,58 +248,46 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = TR
     total = {v: max((toxic == v).sum(), 1) for v in (0, 1)}
     balanced = np.array([len(toxic) / 2 / total[int(v)] for v in toxic], np.float32)
     model.fit([r.text for r in sample], toxic, np.sqrt(balanced))
+    del sample
+    outputs = stored(documents.select(F.col("doc_id").cast("long"), model.raw("text").alias("raw")), "toxicity")
     if len(sizes) < 2:
         model.cuts = dict.fromkeys(model.cuts, 30.0)
-        return model
-    fitted = F.broadcast(chosen.select("doc_id", F.lit(True).alias("fitted")))
-    others = (documents.select("doc_id", "text").join(marked.join(fitted, "doc_id", "left"), "doc_id")
-              .where(F.col("fitted").isNull() | F.col("text").isNull() | (F.length("text") > longest)))
-    histogram = score_histogram(others, model)
+        return model, outputs
+    model.share = min(sizes[1] / (sizes[0] + sizes[1]), 0.49)
+    fitted = (documents.where(F.length("text") <= longest).select("doc_id")
+              .join(F.broadcast(chosen.select("doc_id")), "doc_id").distinct())
+    histogram = score_histogram(outputs.join(marked, "doc_id").join(F.broadcast(fitted), "doc_id", "left_anti"))
     scored = histogram.groupby("toxic")["n"].sum()
     model.calibrate(histogram, {v: sizes[v] / max(scored.get(v, 0), 1) for v in (0, 1)})
-    return model
+    return model, outputs
 
 
-def score_histogram(labelled: DataFrame, model: WordConvolution) -> pd.DataFrame:
+def score_histogram(judged: DataFrame) -> pd.DataFrame:
     """Number ``n`` of rows by ``language``, ``toxic`` and ``step``, the raw output in steps; its size is bounded.
 
-    ``labelled`` has ``text`` and ``toxic``. Every row counts, with its whole text.
+    ``judged`` has ``raw`` and ``toxic``. Texts without known words say nothing about a threshold and don't count.
     """
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            logits, languages = model.logits([None if pd.isna(t) else t for t in batch["text"]])
-            steps = np.rint(np.clip(logits, -LARGEST, LARGEST) * STEPS).astype(np.int32)
-            yield pd.DataFrame({"language": languages, "toxic": batch["toxic"], "step": steps})
-
-    return (labelled.select(F.col("text").cast("string"), "toxic")
-            .mapInPandas(placed, "language long, toxic int, step int")
-            .groupBy("language", "toxic", "step").agg(F.count("*").alias("n")).toPandas())
+    bounded = F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.col("raw.output")))
+    return (judged.where(~F.isnan("raw.output"))
+            .groupBy(F.col("raw.language").alias("language"), "toxic", F.rint(bounded * STEPS).cast("int").alias("step"))
+            .agg(F.count("*").alias("n")).toPandas())
 
 
-def score_toxicity(documents: DataFrame, model: WordConvolution) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) for every row, from its whole text.
+def score_toxicity(outputs: DataFrame, model: WordConvolution) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) for every row of the model's ``outputs``.
 
-    Only the text is read. Null and empty texts get the score of a text
-    without known words. Repeated rows get equal scores.
+    Null and empty texts and others without known words get the share of toxic
+    documents among the labelled ones, 0.49 at most. Repeated rows get equal scores.
     """
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = model.scores([None if pd.isna(t) else t for t in batch["text"]])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores,
-                                "predicted": (scores >= 0.5).astype(np.int32)})
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        scored, "doc_id long, score double, predicted int")
+    return outputs.select("doc_id", model.score("raw").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: WordConvolution) -> DataFrame:
     """Documents that the model does not reject, with their columns unchanged.
 
-    The text is scored beside the row, so repeated rows and null ids need no join.
+    The text is judged beside the row, so repeated rows and null ids need no join.
+    An empty table gives an empty one.
     """
-    @F.pandas_udf("double")
-    def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(model.scores([None if pd.isna(t) else t for t in batch]))
-
-    return documents.where(toxicity(F.col("text").cast("string")) < 0.5)
+    return (documents.select(F.struct("*").alias("row"), model.raw("text").alias("raw"))
+            .where(model.score("raw") < 0.5).select("row.*"))

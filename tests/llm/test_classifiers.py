@@ -48,8 +48,8 @@ def test_odd_rows(spark, odd_documents, middle):
     documents = spark.read.parquet(f"{middle}/documents.parquet").where("doc_id < 3000")
     labels = spark.read.parquet(f"{middle}/labels.parquet")
     count = odd_documents.count()
-    model = toxicity.train_toxicity_model(documents, labels)
-    scores = toxicity.score_toxicity(odd_documents, model)
+    model, _ = toxicity.train_toxicity_model(documents, labels)
+    scores = toxicity.score_toxicity(odd_documents.select("doc_id", model.raw("text").alias("raw")), model)
     assert scores.where("score between 0 and 1").count() == count
     assert scores.where("doc_id <= 3 and predicted = 1").count() == 0
     assert toxicity.drop_toxic(odd_documents.limit(0), model).collect() == []
@@ -83,15 +83,27 @@ def test_thresholds_cover_long_texts_and_rows_outside_the_fit(spark, documents_o
         words = "der und nicht ein haus garten " * 40 if i % 4 < 2 else "the of and to house garden "
         rows.append((i, words + ("grunk " if i % 2 else "") + ("blorp " if i % 3 else ""), "a"))
     labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int")
-    model = toxicity.train_toxicity_model(documents_of(rows), labels, rows=100, longest=200)
+    model, outputs = toxicity.train_toxicity_model(documents_of(rows), labels, rows=100, longest=200)
     german = 1 + list(toxicity.FUNCTION_WORDS).index("de")
     assert model.cuts[german] != model.cuts[0]
-    predicted = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents_of(rows), model).collect()}
+    predicted = {r.doc_id: r.predicted for r in toxicity.score_toxicity(outputs, model).collect()}
     assert sum(predicted[i] == i % 2 for i in range(800)) >= 780
 
 
 def test_without_labels_nothing_is_toxic(spark, documents_of):
     documents = documents_of([(1, "some words here", "a"), (2, "", "a")])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    model = toxicity.train_toxicity_model(documents, labels)
+    model, outputs = toxicity.train_toxicity_model(documents, labels)
     assert toxicity.drop_toxic(documents, model).count() == 2
+    assert toxicity.score_toxicity(outputs, model).where("predicted = 0").count() == 2
+
+
+def test_texts_without_known_words_get_the_share_of_toxic_documents(spark, documents_of):
+    """Made-up texts, a quarter of them toxic."""
+    texts = [(i, "grunk blorp " * 5 if i % 4 == 0 else "tea and cake " * 5, "a") for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    documents = documents_of([*texts, (900, None, "a"), (901, " ", "a"), (902, "zzz", "a")])
+    model, outputs = toxicity.train_toxicity_model(documents, labels)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(outputs, model).collect()}
+    assert scores[900] == scores[901] == scores[902] == 0.25
+    assert sum((scores[i] >= 0.5) == (i % 4 == 0) for i in range(200)) >= 198
