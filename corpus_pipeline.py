@@ -18,7 +18,8 @@ from ledgerline.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier accepts."""
-    return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, root))
+    model, _ = jobs.toxicity_model(spark, root)
+    return toxicity.drop_toxic(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
