@@ -6,15 +6,17 @@ bronze.  New orders are the drops parsed as ingestion parses them.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.time import utc_day
 from ledgerline.operators import gold, merge, reports, silver
 from ledgerline.session import checkpoint_root, ensure_utc, scratch_path
 from ledgerline.sources import catalog, landing
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.bronze import BronzeTable
+from ledgerline.sources.tables import read_table, table_path
 from ledgerline.streaming import ingest
 
 
@@ -64,16 +66,44 @@ def schema_table(spark: SparkSession, schema: T.StructType, existing: int) -> Da
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, is_new boolean")
 
 
-def run_evolve_bronze_schema(spark, root, schema_location: str | None = None):
+def run_evolve_bronze_schema(spark, root, location: str | None = None):
     """Bronze schema widened by fields first seen in landed files.
 
-    It is stored at ``schema_location`` as ingestion reads it, so the next
-    ingestion run with that location starts with the new columns.
+    It is stored with the bronze table at ``location``, so the next ingestion
+    into that table starts with the new columns.
     """
-    bronze_schema = _bronze(spark, root).schema
-    location = schema_location or f"{scratch_path(spark, 'bronze-schema')}/bronze"
-    wide = ingest.evolve_schema(spark, bronze_schema, _drops(spark, root), location)
-    return schema_table(spark, wide, len(bronze_schema.fields))
+    bronze = BronzeTable(spark, location or scratch_path(spark, "bronze-schema"), table_path(root, "order_events"))
+    known = bronze.schema()
+    wide = bronze.widen(landing.added_fields(landing.non_blank(_drops(spark, root)), known))
+    return schema_table(spark, wide, len(known))
+
+
+def run_ingest_order_files(spark, root, work: str | None = None):
+    """Rows that the landing files add to bronze, ingested as a stream from their folder.
+
+    Later uploads replace files that were taken already; the stream ignores them.
+    """
+    drops, work = _drops(spark, root), work or scratch_path(spark, "ingest")
+    first = landing.first_uploads(drops)
+    bronze = BronzeTable(spark, f"{work}/bronze", table_path(root, "order_events"))
+    for uploads in (first, drops.join(landing.first_upload_times(drops), ["file_path", "arrived_at"], "left_anti")):
+        landing.write_landing_files(uploads, f"{work}/landing")
+        ingest.ingest(spark, f"{work}/landing", bronze, f"{work}/checkpoint")
+    return bronze.read_appended()
+
+
+def run_resume_order_ingestion(spark, root, work: str | None = None, files_at_once: int = 200):
+    """The same rows from an ingestion that is stopped after its first batches and started again on its checkpoint."""
+    work = work or scratch_path(spark, "resume")
+    landing.write_landing_files(landing.first_uploads(_drops(spark, root)), f"{work}/landing")
+    bronze = BronzeTable(spark, f"{work}/bronze", table_path(root, "order_events"))
+    query = ingest.start_ingestion(spark, f"{work}/landing", bronze, f"{work}/checkpoint", files_at_once, False)
+    while query.isActive and len(bronze.batches()) == 1:
+        time.sleep(0.5)
+    query.stop()
+    for _ in range(2):  # the second run finds nothing new
+        ingest.ingest(spark, f"{work}/landing", bronze, f"{work}/checkpoint")
+    return bronze.read_appended()
 
 
 def run_rescue_malformed_lines(spark, root):
@@ -94,28 +124,16 @@ def run_coupon_usage_by_day(spark, root):
 def run_incremental_hourly_refresh(spark, root, table_root: str | None = None):
     """Gold hourly table after merging only the hours new orders touch.
 
-    The stored table is partitioned by UTC day.  Touched hours are recomputed
-    from bronze rows of those hours plus the new rows, merged into the stored
-    rows of their days, and only those days' partitions are overwritten.
+    The stored table is only appended to: the recomputed hours go in with the
+    number of their run, and readers take each hour's row of the latest run.
+    Files of other hours are not written again.
     """
     bronze = _bronze(spark, root)
-    location = table_root or scratch_path(spark, "gold-hourly")
-    stored_path = f"{location}/hourly_order_metrics"
-    catalog.write_day_partitioned(gold.hourly_order_metrics(silver.clean_orders(bronze)), stored_path)
-    new = ingested_once(spark, root)
-    recomputed = merge.recompute_touched_hours(bronze, new)
-    days = recomputed.select(utc_day("hour_start").alias("_day")).distinct()
-    stored_days = (catalog.read_day_partitioned(spark, stored_path)
-                   .withColumn("_day", utc_day("hour_start"))
-                   .join(days, "_day", "left_semi").drop("_day"))
-    # Checkpointing cuts the merged days loose from the files they replace.
-    checkpoint_root(spark)
-    merged_days = merge.merge_hourly(stored_days, recomputed).checkpoint()
-    catalog.write_day_partitioned(merged_days.drop("touched"), stored_path)
-    touched = merged_days.filter("touched").select("hour_start", "touched")
-    return (catalog.read_day_partitioned(spark, stored_path)
-            .join(touched, "hour_start", "left")
-            .select(*gold.GOLD_HOURLY_COLUMNS, F.coalesce("touched", F.lit(False)).alias("touched")))
+    path = f"{table_root or scratch_path(spark, 'gold-hourly')}/hourly_order_metrics"
+    merge.append_hours(gold.hourly_order_metrics(silver.clean_orders(bronze)), path, run=0)
+    merge.append_hours(merge.recompute_touched_hours(bronze, ingested_once(spark, root)), path, run=1)
+    return merge.latest_hours(spark.read.parquet(path)).select(
+        *gold.GOLD_HOURLY_COLUMNS, (F.col("run") == 1).alias("touched"))
 
 
 def run_upsert_category_dimension(spark, root, database: str | None = None):

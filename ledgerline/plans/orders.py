@@ -126,9 +126,8 @@ def run_category_hourly_share(spark, root):
     return reports.category_hourly_share(silver_orders(spark, root))
 
 
-# Default instant for the recent-hours report over the bundled order history,
-# which ends on 2024-12-31.
-DEFAULT_AS_OF = "2025-01-01 00:00:00"
+# End of the order history in bronze, from which the recent-hours report looks back.
+DEFAULT_AS_OF = "2024-12-24 00:00:00"
 
 
 def run_recent_hourly_metrics(spark, root, as_of: str = DEFAULT_AS_OF, n_hours: int = 24):

@@ -2,8 +2,8 @@
 
 A refresh ingests new landing lines into bronze, rebuilds silver with its
 expectation counts observed during the write, rebuilds both gold tables from
-the written silver, and records the run, its quality counts and its lineage
-in the operational tables.
+the written silver, switches readers to all of them at once, and records the
+run, its row and quality counts and its lineage in the operational tables.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.sql import CLEANSE_BRONZE_SQL, register_sql_functions
-from ledgerline.operators import gold, silver
-from ledgerline.sources.landing import ingest_landed_lines
+from ledgerline.functions.time import utc_day
+from ledgerline.operators import gold, quality, silver
 from ledgerline.session import ensure_utc, path_exists, scratch_path
 from ledgerline.sources import catalog
-from ledgerline.sources.tables import ORDER_FIELDS, read_table
+from ledgerline.sources.bronze import BronzeTable
+from ledgerline.sources.landing import ingest_landed_lines
+from ledgerline.sources.tables import ORDER_FIELDS, read_table, table_path
 
 LAYER_TABLES = {
     "raw_orders": ("bronze", "Order events as ingested from the landing zone"),
@@ -100,109 +102,106 @@ def run_expectation_metrics(spark, root, silver_path: str | None = None):
 # The pipeline a refresh runs for: the main order pipeline's catalog.
 MAIN_CATALOG = "main_orders"
 
+EVENTS = ("event_id bigint, update_id string, table_name string, event_type string, event_time timestamp, "
+          "details string")
+EDGES = "edge_id bigint, source_table string, target_table string, pipeline_id string, recorded_at timestamp"
+RUNS = ("update_id string, pipeline_id string, state string, creation_time timestamp, full_refresh boolean, "
+        "cause string")
+# Each table a refresh writes, with the table it is made from.
+REFRESHED = {
+    "bronze.raw_orders": "raw.orders_files",
+    "silver.clean_orders": "bronze.raw_orders",
+    "gold.hourly_order_metrics": "silver.clean_orders",
+    "gold.category_summary": "silver.clean_orders",
+}
+
 
-def _details(status: str, output_rows: int, counts, dataset: str) -> str:
-    return json.dumps({"flow_progress": {
-        "status": status, "metrics": {"num_output_rows": output_rows},
-        "data_quality": {"dropped_records": [
-            {"name": n, "dataset": dataset, "passed_records": p, "failed_records": f} for n, p, f in counts]}}})
+def _details(rows: int, counts=None) -> str:
+    """Details of a progress event; ``counts`` are the expectation counts of the silver table."""
+    progress = {"status": "COMPLETED", "metrics": {"num_output_rows": rows}}
+    if counts is not None:
+        progress["data_quality"] = {"dropped_records": [
+            {"name": n, "dataset": "clean_orders", "passed_records": p, "failed_records": f} for n, p, f in counts]}
+    return json.dumps({"flow_progress": progress})
 
 
-LEDGER = "file_path string, update_id string, bronze string, taken_at timestamp"
+def recorded(spark: SparkSession, root: str, name: str, work: str | None = None) -> DataFrame:
+    """An operational table of the data folder, with the records that refreshes in ``work`` added to it."""
+    given = read_table(spark, root, name)
+    if work is None or not path_exists(spark, f"{work}/{name}"):
+        return given
+    return given.unionByName(spark.read.parquet(f"{work}/{name}"), allowMissingColumns=True)
 
 
-def _ledger(spark: SparkSession, work: str) -> DataFrame:
-    """Files taken into the current bronze, that of the latest full refresh or the first run."""
-    path = f"{work}/ingested_files"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LEDGER)
-    taken = spark.read.schema(LEDGER).parquet(path)
-    current = taken.agg(F.max_by("bronze", "taken_at")).first()[0]
-    return taken.filter(F.col("bronze") == current)
+def _record(spark: SparkSession, root: str, work: str, name: str, id_column: str, rows: list[tuple], schema: str) -> None:
+    """Append records with ids above those of the data folder and of all earlier runs."""
+    first = (recorded(spark, root, name, work).agg(F.max(id_column)).first()[0] or 0) + 1
+    spark.createDataFrame([(first + i, *row) for i, row in enumerate(rows)], schema) \
+        .write.mode("append").parquet(f"{work}/{name}")
 
 
-def _appended(spark: SparkSession, work: str, ledger: DataFrame) -> DataFrame | None:
-    """Rows that the ledger's runs appended, with every column any of them added."""
-    runs = [r[0] for r in ledger.select("update_id").distinct().collect()]
-    paths = [f"{work}/bronze_appended/{run}" for run in sorted(runs)]
-    return spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
+def bronze_table(spark: SparkSession, root: str, work: str) -> BronzeTable:
+    """The bronze table of the refreshes in ``work``; it starts as ``order_events``."""
+    return BronzeTable(spark, f"{work}/bronze", table_path(root, "order_events"))
 
 
-def _next_id(spark: SparkSession, root: str, work: str, table: str, column: str) -> int:
-    """An id above those of the input table and of all earlier runs."""
-    ids = read_table(spark, root, table).select(column)
-    if path_exists(spark, f"{work}/{table}"):
-        ids = ids.union(spark.read.parquet(f"{work}/{table}").select(column))
-    return (ids.agg(F.max(column)).first()[0] or 0) + 1
+def read_layer(spark: SparkSession, root: str, work: str, name: str) -> DataFrame:
+    """``raw_orders``, ``clean_orders`` or a gold table as of the last refresh that ended."""
+    bronze = bronze_table(spark, root, work)
+    return bronze.read() if name == "raw_orders" else spark.read.parquet(f"{bronze.layers()}/{name}")
 
 
 def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh: bool = False,
-                         catalog_name: str = MAIN_CATALOG, landing_lines: DataFrame | None = None,
-                         pipeline_id: str | None = None) -> str:
+                         landing_lines: DataFrame | None = None, pipeline_id: str | None = None) -> str:
     """One refresh run; returns its update_id.
 
-    Each run appends bronze rows in a folder of its own under
-    ``work/bronze_appended`` and then enters its files in the ledger
-    ``work/ingested_files``.  Only runs in the ledger count, so a run stopped in
-    between leaves nothing behind and its files are taken again.  A full refresh
-    re-reads every file into a new bronze, on which later runs build.  Fields
-    that landing files add stay columns of bronze and silver.  Silver and gold
-    are overwritten in ``work``; the run, its expectation counts and lineage are
-    appended to ``work/flow_runs``,
-    ``work/run_events`` and ``work/table_edges``.  ``landing_lines`` defaults
-    to the ``order_drops`` table, ``pipeline_id`` to the catalog's first pipeline.
+    The rows of landing files that the bronze table does not hold yet, silver and
+    both gold tables are written to new folders.  A single log entry then makes
+    them the current tables, so readers see all four change at once, and a run
+    stopped before that leaves the old ones and its files to the next run.  A
+    full refresh re-reads every file.  Fields that landing files add stay columns
+    of bronze and silver.
+
+    The run, the row counts of its tables with the expectation counts of silver,
+    and its lineage are appended to ``flow_runs``, ``run_events`` and
+    ``table_edges`` in ``work``; :func:`recorded` reads them with the given ones.
+    ``landing_lines`` defaults to the ``order_drops`` table, ``pipeline_id`` to the
+    first pipeline of the main catalog.
     """
     ensure_utc(spark)
     update_id = str(uuid.uuid4())
     flows = read_table(spark, root, "flows")
-    if pipeline_id is None:
-        pipeline_id = flows.filter(F.col("catalog") == catalog_name).agg(F.min("pipeline_id")).first()[0]
+    chosen = F.col("catalog") == MAIN_CATALOG if pipeline_id is None else F.col("pipeline_id") == pipeline_id
+    pipeline_id, catalog_name = flows.filter(chosen).agg(
+        F.min("pipeline_id"), F.min_by("catalog", "pipeline_id")).first()
     started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     state = "FAILED"
     try:
-        table = read_table(spark, root, "order_events")
-        ledger = _ledger(spark, work)
-        earlier = None if full_refresh else _appended(spark, work, ledger)
+        bronze = bronze_table(spark, root, work)
         lines = landing_lines if landing_lines is not None else read_table(spark, root, "order_drops")
-        fresh = lines if full_refresh else lines.join(ledger, "file_path", "left_anti")
-        known = table if earlier is None else table.unionByName(earlier, allowMissingColumns=True)
-        ingest_landed_lines(fresh, known.schema).write.parquet(f"{work}/bronze_appended/{update_id}")
-        first = ledger.select("bronze").first()
-        current = update_id if full_refresh or first is None else first[0]
-        # A run without new files is entered too, with a null path.
-        files = fresh.select("file_path").distinct().union(spark.createDataFrame([(None,)], "file_path string"))
-        files.select("file_path", F.lit(update_id).alias("update_id"), F.lit(current).alias("bronze"),
-                     F.current_timestamp().alias("taken_at")).write.mode("append").parquet(f"{work}/ingested_files")
-        bronze = table.unionByName(_appended(spark, work, _ledger(spark, work)), allowMissingColumns=True)
-        clean, obs = silver.clean_orders_observed(bronze, silver.SILVER_RULES)
-        clean.write.mode("overwrite").parquet(f"{work}/clean_orders")
+        fresh = lines if full_refresh else lines.join(bronze.files(), "file_path", "left_anti")
+        staged = bronze.stage(ingest_landed_lines(fresh, bronze.schema()), fresh.select("file_path").distinct(),
+                              update_id, restarts=full_refresh)
+        folder = f"{work}/runs/{update_id}"
+        clean, obs = silver.clean_orders_observed(bronze.read(staged), silver.SILVER_RULES)
+        clean.write.parquet(f"{folder}/clean_orders")
         counts = silver.observed_counts(obs, silver.SILVER_RULES)
-        written = spark.read.parquet(f"{work}/clean_orders")
-        gold.hourly_order_metrics(written).write.mode("overwrite").parquet(f"{work}/hourly_order_metrics")
-        gold.category_summary(written).write.mode("overwrite").parquet(f"{work}/category_summary")
-        n_silver = sum(p for _, p, _ in counts)
-        silver_table = f"{catalog_name}.silver.clean_orders"
-        next_event = _next_id(spark, root, work, "run_events", "event_id")
-        spark.createDataFrame(
-            [(next_event, update_id, silver_table, "flow_progress", dt.datetime.now(dt.timezone.utc),
-              _details("COMPLETED", n_silver, counts, "clean_orders"))],
-            "event_id bigint, update_id string, table_name string, event_type string, "
-            "event_time timestamp, details string").write.mode("append").parquet(f"{work}/run_events")
-        edges = [("landing.raw.orders_files", f"{catalog_name}.bronze.raw_orders"),
-                 (f"{catalog_name}.bronze.raw_orders", silver_table),
-                 (silver_table, f"{catalog_name}.gold.hourly_order_metrics"),
-                 (silver_table, f"{catalog_name}.gold.category_summary")]
-        next_edge = _next_id(spark, root, work, "table_edges", "edge_id")
+        written = spark.read.parquet(f"{folder}/clean_orders")
+        gold.hourly_order_metrics(written).write.parquet(f"{folder}/hourly_order_metrics")
+        gold.category_summary(written).write.parquet(f"{folder}/category_summary")
         now = dt.datetime.now(dt.timezone.utc)
-        spark.createDataFrame([(next_edge + i, s, t, pipeline_id, now) for i, (s, t) in enumerate(edges)],
-                              "edge_id bigint, source_table string, target_table string, "
-                              "pipeline_id string, recorded_at timestamp") \
-            .write.mode("append").parquet(f"{work}/table_edges")
+        rows = {name: spark.read.parquet(staged.rows if name == "bronze.raw_orders" else f"{folder}/{name.split('.')[1]}")
+                .count() for name in REFRESHED}
+        _record(spark, root, work, "run_events", "event_id", [
+            (update_id, f"{catalog_name}.{name}", "flow_progress", now,
+             _details(n, counts if name == "silver.clean_orders" else None)) for name, n in rows.items()], EVENTS)
+        _record(spark, root, work, "table_edges", "edge_id", [
+            (f"{'landing' if source.startswith('raw.') else catalog_name}.{source}", f"{catalog_name}.{name}",
+             pipeline_id, now) for name, source in REFRESHED.items()], EDGES)
+        bronze.commit(staged, layers=folder)
         state = "COMPLETED"
     finally:
-        spark.createDataFrame([(update_id, pipeline_id, state, started, bool(full_refresh), "API_CALL")],
-                              "update_id string, pipeline_id string, state string, creation_time timestamp, "
-                              "full_refresh boolean, cause string") \
+        spark.createDataFrame([(update_id, pipeline_id, state, started, bool(full_refresh), "API_CALL")], RUNS) \
             .write.mode("append").parquet(f"{work}/flow_runs")
     return update_id
 
@@ -210,4 +209,52 @@ def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh
 def run_refresh_order_tables(spark, root, work: str | None = None, full_refresh: bool = False):
     work = work or scratch_path(spark, "refresh")
     refresh_order_tables(spark, root, work, full_refresh)
-    return spark.read.parquet(f"{work}/hourly_order_metrics").select(*gold.GOLD_HOURLY_COLUMNS)
+    return read_layer(spark, root, work, "hourly_order_metrics").select(*gold.GOLD_HOURLY_COLUMNS)
+
+
+def refresh_report(spark: SparkSession, root: str, work: str, update_id: str) -> DataFrame:
+    """What one run recorded about each table it wrote: source, state, rows and expectation counts."""
+    events = recorded(spark, root, "run_events", work).filter(F.col("update_id") == update_id)
+    run = recorded(spark, root, "flow_runs", work).filter(F.col("update_id") == update_id)
+    edges = recorded(spark, root, "table_edges", work).join(run.select("pipeline_id"), "pipeline_id", "left_semi")
+    sources = edges.groupBy(F.lower("target_table").alias("table")).agg(
+        F.lower(F.max_by("source_table", "edge_id")).alias("source"))
+    checked = (quality.expectation_events(events).groupBy("event_id")
+               .agg(F.sum("failed").alias("failed"), F.sum("passed").alias("passed")))
+    own_name = lambda column: F.regexp_replace(column, r"^[^.]*\.", "")
+    written = F.get_json_object("details", "$.flow_progress.metrics.num_output_rows").cast("bigint")
+    return (events.filter("event_type = 'flow_progress'")
+            .select("event_id", "update_id", F.lower("table_name").alias("table"), written.alias("output_rows"))
+            .join(sources, "table", "left").join(checked, "event_id", "left")
+            .join(run.select("update_id", F.col("state").alias("run_state")), "update_id")
+            .select(own_name("table").alias("table_name"), own_name("source").alias("source_table"),
+                    "run_state", "output_rows", "failed", "passed"))
+
+
+def run_refresh_run_report(spark, root, work: str | None = None, pipeline_id: str | None = None):
+    """Refresh the order tables once and report on the run from its own records."""
+    work = work or scratch_path(spark, "refresh-report")
+    return refresh_report(spark, root, work, refresh_order_tables(spark, root, work, pipeline_id=pipeline_id))
+
+
+REPLAY = ("run_day date, new_files bigint, bronze_rows bigint, bronze_columns int, silver_rows bigint, "
+          "gold_hours bigint, total_orders bigint, total_revenue double, failed bigint, passed bigint")
+
+
+def run_daily_refresh_replay(spark, root, work: str | None = None):
+    """Catch up on the landing files with one refresh for each day of arrival, and describe the tables after each."""
+    ensure_utc(spark)
+    work = work or scratch_path(spark, "refresh-replay")
+    drops = read_table(spark, root, "order_drops").withColumn("_day", utc_day("arrived_at").cast("date"))
+    rows, taken = [], 0
+    for day, in drops.select("_day").distinct().orderBy("_day").collect():
+        update_id = refresh_order_tables(spark, root, work, landing_lines=drops.filter(F.col("_day") == day).drop("_day"))
+        bronze = bronze_table(spark, root, work)
+        files = bronze.files().count()
+        report = refresh_report(spark, root, work, update_id).filter("table_name = 'silver.clean_orders'").first()
+        hours = read_layer(spark, root, work, "hourly_order_metrics").agg(
+            F.count("*"), F.sum("total_orders"), F.sum("total_revenue")).first()
+        rows.append((day, files - taken, bronze.read().count(), len(bronze.schema()), report.output_rows, *hours,
+                     report.failed, report.passed))
+        taken = files
+    return spark.createDataFrame(rows, REPLAY)

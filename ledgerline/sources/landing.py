@@ -14,6 +14,10 @@ fields and ``{"_raw_line": line}``.  Nothing of the input text is lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +54,31 @@ def first_uploads(lines: DataFrame) -> DataFrame:
     return lines.join(first_upload_times(lines), ["file_path", "arrived_at"], "left_semi")
 
 
+def write_landing_files(lines: DataFrame, folder: str) -> None:
+    """Lay lines out as the files they came from, under ``folder``; files of the same path are replaced.
+
+    ``folder`` must be storage that all executors reach, as a path or URI.
+    """
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = fs.FileSystem.from_uri(folder)
+        current, stream = None, None
+        for batch in batches:
+            for path, part in batch.groupby("file_path", sort=False):
+                if path != current:
+                    if stream:
+                        stream.close()
+                    target = f"{base}/{path.lstrip('/')}"
+                    store.create_dir(target.rsplit("/", 1)[0])
+                    current, stream = path, store.open_output_stream(target)
+                stream.write("".join(f"{line}\n" for line in part["line"]).encode())
+        if stream:
+            stream.close()
+        yield from ()
+
+    (lines.repartition("file_path").sortWithinPartitions("file_path", "line_no").select("file_path", "line")
+     .mapInPandas(write, "file_path string").write.format("noop").mode("overwrite").save())
+
+
 def non_blank(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.filter(strip_unicode_space(F.col(line_col)) != F.lit(""))
 

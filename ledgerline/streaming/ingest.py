@@ -1,139 +1,78 @@
-"""Incremental ingestion of landing JSON files into bronze.
+"""Incremental ingestion of landing JSON files into the bronze table.
 
-The file source remembers every file it has taken in the checkpoint, so each
-file path is ingested once across runs and a re-upload under a known path is
-ignored.  The Parquet file sink commits each micro-batch through its own
-metadata log, so readers never see a partial batch and a restart on the same
-checkpoint neither loses nor repeats a file.
+The file source remembers every file path in the checkpoint, so each is taken
+once across runs and a later upload under a known path is ignored.  A
+micro-batch enters the bronze table whole, under its own number, so a batch
+that is replayed after a stop adds nothing twice.
 
-Schema evolution happens between runs: new fields found in the landing files
-are appended to the stored bronze schema (existing types never change) and
-the stream restarts on its checkpoint with the wider schema.
+Unknown fields are looked for in the very lines of a batch, whatever the age of
+their file.  The first one stops the stream: the stored schema gains the field
+and the stream starts again on its checkpoint, with the batch that held it.
 """
 
 from __future__ import annotations
 
-import json
-
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.session import path_exists
 from ledgerline.sources import landing
+from ledgerline.sources.bronze import BronzeTable
 
 # The file source ignores files older than this relative to the newest one.  The
 # horizon lies beyond any file time, so files dated 1970 are taken too.
 MAX_FILE_AGE = "365000d"
 
 
-def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,
-                   path_glob: str | None = None) -> DataFrame:
-    """Streaming lines of the landing files, with the file they came from."""
-    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
+class NewFields(Exception):
+    """A batch held fields that the bronze table did not have; they are in its schema now."""
+
+
+def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming lines of all files under the landing folder, with the file they came from."""
+    reader = (spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    lines = reader.load(landing_path)
-    source_file = F.col("file_path") if "file_path" in lines.columns else F.col("_metadata.file_path")
-    return lines.select(source_file.alias("file_path"), F.col("value").alias("line"))
-
-
-def save_schema(spark: SparkSession, schema: T.StructType, location: str,
-                inferred_through: str | None = None) -> None:
-    """Store the bronze schema and the newest landing-file time it has seen."""
-    spark.createDataFrame([(schema.json(), inferred_through)], "schema string, inferred_through string") \
-        .coalesce(1).write.mode("overwrite").json(location)
-
-
-def load_schema_state(spark: SparkSession, location: str) -> tuple[T.StructType | None, str | None]:
-    if not path_exists(spark, location):
-        return None, None
-    row = spark.read.schema("schema string, inferred_through string").json(location).first()
-    if row is None or row["schema"] is None:
-        return None, None
-    return T.StructType.fromJson(json.loads(row["schema"])), row["inferred_through"]
-
-
-def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
-    return load_schema_state(spark, location)[0]
-
-
-def evolve_schema(spark: SparkSession, bronze_schema: T.StructType, landing_lines: DataFrame,
-                  schema_location: str) -> T.StructType:
-    """Stored bronze schema widened by fields first seen in ``landing_lines``; saved for the next run."""
-    current = load_schema(spark, schema_location) or bronze_schema
-    added = landing.added_fields(landing.non_blank(landing_lines), current)
-    wide = landing.widen_schema(current, added)
-    if added or load_schema(spark, schema_location) is None:
-        save_schema(spark, wide, schema_location)
-    return wide
-
-
-def evolve_schema_from_files(spark: SparkSession, bronze_schema: T.StructType, landing_path: str,
-                             schema_location: str, path_glob: str | None = None) -> T.StructType:
-    """Widen the stored schema with fields of files that arrived since the last inference.
-
-    Only files modified after the time stored with the schema are read, so
-    each run's inference pass covers new files, not the whole landing zone.
-    """
-    current, through = load_schema_state(spark, schema_location)
-    current = current or bronze_schema
-
-    def reader():
-        r = spark.read
-        if path_glob:
-            r = r.option("pathGlobFilter", path_glob)
-        return r.option("modifiedAfter", through) if through else r
-
-    lines = reader().text(landing_path).select(F.col("_metadata.file_path").alias("file_path"),
-                                               F.col("value").alias("line"))
-    # File times come from the listing alone; binaryFile reads no content
-    # unless its content column is selected.
-    newest = (reader().format("binaryFile").load(landing_path)
-              .agg(F.date_format(F.max("modificationTime"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0])
-    added = landing.added_fields(landing.non_blank(lines), current)
-    wide = landing.widen_schema(current, added)
-    save_schema(spark, wide, schema_location, newest or through)
-    return wide
-
-
-def bronze_stream(lines: DataFrame, bronze_schema: T.StructType) -> DataFrame:
-    """Streaming bronze rows: parsed, rescued and stamped with the micro-batch clock."""
-    base = [f for f in bronze_schema.fields]
-    order_fields = landing.order_fields_schema(bronze_schema)
-    parsed = landing.parse_order_lines(landing.non_blank(lines), order_fields)
-    cols = []
-    for f in base:
-        if f.name == landing.INGESTED_AT:
-            cols.append(F.current_timestamp().alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return parsed.select(*cols)
-
-
-def start_ingestion(spark: SparkSession, landing_path: str, bronze_path: str, checkpoint: str,
-                    bronze_schema: T.StructType, max_files_per_trigger: int | None = None,
-                    available_now: bool = True, path_glob: str | None = None) -> StreamingQuery:
-    """Start the landing-to-bronze stream; ``bronze_schema`` must already hold added fields."""
-    rows = bronze_stream(landing_stream(spark, landing_path, max_files_per_trigger, path_glob), bronze_schema)
-    writer = (rows.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+    return reader.load(landing_path).select(F.col("_metadata.file_path").alias("file_path"),
+                                            F.col("value").alias("line"))
+
+
+def _take_batch(table: BronzeTable, source: str):
+    def take(lines: DataFrame, number: int) -> None:
+        batch = f"{source}#{number}"
+        if batch in table.batches():
+            return
+        schema = table.schema()
+        filled = landing.non_blank(lines)
+        added = landing.added_fields(filled, schema)
+        if added:
+            table.widen(added)
+            raise NewFields(", ".join(name for name, _ in added))
+        parsed = landing.parse_order_lines(filled, landing.order_fields_schema(schema))
+        table.commit(table.stage(landing.bronze_rows(parsed, schema), lines.select("file_path").distinct(), batch))
+    return take
+
+
+def start_ingestion(spark: SparkSession, landing_path: str, table: BronzeTable, checkpoint: str,
+                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from the landing folder to the table; it fails at the first unknown field."""
+    writer = (landing_stream(spark, landing_path, max_files_per_trigger).writeStream
+              .foreachBatch(_take_batch(table, checkpoint)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start(bronze_path)
-
-
-def ingest_once(spark: SparkSession, landing_path: str, bronze_path: str, checkpoint: str,
-                base_schema: T.StructType, schema_location: str, path_glob: str | None = None) -> None:
-    """One ingestion run: evolve the schema over newly arrived files, then drain new files."""
-    wide = evolve_schema_from_files(spark, base_schema, landing_path, schema_location, path_glob)
-    q = start_ingestion(spark, landing_path, bronze_path, checkpoint, wide, path_glob=path_glob)
-    q.awaitTermination()
-
-
-def read_bronze_appends(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Rows committed by the ingestion stream (the sink's log hides uncommitted files)."""
-    return spark.read.option("mergeSchema", "true").parquet(bronze_path)
+    return writer.start()
+
+
+def ingest(spark: SparkSession, landing_path: str, table: BronzeTable, checkpoint: str,
+           max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
+    """Ingest all new files, or go on until the query is stopped; unknown fields restart the stream."""
+    while True:
+        known = table.schema()
+        query = start_ingestion(spark, landing_path, table, checkpoint, max_files_per_trigger, available_now)
+        try:
+            query.awaitTermination()
+            return
+        except StreamingQueryException:
+            if table.schema() == known:
+                raise

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from ledgerline.plans import landing as plans, orders, refresh
 from ledgerline.sources import landing
-from ledgerline.sources.tables import read_table
-from ledgerline.streaming import ingest
+from ledgerline.sources.tables import read_table, table_path
+from ledgerline.sources.bronze import BronzeTable
 
 BRONZE = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("order_id", T.StringType()),
@@ -80,9 +80,10 @@ def test_text_after_an_object_and_times_without_a_date_are_rescued(spark):
 
 
 def test_evolved_schema_is_stored_for_ingestion(spark, small, tmp_path):
-    rows = plans.run_evolve_bronze_schema(spark, small, f"{tmp_path}/schema").collect()
+    rows = plans.run_evolve_bronze_schema(spark, small, f"{tmp_path}/bronze").collect()
     assert [r.column_name for r in rows if r.is_new] == ["gift_wrap"]
-    assert ingest.load_schema(spark, f"{tmp_path}/schema").names == [r.column_name for r in rows]
+    bronze = BronzeTable(spark, f"{tmp_path}/bronze", table_path(small, "order_events"))
+    assert bronze.schema().names == [r.column_name for r in rows]
 
 
 def test_published_tables_have_the_counts_of_their_jobs(spark, small):

@@ -14,17 +14,19 @@ RUNS = "update_id string, pipeline_id string, state string, creation_time timest
 FLOWS = "pipeline_id string, pipeline_name string, state string"
 
 
-def test_flow_health(spark):
-    flows = spark.createDataFrame([("p1", "nightly", "RUNNING"), ("p2", "idle", None),
-                                   ("p3", "never", "IDLE")], FLOWS)
-    rs = spark.createDataFrame([("u1", "p1", "FAILED", D), ("u2", "p1", "COMPLETED", D + dt.timedelta(1)),
-                                ("a", "p2", "FAILED", D), ("b", "p2", None, D), ("x", "ghost", "FAILED", D)], RUNS)
-    got = {r.pipeline_id: r for r in runs.flow_health(flows, rs).collect()}
-    assert (got["p1"].state, got["p1"].last_update_state) == ("RUNNING", "COMPLETED")
-    assert (got["p2"].state, got["p2"].last_update_state) == ("UNKNOWN", "UNKNOWN")  # tie: greatest update_id
-    assert (got["p3"].last_update_state, got["p3"].last_update_time) == ("NO_RUNS", None)
-    assert "ghost" not in got
-    assert runs.flow_health(flows, rs, "nope").count() == 0
+def test_flow_health_shows_the_newest_run_of_each_pipeline(spark):
+    hours = [7, 3, 9, 9, 1]
+    flows = spark.createDataFrame([(f"flow-{i}", f"load {i}", state) for i, state in enumerate(
+        ["IDLE", "FAILED", None])], FLOWS)
+    states = ["CANCELED", "QUEUED", None, "RUNNING", "COMPLETED"]
+    rs = spark.createDataFrame(
+        [(f"run-{k}", f"flow-{k % 2}", states[k], D + dt.timedelta(hours=h)) for k, h in enumerate(hours)]
+        + [("run-9", "flow-unlisted", "COMPLETED", D)], RUNS)
+    got = {r.pipeline_id: (r.state, r.last_update_state, r.last_update_time) for r in runs.flow_health(flows, rs).collect()}
+    assert got == {"flow-0": ("IDLE", "UNKNOWN", D + dt.timedelta(hours=9)),
+                   "flow-1": ("FAILED", "RUNNING", D + dt.timedelta(hours=9)),
+                   "flow-2": ("UNKNOWN", "NO_RUNS", None)}
+    assert [r.pipeline_id for r in runs.flow_health(flows, rs, "flow-1").collect()] == ["flow-1"]
 
 
 def test_last_success_and_streaks(spark):

@@ -1,6 +1,7 @@
 """Silver, gold and order reports, against hand-made rows and reference SQL."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,27 +12,29 @@ from ledgerline.plans import orders
 from tests.oracle import assert_same_rows
 
 T = dt.datetime(2024, 11, 5, 9, 30)
+HOUR = dt.datetime(2024, 11, 5, 9)
 SCHEMA = ("id bigint, order_id string, customer_id string, unit_price double, discount double, "
           "event_timestamp timestamp, ingestion_timestamp timestamp, data string")
 
 
-def test_dedup_keeps_earliest_ingested(spark):
-    rows = [
-        (2, "A-17", "C", 1.0, 0.1, T, T + dt.timedelta(seconds=5), "later"),
-        (1, "A-17", "C", 1.0, 0.1, T, T, "kept"),
-        (3, "B-40", "C", 1.0, 0.1, T, T, "single"),
-        (4, "A-17", "C", 1.0, 0.1, T + dt.timedelta(hours=1), T, "other time"),
-        (None, None, None, 1.0, 0.1, T, T, "null a"),
-        (5, None, None, 1.0, 0.1, T, T, "null b"),
-    ]
+def test_dedup_equals_a_loop_over_random_rows(spark):
+    """Made-up rows with few ids and times, so that many share both."""
+    draw = random.Random(11)
+    rows = [(draw.choice([None, i]), draw.choice(["x", "y", None, ""]), "c", 1.0, 0.0,
+             draw.choice([T, T + dt.timedelta(days=1), None]), T + dt.timedelta(minutes=draw.randrange(90)), str(i))
+            for i in range(400)]
+    first = {}
+    for row in rows:
+        rank = (row[6], row[0] is None, row[0] or 0)
+        key = (row[1], row[5])
+        if key not in first or rank < first[key]:
+            first[key] = rank
     df = spark.createDataFrame(rows, SCHEMA)
-    out = {(r.order_id, r.event_timestamp): r.data for r in silver.deduplicate_orders(df).collect()}
-    assert len(out) == 4
-    assert out[("A-17", T)] == "kept"
-    assert out[(None, T)] == "null b"  # equal ingestion time: smallest id, nulls last
-    counts = {r.expectation: (r.passed, r.failed)
-              for r in silver.expectation_counts(silver.deduplicate_orders(df), silver.SILVER_RULES).collect()}
-    assert counts["valid_order_id"] == (3, 1)
+    out = silver.deduplicate_orders(df)
+    got = {(r.order_id, r.event_timestamp): (r.ingestion_timestamp, r.id is None, r.id or 0) for r in out.collect()}
+    assert got == first and out.count() == len(first)
+    counts = silver.expectation_counts(out, silver.SILVER_RULES).first()
+    assert counts.failed == sum(order_id is None for order_id, _ in first)
 
 
 def test_empty_order_id_passes_and_counts(spark):
@@ -41,17 +44,26 @@ def test_empty_order_id_passes_and_counts(spark):
     assert clean.count() == 1
     assert clean.first().dq_score == pytest.approx(0.6, abs=1e-6)
     g = gold.hourly_order_metrics(clean).first()
-    assert (g.total_orders, g.total_revenue, g.hour_start) == (1, 5.0, T)
+    assert (g.total_orders, g.total_revenue, g.hour_start) == (1, 5.0, HOUR)
 
 
 def test_empty_hours_have_no_row_and_revenue_is_unit_price(spark):
     rows = [(1, "A", "C", 10.0, None, T, T, ""), (2, "B", "C", None, 0.2, T + dt.timedelta(hours=2), T, ""),
-            (3, "C", "C", -4.0, 0.1, T + dt.timedelta(minutes=59), T, "")]
+            (3, "C", "C", -4.0, 0.1, T + dt.timedelta(minutes=29), T, "")]
     df = spark.createDataFrame(rows, SCHEMA).withColumns({"category": F.lit("x"), "quantity": F.lit(3)})
     g = {r.hour_start: r for r in gold.hourly_order_metrics(silver.clean_orders(df)).collect()}
-    assert sorted(g) == [T, T + dt.timedelta(hours=2)]
-    assert g[T].total_revenue == 6.0 and g[T].avg_discount == pytest.approx(0.1)
-    assert g[T + dt.timedelta(hours=2)].total_revenue is None
+    later = HOUR + dt.timedelta(hours=2)
+    assert sorted(g) == [HOUR, later]
+    assert g[HOUR].total_revenue == 6.0 and g[HOUR].avg_discount == pytest.approx(0.1)
+    assert g[later].total_revenue is None
+
+
+def test_recent_hours_reach_back_from_the_end_of_bronze(spark, small):
+    got = [r.hour_start for r in orders.run_recent_hourly_metrics(spark, small).collect()]
+    since = dt.datetime(2024, 12, 23)
+    filled = {r.hour_start for r in orders.gold_hourly(spark, small).collect() if r.hour_start >= since}
+    assert got == sorted(filled, reverse=True) and got
+    assert orders.run_recent_hourly_metrics(spark, small, n_hours=0).count() == 0
 
 
 def _job(name):
