@@ -12,11 +12,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.time import utc_day
+from ledgerline.functions.time import hour_start, utc_day
 from ledgerline.models import bundle, forecaster
 from ledgerline.models.isolation_forest import fit_detector, score_forest
 from ledgerline.operators import features as feat
-from ledgerline.operators import gold, silver
+from ledgerline.operators import demand, gold, silver
 from ledgerline.plans.orders import gold_hourly, silver_orders
 from ledgerline.session import checkpoint_root, ensure_utc, path_exists, scratch_path
 from ledgerline.sources.tables import read_table, table_path
@@ -374,3 +374,16 @@ def run_category_anomaly_scores(spark, root):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def product_hours(spark, root):
+    """Orders of each product in every UTC hour with any, stored once."""
+    checkpoint_root(spark)
+    timed = silver_orders(spark, root).filter("event_timestamp is not null and product_id is not null")
+    return (timed.groupBy("product_id", hour_start("event_timestamp").alias("hour_start"))
+            .agg(F.count("*").alias("orders")).checkpoint())
+
+
+def run_product_demand_forecasts(spark, root):
+    """Every product's orders expected in the hour after the last one in bronze."""
+    return demand.next_hour_by_series(product_hours(spark, root), "product_id")
