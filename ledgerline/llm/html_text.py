@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,10 +24,13 @@ _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 # Elements whose content is never text of the page.
-RAW = frozenset("script style noscript template title textarea iframe object svg math select canvas audio video".split())
+RAW = frozenset("""script style noscript template title textarea iframe object svg select canvas audio video
+    annotation annotation-xml""".split())
 # Elements that do not end a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp
-    small span strike strong sub sup time tt u var wbr br button input nobr picture source""".split())
+    small span strike strong sub sup time tt u var wbr br button input nobr picture source
+    math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover mpadded
+    semantics""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends an open element of its own kind, up to the nearest of the elements beside it.
 SIBLINGS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table",
@@ -61,6 +65,12 @@ class Page:
 
     def _read(self, html: str) -> None:
         open_elements, run, linked, in_link, at = [0], [], 0, False, 0
+        # Tags of the open elements, and how many of each, so that deep pages take no longer at every tag.
+        tags, count = [self.tag[0]], Counter()
+
+        def close_from(place: int) -> None:
+            count.subtract(tags[place:])
+            del open_elements[place:], tags[place:]
 
         def end_run() -> None:
             nonlocal run, linked
@@ -79,7 +89,8 @@ class Page:
                 continue
             closing = bool(match["end"] or match["end2"])
             if tag in RAW:
-                if not closing and not html.endswith("/>", 0, at):
+                # Only drawings can end in their own tag; the slash of other tags means nothing.
+                if not closing and not (tag == "svg" and html.endswith("/>", 0, at)):
                     end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
                     at = end.end() if end else len(html)
                 continue
@@ -91,21 +102,20 @@ class Page:
                 continue
             end_run()
             in_link = False
-            tags = [self.tag[i] for i in open_elements]
             if closing:
-                if tag in tags[1:]:
-                    del open_elements[len(tags) - 1 - tags[::-1].index(tag):]
+                if count[tag] > 0:
+                    close_from(next(i for i in range(len(tags) - 1, 0, -1) if tags[i] == tag))
                 continue
             if tag in ("html", "body", "head"):
                 continue
             if tags[-1] == "p" and tag not in VOID:
-                open_elements.pop()
+                close_from(len(tags) - 1)
             elif tag in SIBLINGS:
                 for i in range(len(tags) - 1, 0, -1):
                     if tags[i] in SIBLINGS[tag].split():
                         break
                     if tags[i] == tag or {tags[i], tag} in ({"dt", "dd"}, {"td", "th"}):
-                        del open_elements[i:]
+                        close_from(i)
                         break
             if tag in VOID:
                 continue
@@ -117,6 +127,8 @@ class Page:
                 if _HIDDEN.search(attributes):
                     names |= _NAME_GROUP["popup"]
             open_elements.append(self._add(tag, open_elements[-1], names))
+            tags.append(tag)
+            count[tag] += 1
         if at < len(html):
             run.append(html[at:])
         end_run()

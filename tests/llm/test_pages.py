@@ -63,3 +63,11 @@ def test_models_tell_rejected_from_accepted_spelling(spark):
     rows += [(700, "http://quiet-garden7.org/page/7"), (701, "http://zz-win-bets3.org/es/xx-3")]
     result = url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES)
     assert {r.page_id: r.verdict for r in result.where("page_id >= 700").collect()} == {700: "allow", 701: "block"}
+
+
+def test_scripts_formulas_and_deep_pages():
+    page = html_text.Page("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p>"
+                          "<script src=a />var hidden;</script><p>next <svg/>one")
+    assert [text for text in page.text if text] == ["Let x=2 hold.", "next one"]
+    deep = html_text.Page("<div>" * 80_000 + "text" + "</div>" * 80_000)
+    assert [text for text in deep.text if text] == ["text"]
