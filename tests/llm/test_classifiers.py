@@ -30,6 +30,28 @@ def test_quality_on_labels_not_read_for_training(spark, middle):
     assert row[0] > 0.95 and row[1] > 0.8
 
 
+def test_quality_learns_from_unlabelled_documents_of_any_number(spark, documents_of, monkeypatch):
+    """Made-up texts. Words of the second half occur in no labelled text; their source tells what they are worth."""
+    monkeypatch.setattr(quality, "TAUGHT_ROWS", 200)
+    rows = []
+    for i in range(6000):
+        words = ("calm river stone " if i % 2 else "zap wham pow ") if i < 200 else ("quiet meadow lark " if i % 2 else "bing bong bang ")
+        rows.append((i, words * 8, "books" if i % 2 else "spam"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    model = quality.train_quality_model(documents_of(rows), labels)
+    # The same words from a source never seen: only the text view can tell them apart.
+    unseen = documents_of([(i, ("quiet meadow lark " if i % 2 else "bing bong bang ") * 8, "new") for i in range(20)])
+    assert all((r.text_score > 0.5) == (r.doc_id % 2 == 1) for r in quality.score_quality(unseen, model).collect())
+
+
+def test_quality_without_labels_of_both_classes(spark, documents_of):
+    documents = documents_of([(1, "some words here", "a"), (2, None, None)])
+    for labels, score in (([], 0.5), ([(1, 1), (9, 0)], 1.0), ([(1, 0), (2, None)], 0.0)):
+        model = quality.train_quality_model(documents, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert [r.score for r in quality.score_quality(documents, model).collect()] == [score, score]
+    assert quality.score_quality(documents.limit(0), model).collect() == []
+
+
 def test_mix_reaches_the_target_weights(spark, middle):
     documents = spark.read.parquet(f"{middle}/documents.parquet")
     weights = {"en": 0.4, "de": 0.25, "fr": 0.2, "es": 0.15}
