@@ -237,6 +237,34 @@ HAVING bool_or(hour_sin IS NULL OR hour_cos IS NULL OR is_weekend IS NULL OR lag
                OR lag_3h IS NULL OR rolling_mean_3h IS NULL OR rolling_mean_6h IS NULL OR rolling_std_6h IS NULL)
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (
+  SELECT DISTINCT customer_id, product_id FROM order_events
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id <> '' AND upper(trim(customer_id)) <> 'CUST_0'
+), buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY 1),
+pairs AS (
+  SELECT a.product_id, b.product_id AS related_product_id, count(*) AS shared_customers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY 1, 2
+), scored AS (
+  SELECT p.*, p.shared_customers / (x.n + y.n - p.shared_customers) AS similarity
+  FROM pairs p JOIN buyers x ON x.product_id = p.product_id JOIN buyers y ON y.product_id = p.related_product_id
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_product_id) AS rank,
+       related_product_id, shared_customers, similarity
+FROM scored QUALIFY rank <= 10
+"""
+
+FORGET_INACTIVE_CUSTOMERS_SQL = """
+WITH forgotten AS (
+  SELECT upper(trim(customer_id)) AS person FROM order_events WHERE trim(customer_id) <> ''
+  GROUP BY 1 HAVING max(event_timestamp) < TIMESTAMPTZ '2024-12-24 00:00:00+00' - INTERVAL 14 DAY
+)
+SELECT id, order_id, CASE WHEN upper(trim(customer_id)) NOT IN (FROM forgotten) THEN customer_id END AS customer_id,
+       product_id, quantity, unit_price, event_timestamp, ingestion_timestamp
+FROM order_events
+"""
+
 REFERENCE_SQL.update({
     "normalize_categories": NORMALIZE_CATEGORIES_SQL,
     "mask_customer_ids": MASK_CUSTOMER_IDS_SQL,
@@ -249,4 +277,5 @@ REFERENCE_SQL.update({
     "last_successful_run": LAST_SUCCESSFUL_RUN_SQL,
     "table_lineage": TABLE_LINEAGE_SQL,
     "invalid_forecast_requests": INVALID_FORECAST_REQUESTS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
 })

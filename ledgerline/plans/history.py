@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import drift, gold, order_history, repair, run_log, silver
+from ledgerline.operators import customers, drift, gold, order_history, repair, run_log, silver
 from ledgerline.plans.forecasting import FEATURES, split_rows
-from ledgerline.session import ensure_utc, scratch_path
+from ledgerline.plans.refresh import publish_layers
+from ledgerline.session import checkpoint_root, ensure_utc, scratch_path
+from ledgerline.sources import catalog
 from ledgerline.sources.tables import read_table
 
 
@@ -60,3 +62,23 @@ def run_repair_rescued_prices(spark, root, work: str | None = None):
     gold.category_summary(clean).write.parquet(f"{work}/category_summary")
     return repair.repaired_hours(clean, spark.read.parquet(f"{work}/hourly_order_metrics")).select(
         "hour_start", "repaired_orders", "added_revenue", F.col("total_revenue"))
+
+
+def run_products_bought_together(spark, root, guest_id: str = "CUST_0"):
+    return customers.products_bought_together(_read(spark, root, "order_events"), guest_id)
+
+
+def run_forget_inactive_customers(spark, root, as_of: str = "2024-12-24 00:00:00", inactive_days: int = 14,
+                                  database: str | None = None):
+    """Bronze after erasing long-inactive customers from it and rebuilding silver and both gold tables.
+
+    Overwriting the tables deletes the files that held the ids.
+    """
+    db = catalog.scratch_database(spark, database)
+    publish_layers(spark, _read(spark, root, "order_events"), db)
+    bronze = spark.table(f"{db}.raw_orders")
+    checkpoint_root(spark)
+    # Checkpointing cuts the rows loose from the table they are about to replace.
+    erased = customers.forget_customers(bronze, customers.inactive_customers(bronze, as_of, inactive_days)).checkpoint()
+    publish_layers(spark, erased, db)
+    return spark.table(f"{db}.raw_orders")
