@@ -126,19 +126,24 @@ def run_incremental_hourly_refresh(spark, root, table_root: str | None = None):
 
     The stored table is only appended to: the recomputed hours go in with the
     number of their run, and readers take each hour's row of the latest run.
-    Files of other hours are not written again.
+    Files of other hours are not written again. Bronze is stored by event day,
+    and the merge reads only the days of new orders.
     """
-    bronze = _bronze(spark, root)
-    path = f"{table_root or scratch_path(spark, 'gold-hourly')}/hourly_order_metrics"
+    folder = table_root or scratch_path(spark, "gold-hourly")
+    bronze, path = merge.store_by_day(_bronze(spark, root), f"{folder}/raw_orders"), f"{folder}/hourly_order_metrics"
     merge.append_hours(gold.hourly_order_metrics(silver.clean_orders(bronze)), path, run=0)
-    merge.append_hours(merge.recompute_touched_hours(bronze, ingested_once(spark, root)), path, run=1)
+    new = ingested_once(spark, root)
+    merge.append_hours(merge.recompute_touched_hours(merge.on_touched_days(bronze, new), new), path, run=1)
     return merge.latest_hours(spark.read.parquet(path)).select(
         *gold.GOLD_HOURLY_COLUMNS, (F.col("run") == 1).alias("touched"))
 
 
 def run_upsert_category_dimension(spark, root, database: str | None = None):
-    """Category dimension after merging newly ingested orders into the stored table."""
-    bronze = _bronze(spark, root)
+    """Category dimension after merging newly ingested orders into the stored table.
+
+    Bronze is stored by event day, and the merge reads only the days of new orders.
+    """
+    bronze = merge.store_by_day(_bronze(spark, root), f"{scratch_path(spark, 'bronze-by-day')}/raw_orders")
     db = catalog.scratch_database(spark, database)
     name = f"{db}.category_summary"
     catalog.publish(gold.category_summary(silver.clean_orders(bronze)), name,
@@ -146,7 +151,7 @@ def run_upsert_category_dimension(spark, root, database: str | None = None):
     new = ingested_once(spark, root)
     # Checkpointing cuts the merged rows loose from the table they are about to replace.
     checkpoint_root(spark)
-    merged = merge.merge_category_summary(spark.table(name), merge.new_silver_pairs(bronze, new),
+    merged = merge.merge_category_summary(spark.table(name), merge.new_silver_pairs(merge.on_touched_days(bronze, new), new),
                                           merge.touched_categories(new)).checkpoint()
     catalog.overwrite_keeping_metadata(merged.drop("updated"), name)
     flags = merged.select("category_clean", "updated")
