@@ -69,16 +69,19 @@ class SegmentIndex:
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``code``: one bit for each of the first 64 components, set where it is positive.
+    """``vec_id`` and ``code``: one bit for each of up to 64 components, set where it is positive.
 
     Null vectors have no code. Shorter vectors leave the upper bits at zero; null and NaN components give zero bits.
+    A longer vector raises an error, as its code would leave components out.
     """
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.zeros((len(batch), 64), bool)
             for row, vector in zip(bits, batch["embedding"]):
-                row[:len(vector)] = np.asarray(vector[:64], float) > 0
+                if len(vector) > 64:
+                    raise ValueError(f"a code has 64 bits, but a vector has {len(vector)} components")
+                row[:len(vector)] = np.asarray(vector, float) > 0
             yield pd.DataFrame({"vec_id": batch["vec_id"],
                                 "code": np.packbits(bits, axis=1, bitorder="little").view("<i8")[:, 0]})
 

@@ -60,3 +60,11 @@ def test_empty_tables(vectors):
     codes = code_search.sign_codes(none)
     assert code_search.nearest_codes(codes, codes).collect() == []
     assert code_search.sign_codes(table).where("vec_id = 1000").collect() == []
+
+
+def test_vectors_longer_than_a_code_are_refused(spark):
+    table = spark.createDataFrame([(1, [1.0] * 64)], "vec_id long, embedding array<float>")
+    assert [r.code for r in code_search.sign_codes(table).collect()] == [-1]
+    longer = spark.createDataFrame([(1, [1.0] * 65)], table.schema)
+    with pytest.raises(Exception, match="65 components"):
+        code_search.sign_codes(longer).collect()
