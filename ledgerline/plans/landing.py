@@ -17,7 +17,7 @@ from ledgerline.session import checkpoint_root, ensure_utc, scratch_path
 from ledgerline.sources import catalog, landing
 from ledgerline.sources.bronze import BronzeTable
 from ledgerline.sources.tables import read_table, table_path
-from ledgerline.streaming import ingest
+from ledgerline.streaming import file_quality, ingest
 
 
 def _bronze(spark, root) -> DataFrame:
@@ -106,6 +106,21 @@ def run_resume_order_ingestion(spark, root, work: str | None = None, files_at_on
     return bronze.read_appended()
 
 
+def run_landing_file_quality(spark, root, work: str | None = None, files_at_once: int | None = None):
+    """New, known, rescued and invalid rows of every landing file, counted while the files stream into silver.
+
+    Later uploads arrive after a restart of the stream, which ignores them.
+    """
+    drops, work = _drops(spark, root), work or scratch_path(spark, "file-quality")
+    bronze = BronzeTable(spark, f"{work}/bronze", table_path(root, "order_events"))
+    known = merge.store_by_day(_bronze(spark, root).select(*silver.DEDUP_KEYS), f"{work}/known_pairs")
+    later = drops.join(landing.first_upload_times(drops), ["file_path", "arrived_at"], "left_anti").select(drops.columns)
+    for uploads in (landing.first_uploads(drops).select(drops.columns), later):
+        uploads.repartition("file_path").write.mode("append").parquet(f"{work}/lines")
+        file_quality.judge_files(spark, f"{work}/lines", drops.schema, bronze, known, f"{work}/checkpoint", files_at_once)
+    return file_quality.file_report(bronze)
+
+
 def run_rescue_malformed_lines(spark, root):
     return landing.rescued_lines(_drops(spark, root), _bronze(spark, root).schema)
 
