@@ -20,7 +20,7 @@ from ledgerline.functions.time import utc_day
 from ledgerline.operators import gold, quality, silver
 from ledgerline.session import ensure_utc, path_exists, scratch_path
 from ledgerline.sources import catalog
-from ledgerline.sources.bronze import BronzeTable
+from ledgerline.sources.bronze import BronzeTable, StagedBatch
 from ledgerline.sources.landing import ingest_landed_lines
 from ledgerline.sources.tables import ORDER_FIELDS, read_table, table_path
 
@@ -151,6 +151,21 @@ def read_layer(spark: SparkSession, root: str, work: str, name: str) -> DataFram
     return bronze.read() if name == "raw_orders" else spark.read.parquet(f"{bronze.layers()}/{name}")
 
 
+def write_silver(bronze: BronzeTable, lines: DataFrame, update_id: str, folder: str,
+                 full_refresh: bool = False) -> tuple[StagedBatch, list[tuple[str, int, int]]]:
+    """The first half of a refresh: new bronze rows and the silver table that they give, in new folders.
+
+    Returns the staged rows and the expectation counts of silver. Readers see
+    neither until the batch is committed, so a run that ends here changes nothing.
+    """
+    fresh = lines if full_refresh else lines.join(bronze.files(), "file_path", "left_anti")
+    staged = bronze.stage(ingest_landed_lines(fresh, bronze.schema()), fresh.select("file_path").distinct(),
+                          update_id, restarts=full_refresh)
+    clean, obs = silver.clean_orders_observed(bronze.read(staged), silver.SILVER_RULES)
+    clean.write.parquet(f"{folder}/clean_orders")
+    return staged, silver.observed_counts(obs, silver.SILVER_RULES)
+
+
 def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh: bool = False,
                          landing_lines: DataFrame | None = None, pipeline_id: str | None = None) -> str:
     """One refresh run; returns its update_id.
@@ -179,13 +194,8 @@ def refresh_order_tables(spark: SparkSession, root: str, work: str, full_refresh
     try:
         bronze = bronze_table(spark, root, work)
         lines = landing_lines if landing_lines is not None else read_table(spark, root, "order_drops")
-        fresh = lines if full_refresh else lines.join(bronze.files(), "file_path", "left_anti")
-        staged = bronze.stage(ingest_landed_lines(fresh, bronze.schema()), fresh.select("file_path").distinct(),
-                              update_id, restarts=full_refresh)
         folder = f"{work}/runs/{update_id}"
-        clean, obs = silver.clean_orders_observed(bronze.read(staged), silver.SILVER_RULES)
-        clean.write.parquet(f"{folder}/clean_orders")
-        counts = silver.observed_counts(obs, silver.SILVER_RULES)
+        staged, counts = write_silver(bronze, lines, update_id, folder, full_refresh)
         written = spark.read.parquet(f"{folder}/clean_orders")
         gold.hourly_order_metrics(written).write.parquet(f"{folder}/hourly_order_metrics")
         gold.category_summary(written).write.parquet(f"{folder}/category_summary")
@@ -258,3 +268,35 @@ def run_daily_refresh_replay(spark, root, work: str | None = None):
                      report.failed, report.passed))
         taken = files
     return spark.createDataFrame(rows, REPLAY)
+
+
+# How many orders a layer table stands for; bronze also holds copies and broken lines.
+ORDER_COUNTS = {"raw_orders": "CAST(NULL AS bigint)", "clean_orders": "count(*)",
+                "hourly_order_metrics": "sum(total_orders)", "category_summary": "sum(lifetime_orders)"}
+
+
+def layer_sizes(spark: SparkSession, root: str, work: str) -> list[tuple[str, int, int | None]]:
+    """Name, rows and orders of the four layer tables, as readers see them now."""
+    return [(name, *read_layer(spark, root, work, name).agg(F.count("*"), F.expr(orders)).first())
+            for name, orders in ORDER_COUNTS.items()]
+
+
+def run_interrupted_refresh_recovery(spark, root, work: str | None = None):
+    """What readers see before a refresh, after one that died once silver was written, and after the next.
+
+    The dead run leaves its files where they are and no record of its own. The
+    next run takes up the landing files that it had read.
+    """
+    ensure_utc(spark)
+    work = work or scratch_path(spark, "refresh-recovery")
+    drops = read_table(spark, root, "order_drops")
+    # A refresh without landing files publishes the tables of the stored orders.
+    refresh_order_tables(spark, root, work, landing_lines=drops.limit(0))
+    sizes = {"before": layer_sizes(spark, root, work)}
+    dead = str(uuid.uuid4())
+    write_silver(bronze_table(spark, root, work), drops, dead, f"{work}/runs/{dead}")
+    sizes["interrupted"] = layer_sizes(spark, root, work)
+    refresh_order_tables(spark, root, work)
+    sizes["recovered"] = layer_sizes(spark, root, work)
+    return spark.createDataFrame([(stage, *size) for stage, tables in sizes.items() for size in tables],
+                                 "stage string, table_name string, row_count bigint, order_count bigint")

@@ -103,3 +103,23 @@ def test_readers_keep_the_old_tables_until_a_refresh_ends(spark, small, tmp_path
     assert _new_orders(spark, small, work) == ["n1", "n2"]
     states = [r.state for r in spark.read.parquet(f"{work}/flow_runs").orderBy("creation_time").collect()]
     assert sorted(states) == ["COMPLETED", "COMPLETED", "FAILED"]
+
+
+def test_recovery_ends_like_one_uninterrupted_refresh(spark, small, tmp_path):
+    work, whole = str(tmp_path / "recovery"), str(tmp_path / "whole")
+    found = {(r.stage, r.table_name): (r.row_count, r.order_count)
+             for r in refresh.run_interrupted_refresh_recovery(spark, small, work).collect()}
+    refresh.refresh_order_tables(spark, small, whole)
+    want = {name: (rows, orders) for name, rows, orders in refresh.layer_sizes(spark, small, whole)}
+    bronze = read_table(spark, small, "order_events")
+    assert len(found) == 12
+    for name in refresh.LAYER_TABLES:
+        assert found["interrupted", name] == found["before", name]
+        assert found["recovered", name] == want[name]
+    for name in ("raw_orders", "clean_orders"):
+        orders = lambda folder: refresh.read_layer(spark, small, folder, name).select("id", "order_id", "event_timestamp")
+        assert orders(work).exceptAll(orders(whole)).isEmpty()
+    assert found["before", "raw_orders"] == (bronze.count(), None)
+    assert found["before", "clean_orders"][0] == silver.clean_orders(bronze).count()
+    runs = spark.read.parquet(f"{work}/flow_runs").collect()
+    assert [r.state for r in runs] == ["COMPLETED"] * 2
