@@ -8,6 +8,7 @@ same gold reuse one fit instead of refitting.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from ledgerline.functions.time import hour_start, utc_day
 from ledgerline.models import bundle, forecaster
 from ledgerline.models.isolation_forest import fit_detector, score_forest
 from ledgerline.operators import features as feat
-from ledgerline.operators import demand, gold, silver
+from ledgerline.operators import demand, gold, merge, silver
+from ledgerline.plans.landing import ingested_once
 from ledgerline.plans.orders import gold_hourly, silver_orders
 from ledgerline.session import checkpoint_root, ensure_utc, path_exists, scratch_path
 from ledgerline.sources.tables import read_table, table_path
@@ -173,13 +175,74 @@ def run_train_volume_models(spark, root):
     return train_and_evaluate(spark, root)
 
 
-def scored_features(spark, root) -> DataFrame:
-    models = trained_models(spark, root)
-    return models.score(split_rows(spark, root))
+PROMOTIONS = "location string, train_rows bigint, promoted_at timestamp"
+EVALUATIONS = "model string, train_rows bigint, test_rows bigint, rmse double, mae double, promoted boolean"
+
+
+def _last_promotion(spark: SparkSession, registry: str | None):
+    """Location and training rows of the models promoted last in ``registry``, or None."""
+    if registry is None or not path_exists(spark, f"{registry}/promotions"):
+        return None
+    return spark.read.schema(PROMOTIONS).json(f"{registry}/promotions").agg(
+        F.max_by(F.struct("location", "train_rows"), "promoted_at")).first()[0]
+
+
+def current_models(spark: SparkSession, root: str, registry: str | None = None) -> bundle.VolumeModels:
+    """The models that scoring uses: those promoted last in ``registry``, else those of the training job."""
+    promoted = _last_promotion(spark, registry)
+    return bundle.load_models(spark, promoted.location) if promoted else trained_models(spark, root)
+
+
+def promote_volume_model(spark: SparkSession, root: str, rows: DataFrame, registry: str, days: int = 3) -> DataFrame:
+    """Fit a new forecaster and let it replace the current one if it is better on the latest ``days`` with ``rows``.
+
+    ``rows`` are feature rows, the newest orders included. The challenger learns
+    from all before the first test day. Both models stay stored; a promotion is
+    an entry in ``registry``, where :func:`current_models` finds it. Both
+    evaluations are appended to ``registry`` and returned. Without feature rows
+    before the test days there is nothing to learn from, which is an error.
+    """
+    checkpoint_root(spark)
+    rows = rows.withColumn("day", utc_day("hour_start")).checkpoint()
+    first_day = rows.select("day").distinct().orderBy(F.desc("day")).limit(days).agg(F.min("day")).first()[0]
+    past, test = rows.filter(F.col("day") < F.lit(first_day)), rows.filter(F.col("day") >= F.lit(first_day))
+    known = past.count()
+    if not known:
+        raise ValueError("no feature rows before the test days; refusing to train")
+    champion, promotion = current_models(spark, root, registry), _last_promotion(spark, registry)
+    challenger = bundle.VolumeModels(forecaster.fit_forecaster(past, FEATURES), champion.detector,
+                                     bundle.feature_schema(rows, FEATURES))
+    location = f"{registry}/models/{uuid.uuid4().hex}"
+    bundle.save_models(challenger, location)
+
+    error = F.col("expected_volume") - F.col("total_orders")
+    old, new = (forecaster.predict_volume(models.forecaster, test).agg(
+        F.count("*"), F.sqrt(F.avg(error * error)), F.avg(F.abs(error))).first() for models in (champion, challenger))
+    better = new[1] < old[1]
+    trained_on = promotion.train_rows if promotion else _train(split_rows(spark, root)).count()
+    result = spark.createDataFrame([("champion", trained_on, *old, not better), ("challenger", known, *new, better)],
+                                   EVALUATIONS)
+    result.withColumn("evaluated_at", F.current_timestamp()).write.mode("append").parquet(f"{registry}/evaluations")
+    if better:
+        (spark.createDataFrame([(location, known)], "location string, train_rows bigint")
+         .withColumn("promoted_at", F.current_timestamp()).write.mode("append").json(f"{registry}/promotions"))
+    return result
+
+
+def run_promote_volume_model(spark, root, registry: str | None = None):
+    """Retrain on the stored and the newly landed orders, and promote the new forecaster if it is better."""
+    ensure_utc(spark)
+    orders = merge.union_bronze(read_table(spark, root, "order_events"), ingested_once(spark, root))
+    rows = feat.hourly_features(gold.hourly_order_metrics(silver.clean_orders(orders)))
+    return promote_volume_model(spark, root, rows, registry or scratch_path(spark, "volume-registry"))
+
+
+def scored_features(spark, root, registry: str | None = None) -> DataFrame:
+    return current_models(spark, root, registry).score(split_rows(spark, root))
 
 
-def run_score_volume_anomalies(spark, root):
-    return scored_features(spark, root).select("hour_start", "total_orders", "expected_volume",
+def run_score_volume_anomalies(spark, root, registry: str | None = None):
+    return scored_features(spark, root, registry).select("hour_start", "total_orders", "expected_volume",
                                                "anomaly_score", "is_anomaly")
 
 
