@@ -439,6 +439,26 @@ def run_category_anomaly_scores(spark, root):
     return out
 
 
+def fit_category_models(rows: DataFrame, location: str) -> dict[str, bundle.VolumeModels]:
+    """A forecaster and a detector for each clean category, fitted on its own feature rows, saved and loaded again.
+
+    A category with fewer than two rows has none. ``rows`` are read several times, so they should be stored.
+    """
+    spark = rows.sparkSession
+    sizes = rows.groupBy("category_clean").count().filter("count > 1 and category_clean is not null")
+    categories = sorted(r.category_clean for r in sizes.collect())
+
+    def fit(category):
+        own = rows.filter(F.col("category_clean") == category)
+        return bundle.VolumeModels(forecaster.fit_forecaster(own, FEATURES), fit_detector(own, FEATURES),
+                                   bundle.feature_schema(rows, FEATURES))
+
+    models = {}
+    for i, fitted in enumerate(_fit_concurrently([lambda c=c: fit(c) for c in categories])):
+        models[categories[i]] = bundle.load_models(spark, bundle.save_models(fitted, f"{location}/{i}"))
+    return models
+
+
 def product_hours(spark, root):
     """Orders of each product in every UTC hour with any, stored once."""
     checkpoint_root(spark)
