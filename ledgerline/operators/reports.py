@@ -148,9 +148,11 @@ def tie_aware_quantiles(df: DataFrame, key: str, value: str, targets, names,
     cands = (pairs.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, ranks, accuracy).alias("_c")))
     n_c = len(ranks)
-    counted = (pairs.join(cands, key)
+    # Equal values are counted before the join, so a key with most of the rows sends few of them there.
+    counted = (pairs.groupBy(key, value).agg(F.count(F.lit(1)).alias("_copies")).join(cands, key)
                .groupBy(key, "_n", "_c")
-               .agg(*[F.count_if(F.col(value) <= F.col("_c")[i]).alias(f"_at{i}") for i in range(n_c)]))
+               .agg(*[F.sum(F.when(F.col(value) <= F.col("_c")[i], F.col("_copies")).otherwise(0)).alias(f"_at{i}")
+                      for i in range(n_c)]))
     per = len(CANDIDATE_OFFSETS)
     picks = []
     for j, (t, name) in enumerate(zip(targets, names)):

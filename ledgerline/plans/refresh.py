@@ -56,11 +56,9 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, database: str) -> Dat
 
 
 def run_publish_layer_tables(spark, root, database: str | None = None):
+    """Publish the layer tables in ``database``; tables that it holds already keep their comments and tags."""
     ensure_utc(spark)
-    db = catalog.scratch_database(spark, database)
-    bronze = read_table(spark, root, "order_events")
-    publish_layers(spark, bronze, db)
-    return publish_layers(spark, bronze, db)  # re-publish: comments and tags survive
+    return publish_layers(spark, read_table(spark, root, "order_events"), catalog.scratch_database(spark, database))
 
 
 def run_sql_cleansing_functions(spark, root):

@@ -6,6 +6,7 @@ broken ones.
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import types as T
 
@@ -93,3 +94,9 @@ def test_published_tables_have_the_counts_of_their_jobs(spark, small):
     assert rows["raw_orders"].row_count == read_table(spark, small, "order_events").count()
     assert rows["clean_orders"].row_count == orders.run_clean_orders(spark, small).count()
     assert rows["hourly_order_metrics"].row_count == orders.run_hourly_order_metrics(spark, small).count()
+
+
+def test_publishing_again_keeps_comments_and_tags(spark, small):
+    name = f"published_{uuid.uuid4().hex[:8]}"
+    first, again = (sorted(refresh.run_publish_layer_tables(spark, small, name).collect()) for _ in range(2))
+    assert first == again and all(r.comment and r.quality for r in again)
