@@ -15,6 +15,8 @@ N_TREES = 100
 LEARNING_RATE = 0.1
 MAX_DEPTH = 3
 SEED = 42
+# Training rows of one task. Fitting runs hundreds of short jobs over the rows, so tasks with few rows cost more than they save.
+ROWS_PER_TASK = 50_000
 
 
 def forecaster_pipeline(features=FEATURE_COLUMNS, label: str = "total_orders",
@@ -27,11 +29,15 @@ def forecaster_pipeline(features=FEATURE_COLUMNS, label: str = "total_orders",
 
 def fit_forecaster(train: DataFrame, features=FEATURE_COLUMNS, label: str = "total_orders",
                    n_trees: int = N_TREES) -> PipelineModel:
-    """Fit the regressor; raises ValueError when there are no training rows."""
+    """Fit the regressor; raises ValueError when there are no training rows.
+
+    The rows are read in as many tasks as their number calls for, however many partitions ``train`` has.
+    """
     rows = train.select(*features, F.col(label).cast("double").alias("_label"))
-    if rows.isEmpty():
+    known = rows.count()
+    if not known:
         raise ValueError("no training rows: the forecaster needs at least one feature row")
-    return forecaster_pipeline(features, label, n_trees).fit(rows)
+    return forecaster_pipeline(features, label, n_trees).fit(rows.coalesce(-(-known // ROWS_PER_TASK)))
 
 
 def predict_volume(model: PipelineModel, df: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:

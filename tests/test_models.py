@@ -99,3 +99,18 @@ def test_threshold_flags_at_most_the_share(spark):
     thr = training_threshold(scores, 0.05)
     share = scores.agg(F.avg((F.col("anomaly_score") < thr).cast("double"))).first()[0]
     assert share <= 0.05
+
+
+def test_few_training_rows_are_fitted_in_one_task(spark, monkeypatch):
+    tasks = []
+
+    class Recorder:
+        def fit(self, rows):
+            tasks.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(forecaster, "forecaster_pipeline", lambda *settings: Recorder())
+    rows = _series(spark, hours=100).repartition(20)
+    forecaster.fit_forecaster(rows)
+    monkeypatch.setattr(forecaster, "ROWS_PER_TASK", 40)
+    forecaster.fit_forecaster(rows)
+    assert tasks == [(1, 94), (3, 94)]
