@@ -56,7 +56,7 @@ def run_repair_rescued_prices(spark, root, work: str | None = None):
     work = work or scratch_path(spark, "repaired-prices")
     repair.repair_prices(_read(spark, root, "order_events")).write.parquet(f"{work}/order_events")
     bronze = spark.read.parquet(f"{work}/order_events")
-    silver.clean_orders(bronze).write.parquet(f"{work}/clean_orders")
+    silver.clean_orders(bronze, deduplicate=silver.deduplicate_whole_orders).write.parquet(f"{work}/clean_orders")
     clean = spark.read.parquet(f"{work}/clean_orders")
     gold.hourly_order_metrics(clean.drop(repair.REPAIRED)).write.parquet(f"{work}/hourly_order_metrics")
     gold.category_summary(clean).write.parquet(f"{work}/category_summary")

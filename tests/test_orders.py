@@ -30,13 +30,23 @@ def test_dedup_equals_a_loop_over_random_rows(spark):
         if key not in first or rank < first[key]:
             first[key] = rank
     df = spark.createDataFrame(rows, SCHEMA)
-    out = silver.deduplicate_orders(df)
-    got = {(r.order_id, r.event_timestamp): (r.ingestion_timestamp, r.id is None, r.id or 0) for r in out.collect()}
-    assert got == first and out.count() == len(first)
+    for out in (silver.deduplicate_whole_orders(df), silver.deduplicate_orders(df)):
+        got = {(r.order_id, r.event_timestamp): (r.ingestion_timestamp, r.id is None, r.id or 0) for r in out.collect()}
+        assert got == first and out.count() == len(first) and out.columns == df.columns
     counts = silver.expectation_counts(out, silver.SILVER_RULES).first()
     assert counts.failed == sum(order_id is None for order_id, _ in first)
 
 
+def test_writing_silver_compares_only_rows_with_copies(spark, monkeypatch):
+    """Made-up orders, three of which were sent twice."""
+    rows = [(i, f"o{i % 500}", "C", 5.0, 0.1, T, T + dt.timedelta(minutes=i), "") for i in range(503)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumns({"category": F.lit("HOME"), "quantity": F.lit(1)})
+    compared, exact = [], silver.deduplicate_orders
+    monkeypatch.setattr(silver, "deduplicate_orders", lambda bronze, *a: compared.append(bronze.count()) or exact(bronze, *a))
+    assert silver.clean_orders_observed(df)[0].count() == 500
+    assert len(compared) == 1 and 6 <= compared[0] < 12
+
+
 def test_empty_order_id_passes_and_counts(spark):
     df = spark.createDataFrame([(1, "", "C", 5.0, 0.1, T, T, "x"), (2, None, "C", 5.0, 0.1, T, T, "y")], SCHEMA)
     df = df.withColumns({"category": F.lit("HOME"), "quantity": F.lit(1).cast("bigint")})
@@ -67,8 +77,8 @@ def test_recent_hours_reach_back_from_the_end_of_bronze(spark, small):
 
 
 def _job(name):
-    from ledgerline.plans import forecasting, operations
-    for module in (orders, operations, forecasting):
+    from ledgerline.plans import forecasting, history, operations
+    for module in (orders, operations, forecasting, history):
         fn = getattr(module, f"run_{name}", None)
         if fn is not None:
             return fn
