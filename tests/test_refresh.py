@@ -68,6 +68,8 @@ def test_daily_replay_ends_like_one_refresh(spark, small, tmp_path):
     assert "gift_wrap" in refresh.read_layer(spark, small, work, "raw_orders").columns
     ids = [r[0] for r in spark.read.parquet(f"{work}/run_events").select("event_id").collect()]
     assert len(ids) == len(set(ids)) == 4 * len(rows)
+    # The tables of earlier days are gone.
+    assert len(list((tmp_path / "replay" / "runs").iterdir())) == 1
 
 
 def test_runs_build_on_each_other_and_a_full_refresh_starts_again(spark, small, tmp_path):
