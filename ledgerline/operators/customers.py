@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleansing import strip_unicode_space
+from ledgerline.operators.sift import sift
 
 # An id in running text: it touches no letter, digit or underscore, but may follow an escaped white-space character.
 _BEFORE, _AFTER = r"(?:(?<![\p{L}\p{N}_])|(?<=\\[bfnrt]))", r"(?![\p{L}\p{N}_])"
@@ -75,11 +76,16 @@ def forget_customers(bronze: DataFrame, forgotten: DataFrame) -> DataFrame:
     run of letters, digits and underscores.
     """
     gone = forgotten.withColumn("_gone", F.lit(True))
-    rows = (bronze.withColumn("person", _person()).join(gone, "person", "left")
-            .withColumn("customer_id", F.when(F.col("_gone").isNull(), F.col("customer_id"))).select(*bronze.columns))
+
+    def without_ids(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("person", _person()).join(gone, "person", "left")
+                .withColumn("customer_id", F.when(F.col("_gone").isNull(), F.col("customer_id"))).select(*bronze.columns))
+
     is_broken = F.coalesce(F.get_json_object("_rescue_data", "$._raw_line").isNotNull(), F.lit(False))
+    # Most orders are of active customers and needn't meet the forgotten ones.
+    inactive, others = sift(bronze.filter(~is_broken), F.xxhash64(_person()), forgotten.select(F.xxhash64("person")))
     # Only broken lines are matched by their text; all other rows would meet under one null key.
-    broken = rows.filter(is_broken)
-    cleared = (broken.join(_cleared_lines(bronze.filter(is_broken), forgotten), "_rescue_data", "left")
+    broken = bronze.filter(is_broken)
+    cleared = (without_ids(broken).join(_cleared_lines(broken, forgotten), "_rescue_data", "left")
                .withColumn("_rescue_data", F.coalesce("cleared", "_rescue_data")).select(*bronze.columns))
-    return rows.filter(~is_broken).union(cleared)
+    return others.union(without_ids(inactive)).union(cleared)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import customers, drift, gold, order_history, repair, run_log, silver
 from ledgerline.plans.forecasting import FEATURES, split_rows
 from ledgerline.plans.refresh import publish_layers
-from ledgerline.session import checkpoint_root, ensure_utc, scratch_path
+from ledgerline.session import ensure_utc, scratch_path
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import read_table
 
@@ -77,8 +77,8 @@ def run_forget_inactive_customers(spark, root, as_of: str = "2024-12-24 00:00:00
     db = catalog.scratch_database(spark, database)
     publish_layers(spark, _read(spark, root, "order_events"), db)
     bronze = spark.table(f"{db}.raw_orders")
-    checkpoint_root(spark)
-    # Checkpointing cuts the rows loose from the table they are about to replace.
-    erased = customers.forget_customers(bronze, customers.inactive_customers(bronze, as_of, inactive_days)).checkpoint()
-    publish_layers(spark, erased, db)
+    # The rows are stored apart first, as they replace the table from which they are read.
+    path = f"{scratch_path(spark, 'erased-orders')}/order_events"
+    customers.forget_customers(bronze, customers.inactive_customers(bronze, as_of, inactive_days)).write.parquet(path)
+    publish_layers(spark, spark.read.schema(bronze.schema).parquet(path), db)
     return spark.table(f"{db}.raw_orders")

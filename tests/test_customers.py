@@ -45,6 +45,16 @@ def test_inactive_ids_leave_columns_and_broken_lines(spark):
     assert again.exceptAll(erased).count() == 0 and again.count() == len(rows)
 
 
+def test_orders_of_active_customers_stay_where_they_are(spark):
+    """Made-up customers, one of them inactive. Rows that meet the forgotten customers would lose their order."""
+    rows = [(str(i), "OLD" if i == 7 else f"C{i}", "p", DAY + dt.timedelta(0 if i == 7 else 20), None) for i in range(300)]
+    bronze = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    gone = customers.inactive_customers(bronze, "2024-06-25 00:00:00", 14)
+    with_hint = customers.forget_customers(bronze, gone.hint("shuffle_hash")).collect()
+    assert [r.order_id for r in with_hint if r.customer_id] == [str(i) for i in range(300) if i != 7]
+    assert [r.order_id for r in with_hint if not r.customer_id] == ["7"]
+
+
 def test_forgetting_rewrites_all_layers(spark, small):
     erased = history.run_forget_inactive_customers(spark, small, database="forgetting")
     assert_same_rows(erased, small, reference_sql.FORGET_INACTIVE_CUSTOMERS_SQL)
