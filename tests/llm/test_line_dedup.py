@@ -1,6 +1,8 @@
 import random
+from pathlib import Path
 
 from ledgerline.llm import line_dedup
+from ledgerline.session import checkpoint_root
 
 random.seed(5)
 WORDS = ["".join(random.choices("abcdefghijklmnop", k=random.randint(3, 9))) for _ in range(2000)]
@@ -91,3 +93,21 @@ def test_odd_rows_and_empty_table(odd_documents):
     assert result.count() == odd_documents.count()
     assert {r.doc_id: r.text for r in result.where("doc_id < 4").collect()} == {1: None, 2: "", 3: " \n\n "}
     assert line_dedup.dedup_lines(odd_documents.limit(0)).collect() == []
+
+
+def test_disk_is_freed_while_lines_are_compared(spark, documents_of):
+    """Shuffle files, signatures and shingle sets go once they have been used; the session keeps its settings."""
+    def shuffled():
+        return sum(f.stat().st_size for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+                   .localDirsString() for f in Path(d).rglob("shuffle_*.data"))
+
+    table = documents_of([(i, f"{sentence()}\n{line}", "a") for line in (sentence(), sentence()) for i in range(20)])
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting, before = spark.conf.get(key), shuffled()
+    folders = set(Path(checkpoint_root(spark)).iterdir())
+    line_dedup.repeated_lines(table)
+    # Single rows that only count links may stay; the signatures alone take about 10 kB.
+    assert shuffled() - before < 5_000
+    left = {f.name.rsplit("-", 1)[0] for f in set(Path(checkpoint_root(spark)).iterdir()) - folders}
+    assert "line-places" in left and not left & {"line-signatures", "line-shingles"}
+    assert spark.conf.get(key) == setting
