@@ -1,6 +1,8 @@
 import random
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from ledgerline.llm import line_dedup
 from ledgerline.session import checkpoint_root
 
@@ -111,3 +113,25 @@ def test_disk_is_freed_while_lines_are_compared(spark, documents_of):
     left = {f.name.rsplit("-", 1)[0] for f in set(Path(checkpoint_root(spark)).iterdir()) - folders}
     assert "line-places" in left and not left & {"line-signatures", "line-shingles"}
     assert spark.conf.get(key) == setting
+
+
+def test_texts_of_lines_do_not_stay_on_disk(spark, documents_of):
+    """Once their shingles are known, lines are told apart by hashes."""
+    folders = set(Path(checkpoint_root(spark)).iterdir())
+    line = sentence()
+    line_dedup.repeated_lines(documents_of([(i, f"{sentence()}\n{line}", "a") for i in range(20)]))
+    left = [f / "data" for f in set(Path(checkpoint_root(spark)).iterdir()) - folders if (f / "data").exists()]
+    assert left and not any("content" in spark.read.parquet(str(f)).columns for f in left)
+
+
+def test_blocks_hash_every_run_of_characters(spark):
+    lines = ["short", "8 chars.", "a plain line of words", "größere Wörter überall", "smile 😀 and 漢字 in one line"]
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line long, content string")
+    got = {i: set() for i in range(len(lines))}
+    for i, *hashes in line_dedup._hashed_blocks(table, "line").collect():
+        got[i] |= set(hashes)
+    runs = [(i, line[at:at + 8]) for i, line in enumerate(lines) for at in range(max(1, len(line) - 7))]
+    want = {i: set() for i in range(len(lines))}
+    for i, h in spark.createDataFrame(runs, "line long, run string").select("line", F.hash("run")).collect():
+        want[i].add(h)
+    assert got == want
