@@ -27,6 +27,16 @@ def test_pieces_give_the_ids_of_whole_texts(definition):
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == want, text
 
 
+def test_latin_words_need_no_search_for_their_ends(definition):
+    encoder = token_files.TextEncoder(definition)
+    encoder.split = None
+    for letter in filter(str.isalpha, map(chr, range(ord(token_files.LATIN_END)))):
+        for piece in (letter, f"gr{letter}ße!?", f"{letter}{letter}.", f"\n{letter}s,"):
+            text = piece if piece.startswith("\n") else f" {piece}"
+            want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.pieces[piece], "<u2").tolist() == want, piece
+
+
 def test_files_hold_every_document_in_order(spark, odd_documents, definition):
     from tokenizers import Tokenizer
 
